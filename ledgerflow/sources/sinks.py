@@ -58,12 +58,8 @@ def write_table(df: DataFrame, path: str, mode: str = "append") -> int:
         version = 0
     elif mode == "overwrite":
         version += 1
-    (
-        df.withColumn(VERSION, F.lit(version))
-        .write.mode("append")
-        .partitionBy(VERSION)
-        .parquet(path)
-    )
+    # Each version is its own folder, so an empty write still records the schema.
+    df.write.mode("append").parquet(os.path.join(path, f"{VERSION}={version}"))
     return version
 
 
