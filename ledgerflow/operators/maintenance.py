@@ -89,13 +89,15 @@ def _max_id(table: DataFrame, key: str) -> Column:
     return F.coalesce(F.max(key), F.lit(0))
 
 
-def assign_new_ids(creates: DataFrame, table: DataFrame, key: str, ok: Column) -> DataFrame:
-    """Consecutive ids after the table's largest id for the accepted creates, in seq order.
+def assign_new_ids(creates: DataFrame, table: DataFrame, key: str, ok: Column,
+                   start: int | None = None) -> DataFrame:
+    """Consecutive ids after ``start`` (default: the table's largest id) for accepted creates.
 
-    Rejected creates get a null id and use none. Numbering is chunked by seq ranges, so no
-    single task numbers the whole feed.
+    Ids follow seq order; rejected creates get a null id and use none. Numbering is chunked by
+    seq ranges, so no single task numbers the whole feed.
     """
-    start = table.agg(_max_id(table, key).alias("m")).first()["m"]
+    if start is None:
+        start = table.agg(_max_id(table, key).alias("m")).first()["m"]
     flagged = creates.withColumn("_ok", ok)
     accepted = add_chunks(flagged.where(F.col("_ok")).select("seq"), ["seq"])
     numbered = number_in_order(accepted, ["seq"], start=int(start), out_col="_new_id").select("seq", "_new_id")
@@ -295,10 +297,10 @@ def _lifecycle(changes: DataFrame, table: DataFrame, key: str, referenced: DataF
 
 def _replay(table: DataFrame, updates: DataFrame, referenced: DataFrame, key: str, cols: list[str],
             fields: list[str], create_outcome: Column, patch_rejection: Column, blocked: str,
-            deactivate: bool, create_defaults: dict[str, Column]):
+            deactivate: bool, create_defaults: dict[str, Column], start_id: int | None = None):
     changes = distinct_changes(updates)
     creates = changes.where(F.col("op") == "create").withColumn("outcome", create_outcome)
-    numbered = assign_new_ids(creates, table, key, F.col("outcome") == CREATED)
+    numbered = assign_new_ids(creates, table, key, F.col("outcome") == CREATED, start_id)
     others = changes.where(F.col("op") != "create").withColumn("_new_id", F.lit(None).cast("bigint")) \
         .withColumn("outcome", F.lit(None).cast("string"))
     everything = numbered.unionByName(others).withColumn(
@@ -342,22 +344,27 @@ def _replay(table: DataFrame, updates: DataFrame, referenced: DataFrame, key: st
 
 
 def apply_customer_changes(customers: DataFrame, phones: DataFrame, invoices: DataFrame,
-                           updates: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Replay the customer feed in seq order: (customers, phones, outcomes seq/op/customer_id/outcome)."""
+                           updates: DataFrame, start_id: int | None = None
+                           ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Replay the customer feed in seq order: (customers, phones, outcomes seq/op/customer_id/outcome).
+
+    Created customers are numbered after ``start_id`` (default: the largest stored id).
+    """
     final, outcomes, died = _replay(
         customers, updates, invoices, "customer_id", CUSTOMER_COLS, CUSTOMER_FIELDS,
         customer_create_outcome(), F.when(customer_too_long(), F.lit(TOO_LONG)), HAS_INVOICES,
         deactivate=True, create_defaults={"active": F.coalesce(F.col("active"), F.lit(True))},
+        start_id=start_id,
     )
     return final, phones.join(died, "customer_id", "left_anti"), outcomes
 
 
 def apply_product_changes(products: DataFrame, invoice_lines: DataFrame,
-                          updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+                          updates: DataFrame, start_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Replay the product feed in seq order: (products, outcomes seq/op/product_id/outcome)."""
     final, outcomes, _ = _replay(
         products, updates, invoice_lines, "product_id", PRODUCT_COLS, PRODUCT_FIELDS,
         product_create_outcome(), product_patch_rejection(), HAS_LINES,
-        deactivate=False, create_defaults={},
+        deactivate=False, create_defaults={}, start_id=start_id,
     )
     return final, outcomes
