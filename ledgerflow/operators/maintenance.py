@@ -242,13 +242,19 @@ def rekey(customers: DataFrame, phones: DataFrame, invoices: DataFrame,
     """Move customer ids by ``mapping(old_id, new_id)`` in customers, phones and invoices.
 
     Returns the new tables and one row per moved row: entity, row_key, old_id, new_id.
-    A new id that collides with a kept id raises, so keys stay unique.
+    Child rows follow the mapping whether or not their customer exists, so an orphan stays an
+    orphan under its new id. A mapping that sends one id to two ids, two ids to one id, or an
+    id onto a customer that stays raises, so keys stay unique.
     """
-    m = mapping.select(F.col("old_id").alias("customer_id"), "new_id")
-    kept = customers.join(m, "customer_id", "left_anti").select("customer_id")
+    m = mapping.select(F.col("old_id").alias("customer_id"), "new_id").where(
+        F.col("customer_id").isNotNull()
+    ).distinct()
+    kept = customers.select("customer_id").join(m, "customer_id", "left_anti")
     clash = kept.join(m.select(F.col("new_id").alias("customer_id")), "customer_id", "left_semi")
-    if not clash.isEmpty():
-        raise ValueError("rekey mapping moves customers onto ids already taken")
+    split = m.groupBy("customer_id").count().where(F.col("count") > 1).select("customer_id")
+    merged = m.groupBy("new_id").count().where(F.col("count") > 1).select(F.col("new_id").alias("customer_id"))
+    if not clash.unionByName(split).unionByName(merged).isEmpty():
+        raise ValueError("rekey mapping is not one-to-one onto free ids")
 
     def moved(df: DataFrame, entity: str, key: Column) -> tuple[DataFrame, DataFrame]:
         joined = df.join(m, "customer_id", "left")

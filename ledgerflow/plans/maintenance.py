@@ -58,6 +58,20 @@ def delete_customers(spark: SparkSession, root: str, out: str | None = None) ->
     return outcomes
 
 
+def rekey_customers(spark: SparkSession, root: str, mapping: DataFrame, out: str | None = None) -> DataFrame:
+    """Move customer ids by ``mapping(old_id, new_id)`` across customers, phones and invoices.
+
+    The three rewritten tables and the list of moved rows are published together, so a rerun
+    into the same folder reuses them; returns the moved rows.
+    """
+    t = load(spark, root)
+    out = out or work_folder(spark, "rekey_customers")
+    if not sinks.is_published(spark, out):
+        tables, moves = MT.rekey(t.customers, t.phones, t.invoices, mapping)
+        sinks.publish({**tables, "moves": moves}, out, root)
+    return sinks.read_published(spark, out, "moves")
+
+
 def create_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = load(spark, root)
     table, outcomes = MT.create_products(t.products, t.product_updates)

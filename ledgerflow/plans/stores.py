@@ -36,6 +36,21 @@ def write_clustered(spark: SparkSession, root: str, out: str | None = None) -> D
     return sinks.read_clustered_invoices(spark, os.path.join(out, "invoices"))
 
 
+def store_invoices(spark: SparkSession, root: str, new_rows: DataFrame, mode: str = "append",
+                   store: str | None = None) -> DataFrame:
+    """Load the invoice table into a versioned store, then add ``new_rows`` to it.
+
+    The first call copies the folder's invoices into the store. ``append`` adds the new rows
+    to the current version; ``overwrite`` starts a new version holding only them, so a failed
+    overwrite leaves the previous version readable. Returns the store as read back.
+    """
+    store = store or os.path.join(work_folder(spark, "store_invoices"), "invoices")
+    if sinks.current_version(spark, store) is None:
+        sinks.write_table(load(spark, root).invoices, store, "append")
+    sinks.write_table(new_rows.select(*schemas.columns("invoices")), store, mode)
+    return sinks.read_versioned(spark, store).select(*schemas.columns("invoices"))
+
+
 def nest_customers(spark: SparkSession, root: str) -> DataFrame:
     t = load(spark, root)
     return M.nest_customers(t.customers, t.phones)

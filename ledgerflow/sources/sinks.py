@@ -1,9 +1,10 @@
 """Sinks: versioned tables, clustered layouts, JSON export and all-or-nothing publishing.
 
-Tables written here are partitioned by a ``version`` column. Appending adds files to the
-current version; overwriting writes a *new* version, so a failed overwrite leaves the previous
-version readable and nothing is deleted. Readers take the highest version (partition pruning
-keeps that cheap).
+A versioned table is a folder of ``version=N`` folders. Appending adds files to the current
+version; overwriting writes a *new* version, so a failed overwrite leaves the previous version
+readable and nothing is deleted. A version counts once its first write has committed and left
+a marker file; readers scan only the newest committed version folder, found by listing the
+table folder through the Hadoop FileSystem (no Spark job, however many versions exist).
 
 Jobs with several outputs (invoices, lines, stock, rejects) write each output under a run
 folder and then write a one-row manifest. Outputs without a manifest were never published; a
@@ -21,6 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 VERSION = "version"
 MANIFEST = "_manifest"
+COMMITTED = "_COMMITTED"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -31,35 +33,69 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _filesystem(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _version_folder(path: str, version: int) -> str:
+    return os.path.join(path, f"{VERSION}={version}")
+
+
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Every version folder of the table, mapped to whether its first write committed."""
+    fs, root = _filesystem(spark, path)
+    if not fs.exists(root):
+        return {}
+    found = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{VERSION}="):
+            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMITTED)
+            found[int(name.split("=", 1)[1])] = bool(fs.exists(marker))
+    return found
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Versions of the table whose first write committed, in ascending order."""
+    return sorted(v for v, done in _versions(spark, path).items() if done)
+
+
 def current_version(spark: SparkSession, path: str) -> int | None:
-    if not _exists(spark, path):
-        return None
-    row = spark.read.parquet(path).agg(F.max(VERSION).alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+    versions = committed_versions(spark, path)
+    return versions[-1] if versions else None
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame:
-    """The latest version of a table written by :func:`write_table`."""
+    """The latest committed version of a table written by :func:`write_table`."""
     version = current_version(spark, path)
-    df = spark.read.parquet(path)
-    return df.where(F.col(VERSION) == F.lit(version)).drop(VERSION)
+    if version is None:
+        raise FileNotFoundError(f"no committed version under {path}")
+    return spark.read.parquet(_version_folder(path, version))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "append") -> int:
     """Append rows to the current version, or overwrite by starting a new version.
 
-    Returns the version written. Appending to a missing table creates version 0.
+    Returns the version written. Appending to a missing table creates version 0. A new
+    version becomes visible only after its write committed, so an overwrite that fails half
+    way leaves readers on the previous version; the next overwrite takes a fresh number
+    rather than reusing the failed folder.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
     spark = df.sparkSession
-    version = current_version(spark, path)
-    if version is None:
-        version = 0
-    elif mode == "overwrite":
-        version += 1
-    # Each version is its own folder, so an empty write still records the schema.
-    df.write.mode("append").parquet(os.path.join(path, f"{VERSION}={version}"))
+    versions = _versions(spark, path)
+    committed = [v for v, done in versions.items() if done]
+    if mode == "append" and committed:
+        version = max(committed)
+        df.write.mode("append").parquet(_version_folder(path, version))
+        return version
+    version = max(versions) + 1 if versions else 0
+    folder = _version_folder(path, version)
+    df.write.mode("errorifexists").parquet(folder)
+    fs, hadoop_folder = _filesystem(spark, folder)
+    fs.create(spark._jvm.org.apache.hadoop.fs.Path(hadoop_folder, COMMITTED), True).close()
     return version
 
 
