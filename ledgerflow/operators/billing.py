@@ -45,11 +45,15 @@ _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "ST
 def counted_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id: the earliest received_at, then the smallest items_json (nulls first).
 
-    A partial aggregate, so a request delivered many times is combined map-side.
+    Copies that tie on both are ordered by request_date, then customer_id (nulls first), so
+    the same row wins on every run. A partial aggregate, so a request delivered many times is
+    combined map-side.
     """
     cols = ["request_id", "customer_id", "request_date", "items_json", "received_at"]
     order = F.struct(
-        F.col("received_at"), F.col("items_json").isNotNull(), F.col("items_json")
+        F.col("received_at"), F.col("items_json").isNotNull(), F.col("items_json"),
+        F.col("request_date").isNotNull(), F.col("request_date"),
+        F.col("customer_id").isNotNull(), F.col("customer_id"),
     )
     picked = requests.groupBy("request_id").agg(
         F.min_by(F.struct(*cols), order).alias("r")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
@@ -67,7 +68,9 @@ def replay(root, run_date=None, order="date"):
     invoices = _rows(f"{root}/invoices.parquet")
     counted = {}
     for r in reqs:
-        k = (r["received_at"], r["items_json"] is not None, r["items_json"] or "")
+        k = (r["received_at"], r["items_json"] is not None, r["items_json"] or "",
+             r["request_date"] is not None, r["request_date"] or dt.date.min,
+             r["customer_id"] is not None, r["customer_id"] or 0)
         cur = counted.get(r["request_id"])
         if cur is None or k < cur[0]:
             counted[r["request_id"]] = (k, r)

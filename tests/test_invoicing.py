@@ -159,3 +159,19 @@ def test_parse_items_flags(spark):
     rows = sorted(B.parse_items(requests).collect())
     assert [(r.element_no, r.product_id, r.quantity, r.malformed) for r in rows] == [
         (1, 3, Decimal("4.51"), False), (2, None, None, True), (3, None, Decimal("1.00"), True)]
+
+
+@pytest.mark.parametrize("serial_lines", [0, 10**9])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_rounds_and_serial_tail_match_serial_replay(spark, data_root, folder, serial_lines):
+    """Deciding in parallel rounds only, or one round and a serial tail, equals the replay."""
+    root = f"{data_root}/{folder}"
+    t = invoicing.load(spark, root)
+    run_date = invoicing.default_run_date(t.invoice_requests)
+    out = invoicing.decide(t.invoice_requests, t.customers, t.products, t.invoices, run_date,
+                           serial_lines=serial_lines)
+    got = {r.request_id: r for r in out["results"].collect()}
+    want, _ = replay(root)
+    assert set(got) == set(want)
+    for rid, w in want.items():
+        assert (got[rid].outcome, got[rid].invoice_id) == (w["outcome"], w.get("invoice_id")), rid
