@@ -61,34 +61,47 @@ def counted_requests(requests: DataFrame) -> DataFrame:
     return picked.select("r.*")
 
 
-def _value_type(element: Column, key: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(element, f"$.{key}", "variant"))
-
-
 def _is_number_type(type_name: Column) -> Column:
     return type_name.isin(*_NUMERIC_TYPES) | type_name.startswith("DECIMAL")
 
 
-def _parse_element(element: Column, index: Column) -> Column:
-    """Typed struct for one basket element; unreadable values become null and flag it."""
-    is_object = F.schema_of_variant(element).startswith("OBJECT")
-    pid_type = _value_type(element, "product_id")
-    qty_type = _value_type(element, "quantity")
-    pid_dec = F.when(
-        is_object & _is_number_type(pid_type),
-        F.try_variant_get(element, "$.product_id", "decimal(38,6)"),
+def _element_fields(element: Column, index: Column) -> Column:
+    """Each key looked up once: the raw variant of product_id and quantity.
+
+    A key of anything but an object reads as null, so a non-object element is malformed.
+    """
+    return F.struct(
+        (index + 1).cast("int").alias("element_no"),
+        F.try_variant_get(element, "$.product_id", "variant").alias("pid"),
+        F.try_variant_get(element, "$.quantity", "variant").alias("qty"),
     )
-    product_id = F.when(pid_dec == F.floor(pid_dec), pid_dec.try_cast("bigint"))
-    quantity = F.when(
-        is_object & _is_number_type(qty_type),
-        F.try_variant_get(element, "$.quantity", "decimal(10,2)"),
+
+
+def _numeric(value: Column, type_: str) -> Column:
+    return F.when(_is_number_type(F.schema_of_variant(value)), F.try_variant_get(value, "$", type_))
+
+
+def _typed_element(e: Column) -> Column:
+    """Typed struct for one basket element; unreadable values become null and flag it.
+
+    Higher-order functions get no common-subexpression elimination, so the parse is staged:
+    every variant lookup happens once, and later stages read the struct fields.
+    """
+    return F.struct(
+        e["element_no"].alias("element_no"),
+        _numeric(e["pid"], "decimal(38,6)").alias("pid"),
+        _numeric(e["qty"], "decimal(10,2)").alias("quantity"),
     )
-    malformed = product_id.isNull() | quantity.isNull()
+
+
+def _flagged_element(e: Column) -> Column:
+    pid = e["pid"]
+    product_id = F.when(pid == F.floor(pid), pid.try_cast("bigint"))
     return F.struct(
-        (index + 1).cast("int").alias("element_no"),
+        e["element_no"].alias("element_no"),
         product_id.alias("product_id"),
-        quantity.alias("quantity"),
-        malformed.alias("malformed"),
+        e["quantity"].alias("quantity"),
+        (product_id.isNull() | e["quantity"].isNull()).alias("malformed"),
     )
 
 
@@ -108,7 +121,10 @@ def parse_baskets(counted: DataFrame) -> DataFrame:
             | (F.size(F.try_variant_get("_v", "$", "map<string,variant>")) == 0),
         )
         .withColumn("is_array", F.col("_arr").isNotNull())
-        .withColumn("elements", F.transform("_arr", _parse_element))
+        .withColumn(
+            "elements",
+            F.transform(F.transform(F.transform("_arr", _element_fields), _typed_element), _flagged_element),
+        )
         .withColumn("any_malformed", F.coalesce(F.exists("elements", lambda e: e["malformed"]), F.lit(False)))
         .drop("_v", "_arr")
     )
@@ -201,24 +217,43 @@ def price_lines_of(merged_lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def request_checks(requests: DataFrame, customers: DataFrame, products: DataFrame):
-    """Validate counted requests and price their lines.
+_REQUEST_COLS = ["request_id", "customer_id", "request_date", "received_at", "not_json", "empty",
+                 "is_array", "any_malformed", "valid_customer"]
+
 
-    Returns ``(verdicts, lines)``. ``verdicts`` has one row per request_id with
-    customer_id, request_date, received_at, ``reason`` (null when valid), ``net`` and
-    ``overflow``; ``lines`` has the priced merged lines of every request with a merged basket.
+def checked_lines(requests: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Counted requests with their customer status and priced merged lines, in one table.
+
+    One row per merged line; a request without merged lines keeps one row with a null
+    product_id. Verdicts and lines both derive from this table (:func:`verdicts_of`,
+    :func:`lines_of`), so a caller that persists it parses every basket once.
     """
-    baskets = merged_baskets(parse_baskets(counted_requests(requests)))
-    baskets = _customer_status(baskets, customers)
-    merged = baskets.select("request_id", F.inline("merged"))
-    lines = price_lines_of(merged, products)
-    per_request = lines.groupBy("request_id").agg(
-        F.bool_or(F.col("quantity") <= 0).alias("any_non_positive"),
-        F.bool_or(~F.col("known")).alias("any_unknown"),
-        F.bool_or(F.coalesce("overflow", F.lit(False))).alias("line_overflow"),
-        F.sum("amount").alias("net"),
+    baskets = _customer_status(merged_baskets(parse_baskets(counted_requests(requests))), customers)
+    exploded = baskets.select(*_REQUEST_COLS, F.inline_outer("merged"))
+    return price_lines_of(exploded, products)
+
+
+def lines_of(checked: DataFrame) -> DataFrame:
+    """The priced merged lines of every request with a merged basket."""
+    return checked.where(F.col("product_id").isNotNull()).select(
+        "request_id", "product_id", "quantity", "elements", "unit_price", "stock", "known",
+        "discount_pct", "amount", "overflow",
+    )
+
+
+def verdicts_of(checked: DataFrame) -> DataFrame:
+    """One row per request: reason (null when valid), wide net amount and overflow flag.
+
+    The request columns are functionally dependent on request_id, so grouping by all of them
+    is the same grouping and keeps them without a join back.
+    """
+    line = F.col("product_id").isNotNull()
+    per_request = checked.groupBy(*_REQUEST_COLS).agg(
+        F.bool_or(line & (F.col("quantity") <= 0)).alias("any_non_positive"),
+        F.bool_or(line & ~F.col("known")).alias("any_unknown"),
+        F.bool_or(line & F.coalesce("overflow", F.lit(False))).alias("line_overflow"),
+        F.sum(F.when(line, F.col("amount"))).alias("net"),
     )
-    checked = baskets.join(per_request, "request_id", "left")
     reason = (
         F.when(F.col("not_json"), F.lit(MALFORMED_ITEMS))
         .when(F.col("empty"), F.lit(EMPTY_BASKET))
@@ -235,11 +270,16 @@ def request_checks(requests: DataFrame, customers: DataFrame, products: DataFram
         | ~money.fits_money(vat)
         | ~money.fits_money(F.col("net") + vat)
     )
-    verdicts = checked.select(
+    return per_request.select(
         "request_id", "customer_id", "request_date", "received_at",
         reason.alias("reason"), "net", F.coalesce(overflow, F.lit(False)).alias("overflow"),
     )
-    return verdicts, lines
+
+
+def request_checks(requests: DataFrame, customers: DataFrame, products: DataFrame):
+    """``(verdicts, lines)`` of :func:`verdicts_of` and :func:`lines_of` over the checked lines."""
+    checked = checked_lines(requests, customers, products)
+    return verdicts_of(checked), lines_of(checked)
 
 
 def validate_requests(requests: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
