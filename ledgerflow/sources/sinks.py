@@ -33,7 +33,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
@@ -44,7 +44,7 @@ def _version_folder(path: str, version: int) -> str:
 
 def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
     """Every version folder of the table, mapped to whether its first write committed."""
-    fs, root = _filesystem(spark, path)
+    fs, root = filesystem(spark, path)
     if not fs.exists(root):
         return {}
     found = {}
@@ -94,7 +94,7 @@ def write_table(df: DataFrame, path: str, mode: str = "append") -> int:
     version = max(versions) + 1 if versions else 0
     folder = _version_folder(path, version)
     df.write.mode("errorifexists").parquet(folder)
-    fs, hadoop_folder = _filesystem(spark, folder)
+    fs, hadoop_folder = filesystem(spark, folder)
     fs.create(spark._jvm.org.apache.hadoop.fs.Path(hadoop_folder, COMMITTED), True).close()
     return version
 

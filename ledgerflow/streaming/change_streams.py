@@ -62,7 +62,7 @@ class ChangeStream:
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         query = (
-            stream_source(reader, source).writeStream.foreachBatch(self.process)
+            stream_source(self.spark, reader, source).writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.checkpoint)
             .trigger(availableNow=True)
             .start()

@@ -64,7 +64,7 @@ class InvoiceStream:
         reader = self.spark.readStream.schema(schemas.DDL["invoice_requests"])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = stream_source(reader, source)
+        stream = stream_source(self.spark, reader, source)
         query = (
             stream.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.checkpoint)

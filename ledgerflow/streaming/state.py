@@ -25,13 +25,20 @@ class BatchStore:
     def folder(self, batch_id: int) -> str:
         return os.path.join(self.root, "batches", f"{batch_id:012d}")
 
-    def published(self) -> list[int]:
+    def _attempts(self) -> dict[int, str]:
+        """Published batch id -> attempt, from one scan over every manifest."""
         pattern = os.path.join(self.root, "batches", "*", sinks.MANIFEST)
         try:
-            rows = self.spark.read.parquet(pattern).select(F.col("batch_id").cast("bigint")).collect()
+            rows = self.spark.read.parquet(pattern).select(
+                F.col("batch_id").cast("bigint"), "attempt"
+            ).collect()
         except AnalysisException:
-            return []
-        return sorted(r[0] for r in rows)
+            return {}
+        return {int(r[0]): r[1] for r in rows}
+
+    def published(self) -> list[int]:
+        """Published batch ids (one small row per batch, never the data)."""
+        return sorted(self._attempts())
 
     def is_published(self, batch_id: int) -> bool:
         return sinks.is_published(self.spark, self.folder(batch_id))
@@ -48,15 +55,16 @@ class BatchStore:
 
     def read_all(self, name: str) -> DataFrame | None:
         """One output over every published batch, as a single scan (None before the first)."""
-        paths = []
-        for b in self.published():
-            row = self.spark.read.parquet(sinks.manifest_path(self.folder(b))).first()
-            paths.append(os.path.join(self.folder(b), name, f"attempt={row['attempt']}"))
+        paths = [
+            os.path.join(self.folder(b), name, f"attempt={attempt}")
+            for b, attempt in sorted(self._attempts().items())
+        ]
         return self.spark.read.parquet(*paths) if paths else None
 
 
-def stream_source(reader, source: str):
+def stream_source(spark: SparkSession, reader, source: str):
     """A parquet stream over a table folder, or over one table file inside a data folder."""
-    if os.path.isfile(source):
+    fs, path = sinks.filesystem(spark, source)
+    if fs.isFile(path):
         return reader.option("pathGlobFilter", os.path.basename(source)).parquet(os.path.dirname(source))
     return reader.parquet(source)
