@@ -211,3 +211,61 @@ UNINVOICED_PRODUCTS_SQL = """
 SELECT * FROM products p
 WHERE NOT EXISTS (SELECT 1 FROM invoice_lines l WHERE l.product_id = p.product_id)
 """
+
+
+def sales_by_month(invoices: DataFrame) -> DataFrame:
+    """Per invoice month: invoices, distinct customers, and summed net, VAT and gross.
+
+    Sums the stored header totals. Spark plans the distinct count as a two-level aggregate
+    (first by month and customer, then by month), so neither a busy month nor the hot customer
+    reaches one task whole; the sums are combined map-side.
+    """
+    return invoices.groupBy(F.trunc("invoice_date", "month").alias("invoice_month")).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.countDistinct("customer_id").alias("customers"),
+        F.sum("net_total").cast(SUM_MONEY).alias("net_total"),
+        F.sum("vat").cast(SUM_MONEY).alias("vat"),
+        F.sum("gross_total").cast(SUM_MONEY).alias("gross_total"),
+    )
+
+
+SALES_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS invoice_month,
+       count(*) AS invoices, count(DISTINCT customer_id) AS customers,
+       CAST(sum(net_total) AS DECIMAL(22,2)) AS net_total,
+       CAST(sum(vat) AS DECIMAL(22,2)) AS vat,
+       CAST(sum(gross_total) AS DECIMAL(22,2)) AS gross_total
+FROM invoices GROUP BY 1
+"""
+
+
+def product_sales(products: DataFrame, invoice_lines: DataFrame) -> DataFrame:
+    """Every product with units sold, line revenue and invoices it appears on (zeros if unsold).
+
+    Exact repeats of a line count once. Lines are aggregated per product before the join with
+    the catalog, so the hot product costs one partial row per task.
+    """
+    sold = invoice_lines.distinct().groupBy("product_id").agg(
+        F.sum("quantity").alias("units_sold"),
+        F.sum("subtotal").alias("revenue"),
+        F.countDistinct("invoice_id").alias("invoices"),
+    )
+    return products.select("product_id", "brand", "name").join(sold, "product_id", "left").select(
+        "product_id", "brand", "name",
+        F.coalesce("units_sold", dec("0.00")).cast(SUM_MONEY).alias("units_sold"),
+        F.coalesce("revenue", dec("0.00")).cast(SUM_MONEY).alias("revenue"),
+        F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"),
+    )
+
+
+PRODUCT_SALES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM invoice_lines),
+s AS (SELECT product_id, sum(quantity) AS units_sold, sum(subtotal) AS revenue,
+             count(DISTINCT invoice_id) AS invoices
+      FROM l GROUP BY product_id)
+SELECT p.product_id, p.brand, p.name,
+       CAST(coalesce(s.units_sold, 0) AS DECIMAL(22,2)) AS units_sold,
+       CAST(coalesce(s.revenue, 0) AS DECIMAL(22,2)) AS revenue,
+       CAST(coalesce(s.invoices, 0) AS BIGINT) AS invoices
+FROM products p LEFT JOIN s ON s.product_id = p.product_id
+"""

@@ -79,6 +79,15 @@ def uninvoiced_products(spark: SparkSession, root: str) -> DataFrame:
     return R.uninvoiced_products(t.products, t.invoice_lines)
 
 
+def sales_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return R.sales_by_month(load(spark, root).invoices)
+
+
+def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = load(spark, root)
+    return R.product_sales(t.products, t.invoice_lines)
+
+
 def doc_customers_with_phones(spark: SparkSession, root: str) -> DataFrame:
     return D.doc_customers_with_phones(load(spark, root).customer_docs)
 

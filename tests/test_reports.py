@@ -21,6 +21,8 @@ CASES = [
     ("spend_by_customer", R.SPEND_BY_CUSTOMER_SQL),
     ("invoices_by_date", R.INVOICES_BY_DATE_SQL),
     ("uninvoiced_products", R.UNINVOICED_PRODUCTS_SQL),
+    ("sales_by_month", R.SALES_BY_MONTH_SQL),
+    ("product_sales", R.PRODUCT_SALES_SQL),
     ("doc_phones_with_customer", D.DOC_PHONES_WITH_CUSTOMER_SQL),
     ("doc_customers_with_invoices", D.DOC_CUSTOMERS_WITH_INVOICES_SQL),
     ("doc_invoiced_products", D.DOC_INVOICED_PRODUCTS_SQL),
@@ -61,3 +63,27 @@ def test_collated_name_match(spark):
     assert got == [1, 1, 3]
     docs = customers.withColumn("phones", __import__("pyspark.sql.functions", fromlist=["x"]).array())
     assert D.doc_phones_of_customer(docs, "jacob", "COOPER").count() == 0
+
+
+@pytest.mark.parametrize("name,sql", [("sales_by_month", R.SALES_BY_MONTH_SQL),
+                                      ("product_sales", R.PRODUCT_SALES_SQL)])
+def test_sales_reports_on_odd_rows(spark, data_root, name, sql):
+    odd = f"{data_root}/odd"
+    assert_same(getattr(P, name)(spark, odd), duck(odd), sql)
+
+
+def test_product_sales_counts_repeated_lines_once(spark):
+    products = spark.createDataFrame(
+        [(1, "B", "P1"), (2, "B", "P2")], "product_id bigint, brand string, name string")
+    lines = spark.createDataFrame(
+        [(10, 1, "2.50", 1, "1.00", "0.00", "2.50"), (10, 1, "2.50", 1, "1.00", "0.00", "2.50"),
+         (11, 1, "1.00", 1, "1.00", "0.00", "1.00")],
+        "invoice_id bigint, line_no int, quantity string, product_id bigint, unit_price string,"
+        " discount_pct string, subtotal string",
+    ).selectExpr("invoice_id", "line_no", "CAST(quantity AS DECIMAL(10,2)) AS quantity", "product_id",
+                 "CAST(unit_price AS DECIMAL(10,2)) AS unit_price",
+                 "CAST(discount_pct AS DECIMAL(5,2)) AS discount_pct",
+                 "CAST(subtotal AS DECIMAL(12,2)) AS subtotal")
+    got = {r.product_id: (str(r.units_sold), str(r.revenue), r.invoices)
+           for r in R.product_sales(products, lines).collect()}
+    assert got == {1: ("3.50", "3.50", 2), 2: ("0.00", "0.00", 0)}
