@@ -47,6 +47,57 @@ def check_required(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames).distinct()
 
 
+# Null required columns, by entity, written out column by column.
+CHECK_REQUIRED_SQL = """
+WITH k AS (
+    SELECT 'customers' AS entity, coalesce(CAST(customer_id AS VARCHAR), '') AS row_key,
+           [CASE WHEN customer_id IS NULL THEN 'customer_id' END,
+            CASE WHEN first_name IS NULL THEN 'first_name' END,
+            CASE WHEN last_name IS NULL THEN 'last_name' END,
+            CASE WHEN active IS NULL THEN 'active' END] AS cols
+    FROM customers
+    UNION ALL
+    SELECT 'phones', concat_ws('|', coalesce(CAST(customer_id AS VARCHAR), ''),
+                               coalesce(CAST(area_code AS VARCHAR), ''), coalesce(phone_number, '')),
+           [CASE WHEN customer_id IS NULL THEN 'customer_id' END,
+            CASE WHEN area_code IS NULL THEN 'area_code' END,
+            CASE WHEN phone_number IS NULL THEN 'phone_number' END]
+    FROM phones
+    UNION ALL
+    SELECT 'products', coalesce(CAST(product_id AS VARCHAR), ''),
+           [CASE WHEN product_id IS NULL THEN 'product_id' END,
+            CASE WHEN brand IS NULL THEN 'brand' END,
+            CASE WHEN name IS NULL THEN 'name' END,
+            CASE WHEN unit_price IS NULL THEN 'unit_price' END,
+            CASE WHEN stock IS NULL THEN 'stock' END]
+    FROM products
+    UNION ALL
+    SELECT 'invoices', coalesce(CAST(invoice_id AS VARCHAR), ''),
+           [CASE WHEN invoice_id IS NULL THEN 'invoice_id' END,
+            CASE WHEN invoice_date IS NULL THEN 'invoice_date' END,
+            CASE WHEN net_total IS NULL THEN 'net_total' END,
+            CASE WHEN vat IS NULL THEN 'vat' END,
+            CASE WHEN gross_total IS NULL THEN 'gross_total' END,
+            CASE WHEN customer_id IS NULL THEN 'customer_id' END]
+    FROM invoices
+    UNION ALL
+    SELECT 'invoice_lines', concat_ws('|', coalesce(CAST(invoice_id AS VARCHAR), ''),
+                                      coalesce(CAST(line_no AS VARCHAR), '')),
+           [CASE WHEN invoice_id IS NULL THEN 'invoice_id' END,
+            CASE WHEN line_no IS NULL THEN 'line_no' END,
+            CASE WHEN quantity IS NULL THEN 'quantity' END,
+            CASE WHEN product_id IS NULL THEN 'product_id' END,
+            CASE WHEN unit_price IS NULL THEN 'unit_price' END,
+            CASE WHEN discount_pct IS NULL THEN 'discount_pct' END,
+            CASE WHEN subtotal IS NULL THEN 'subtotal' END]
+    FROM invoice_lines
+)
+SELECT DISTINCT entity, row_key, column_name
+FROM (SELECT entity, row_key, unnest(cols) AS column_name FROM k)
+WHERE column_name IS NOT NULL
+"""
+
+
 def split_required(df: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined) rows of a table by its required columns."""
     bad = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in schemas.REQUIRED[entity]])
@@ -156,6 +207,38 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+# Keys held by two or more rows; phone numbers compare ignoring case, accents and trailing blanks.
+CHECK_UNIQUE_SQL = """
+SELECT 'customers' AS entity, coalesce(CAST(customer_id AS VARCHAR), '') AS row_key,
+       count(*) AS copies, count(DISTINCT t) = 1 AS identical
+FROM customers t GROUP BY customer_id HAVING count(*) > 1
+UNION ALL
+SELECT 'products', coalesce(CAST(product_id AS VARCHAR), ''), count(*), count(DISTINCT t) = 1
+FROM products t GROUP BY product_id HAVING count(*) > 1
+UNION ALL
+SELECT 'invoices', coalesce(CAST(invoice_id AS VARCHAR), ''), count(*), count(DISTINCT t) = 1
+FROM invoices t GROUP BY invoice_id HAVING count(*) > 1
+UNION ALL
+SELECT 'invoice_lines', concat_ws('|', coalesce(CAST(invoice_id AS VARCHAR), ''),
+                                  coalesce(CAST(line_no AS VARCHAR), '')),
+       count(*), count(DISTINCT t) = 1
+FROM invoice_lines t GROUP BY invoice_id, line_no HAVING count(*) > 1
+UNION ALL
+SELECT 'customer_docs', coalesce(CAST(customer_id AS VARCHAR), ''), count(*), count(DISTINCT t) = 1
+FROM customer_docs t GROUP BY customer_id HAVING count(*) > 1
+UNION ALL
+SELECT 'invoice_docs', coalesce(CAST(invoice_id AS VARCHAR), ''), count(*), count(DISTINCT t) = 1
+FROM invoice_docs t GROUP BY invoice_id HAVING count(*) > 1
+UNION ALL
+SELECT 'phones', concat_ws('|', coalesce(CAST(customer_id AS VARCHAR), ''),
+                           coalesce(CAST(area_code AS VARCHAR), ''), coalesce(min(phone_number), '')),
+       count(*), count(DISTINCT t) = 1
+FROM phones t
+GROUP BY customer_id, area_code, lower(strip_accents(rtrim(phone_number)))
+HAVING count(*) > 1
+"""
+
+
 def check_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Orphans on the four foreign keys; a null child id is not an orphan."""
     relations = [

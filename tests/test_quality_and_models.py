@@ -1,6 +1,7 @@
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import modeling as M
@@ -58,6 +59,14 @@ def test_check_domains_and_unique(spark):
     assert ("customer_docs", "2", 2, True) in got
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_check_required_and_unique_match_sql(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    con = duck(root)
+    assert_same(PQ.check_required(spark, root), con, Q.CHECK_REQUIRED_SQL)
+    assert_same(PQ.check_unique(spark, root), con, Q.CHECK_UNIQUE_SQL)
+
+
 def test_check_references(spark, sf):
     assert_same(PQ.check_references(spark, sf), duck(sf), Q.CHECK_REFERENCES_SQL)
     assert_same(PQ.check_domains(spark, sf), duck(sf), Q.CHECK_DOMAINS_SQL)
