@@ -23,7 +23,7 @@ from ledgerflow.streaming.state import BatchStore, stream_source
 
 
 class ChangeStream:
-    """Shared driver for a change-feed stream; ``apply`` does one batch's replay."""
+    """Shared runner for a change-feed stream; ``apply`` does one batch's replay."""
 
     feed = ""
     key = ""
