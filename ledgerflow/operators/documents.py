@@ -172,3 +172,39 @@ WHERE NOT EXISTS (
   SELECT 1 FROM (SELECT unnest(items).product_id AS pid FROM invoice_docs) s
   WHERE s.pid = p.product_id)
 """
+
+
+# Reference SQL for the remaining document reports (exact text comparison, stored order).
+_CUSTOMER_DOC_COLS = "customer_id, first_name, last_name, address, active, phones"
+_INVOICE_DOC_COLS = "invoice_id, invoice_date, customer, items, net_total, vat, gross_total"
+
+DOC_CUSTOMERS_WITH_PHONES_SQL = f"SELECT {_CUSTOMER_DOC_COLS} FROM customer_docs"
+
+DOC_PHONES_OF_CUSTOMER_SQL = """
+SELECT customer_id, phones FROM customer_docs WHERE first_name = :first AND last_name = :last
+"""
+
+DOC_CUSTOMERS_WITHOUT_INVOICES_SQL = f"""
+SELECT {_CUSTOMER_DOC_COLS} FROM customer_docs c
+WHERE NOT EXISTS (SELECT 1 FROM invoice_docs i WHERE i.customer.customer_id = c.customer_id)
+"""
+
+DOC_INVOICE_COUNT_BY_CUSTOMER_SQL = """
+SELECT c.customer_id, c.first_name, c.last_name, c.address, c.active, c.phones,
+       coalesce(n.invoice_count, 0) AS invoice_count
+FROM customer_docs c
+LEFT JOIN (SELECT customer.customer_id AS customer_id, count(*) AS invoice_count
+           FROM invoice_docs GROUP BY 1) n ON n.customer_id = c.customer_id
+"""
+
+DOC_INVOICES_OF_CUSTOMER_SQL = f"""
+SELECT {_INVOICE_DOC_COLS} FROM invoice_docs
+WHERE customer.first_name = :first AND customer.last_name = :doc_last
+"""
+
+DOC_INVOICES_WITH_BRAND_SQL = f"""
+SELECT {_INVOICE_DOC_COLS} FROM invoice_docs
+WHERE list_contains(list_transform(items, lambda x: x.brand), :brand)
+"""
+
+DOC_INVOICES_BY_DATE_SQL = f"SELECT {_INVOICE_DOC_COLS} FROM invoice_docs ORDER BY invoice_date, invoice_id"

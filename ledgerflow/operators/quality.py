@@ -411,3 +411,8 @@ UNION ALL SELECT DISTINCT 'invoice_lines', concat_ws('|', invoice_id::VARCHAR, l
 UNION ALL SELECT DISTINCT 'invoice_lines', concat_ws('|', invoice_id::VARCHAR, line_no::VARCHAR), 'SUBTOTAL'
   FROM invoice_lines WHERE subtotal < 0
 """
+
+
+APPLY_DEFAULTS_SQL = """
+SELECT customer_id, first_name, last_name, address, coalesce(active, true) AS active FROM customers
+"""

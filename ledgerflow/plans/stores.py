@@ -22,11 +22,21 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
     return scan(spark, os.path.join(root, "invoice_lines.parquet"), "invoice_lines")
 
 
+READ_TABLE_SQL = """
+SELECT invoice_id, line_no, quantity, product_id, unit_price, discount_pct, subtotal FROM invoice_lines
+"""
+
+
 def read_invoice_documents(spark: SparkSession, root: str) -> DataFrame:
     """invoice_docs under its declared nested schema."""
     return read_documents(spark, os.path.join(root, "invoice_docs.parquet"), "invoice_docs")
 
 
+READ_DOCUMENTS_SQL = """
+SELECT invoice_id, invoice_date, customer, items, net_total, vat, gross_total FROM invoice_docs
+"""
+
+
 def write_clustered(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Lay out invoices by month and customer and lines by product; return invoices read back."""
     t = load(spark, root)

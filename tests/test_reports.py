@@ -6,7 +6,7 @@ from ledgerflow.plans import reports as P
 
 from .compare import assert_same, duck
 
-NAMES = {"first": P.FIRST_NAME, "last": P.LAST_NAME, "brand": P.BRAND}
+NAMES = {"first": P.FIRST_NAME, "last": P.LAST_NAME, "brand": P.BRAND, "doc_last": P.DOC_LAST_NAME}
 
 CASES = [
     ("customers_with_phones", R.CUSTOMERS_WITH_PHONES_SQL),
@@ -23,7 +23,14 @@ CASES = [
     ("uninvoiced_products", R.UNINVOICED_PRODUCTS_SQL),
     ("sales_by_month", R.SALES_BY_MONTH_SQL),
     ("product_sales", R.PRODUCT_SALES_SQL),
+    ("doc_customers_with_phones", D.DOC_CUSTOMERS_WITH_PHONES_SQL),
+    ("doc_phones_of_customer", D.DOC_PHONES_OF_CUSTOMER_SQL),
     ("doc_phones_with_customer", D.DOC_PHONES_WITH_CUSTOMER_SQL),
+    ("doc_customers_without_invoices", D.DOC_CUSTOMERS_WITHOUT_INVOICES_SQL),
+    ("doc_invoice_count_by_customer", D.DOC_INVOICE_COUNT_BY_CUSTOMER_SQL),
+    ("doc_invoices_of_customer", D.DOC_INVOICES_OF_CUSTOMER_SQL),
+    ("doc_invoices_with_brand", D.DOC_INVOICES_WITH_BRAND_SQL),
+    ("doc_invoices_by_date", D.DOC_INVOICES_BY_DATE_SQL),
     ("doc_customers_with_invoices", D.DOC_CUSTOMERS_WITH_INVOICES_SQL),
     ("doc_invoiced_products", D.DOC_INVOICED_PRODUCTS_SQL),
     ("doc_spend_by_customer", D.DOC_SPEND_BY_CUSTOMER_SQL),
