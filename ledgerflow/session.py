@@ -17,8 +17,27 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app: str = "ledgerflow", **conf: str) -> SparkSession:
-    """A session with the settings these jobs are designed for (AQE, UTC, no UI)."""
+# Target bytes per shuffle partition and per file split.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Initial shuffle partitions for an input of ``input_bytes``.
+
+    AQE can only coalesce partitions, never split them, so the initial number must be large
+    enough for the biggest shuffle: one partition per ``partition_bytes`` of input, at least
+    200.
+    """
+    return max(200, -(-input_bytes // partition_bytes))
+
+
+def build_session(master: str | None = None, app: str = "ledgerflow", input_bytes: int | None = None,
+                  **conf: str) -> SparkSession:
+    """A session with the settings these jobs are designed for (AQE, UTC, no UI).
+
+    ``input_bytes`` (the size of the largest table read) sizes the initial shuffle partitions;
+    AQE then coalesces small ones and splits skewed joins. Keyword settings override all.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
@@ -27,8 +46,12 @@ def build_session(master: str | None = None, app: str = "ledgerflow", **conf: st
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
     }
+    if input_bytes:
+        defaults["spark.sql.shuffle.partitions"] = str(shuffle_partitions_for(input_bytes))
     defaults.update(conf)
     for k, v in defaults.items():
         builder = builder.config(k, v)
