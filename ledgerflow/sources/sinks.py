@@ -105,13 +105,16 @@ def write_clustered_invoices(invoices: DataFrame, path: str, partitions: int | N
     A range partition on (year, month, customer_id) gives every task a contiguous slice, so a
     month's files cover disjoint customer ranges and Parquet min/max statistics let a
     customer filter skip files; a month filter prunes folders. A busy month is spread over
-    several tasks instead of one.
+    several tasks instead of one. Without ``partitions`` the count follows
+    ``spark.sql.shuffle.partitions`` (sized to the data) and AQE merges small ranges.
     """
-    n = partitions or invoices.sparkSession.sparkContext.defaultParallelism
+    order = ["invoice_year", "invoice_month", "customer_id", "invoice_id"]
+    dated = invoices.withColumn("invoice_year", F.year("invoice_date")).withColumn(
+        "invoice_month", F.month("invoice_date")
+    )
+    ranged = dated.repartitionByRange(partitions, *order) if partitions else dated.repartitionByRange(*order)
     (
-        invoices.withColumn("invoice_year", F.year("invoice_date"))
-        .withColumn("invoice_month", F.month("invoice_date"))
-        .repartitionByRange(n, "invoice_year", "invoice_month", "customer_id", "invoice_id")
+        ranged
         .sortWithinPartitions("customer_id", "invoice_id")
         .write.mode("errorifexists")
         .partitionBy("invoice_year", "invoice_month")
@@ -121,9 +124,10 @@ def write_clustered_invoices(invoices: DataFrame, path: str, partitions: int | N
 
 def write_clustered_lines(lines: DataFrame, path: str, partitions: int | None = None) -> None:
     """Invoice lines range-clustered by product_id (then invoice_id, so a hot product splits)."""
-    n = partitions or lines.sparkSession.sparkContext.defaultParallelism
+    order = ["product_id", "invoice_id"]
+    ranged = lines.repartitionByRange(partitions, *order) if partitions else lines.repartitionByRange(*order)
     (
-        lines.repartitionByRange(n, "product_id", "invoice_id")
+        ranged
         .sortWithinPartitions("product_id", "invoice_id")
         .write.mode("errorifexists")
         .parquet(path)

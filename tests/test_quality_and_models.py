@@ -148,3 +148,11 @@ def test_register_views(spark, sf):
     counts = {r.view_name: r.rows for r in PS.register_views(spark, sf).collect()}
     assert counts["invoices_by_date"] == counts["invoices"]
     assert spark.sql("SELECT count(*) FROM uninvoiced_products").first()[0] == counts["uninvoiced_products"]
+
+
+def test_shuffle_partitions_follow_input_size():
+    from ledgerflow.session import PARTITION_BYTES, shuffle_partitions_for
+
+    assert shuffle_partitions_for(10**6) == 200
+    assert shuffle_partitions_for(1000 * PARTITION_BYTES) == 1000
+    assert shuffle_partitions_for(1000 * PARTITION_BYTES + 1) == 1001
