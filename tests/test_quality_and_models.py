@@ -67,9 +67,13 @@ def test_check_required_and_unique_match_sql(spark, data_root, folder):
     assert_same(PQ.check_unique(spark, root), con, Q.CHECK_UNIQUE_SQL)
 
 
-def test_check_references(spark, sf):
-    assert_same(PQ.check_references(spark, sf), duck(sf), Q.CHECK_REFERENCES_SQL)
-    assert_same(PQ.check_domains(spark, sf), duck(sf), Q.CHECK_DOMAINS_SQL)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_check_references(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    assert_same(PQ.check_references(spark, root), duck(root), Q.CHECK_REFERENCES_SQL)
+    assert_same(PQ.check_domains(spark, root), duck(root), Q.CHECK_DOMAINS_SQL)
+    assert_same(PQ.apply_defaults(spark, root), duck(root), Q.APPLY_DEFAULTS_SQL)
+    assert_same(PQ.reconcile_invoice_totals(spark, root), duck(root), Q.RECONCILE_INVOICE_TOTALS_SQL)
 
 
 def test_reconcile_and_drift(spark, sf):

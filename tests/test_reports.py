@@ -44,6 +44,12 @@ def test_report_matches_sql(spark, sf, name, sql):
     assert_same(df, duck(sf), sql, NAMES)
 
 
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_report_matches_sql_on_odd_rows(spark, data_root, name, sql):
+    odd = f"{data_root}/odd"
+    assert_same(getattr(P, name)(spark, odd), duck(odd), sql, NAMES)
+
+
 def test_reports_split_customers_and_products(spark, sf):
     n = P.customers_with_invoices(spark, sf).count() + P.customers_without_invoices(spark, sf).count()
     assert n == spark.read.parquet(f"{sf}/customers.parquet").count()
