@@ -269,3 +269,38 @@ SELECT p.product_id, p.brand, p.name,
        CAST(coalesce(s.invoices, 0) AS BIGINT) AS invoices
 FROM products p LEFT JOIN s ON s.product_id = p.product_id
 """
+
+
+def customer_activity(customers: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Every customer with first and last invoice date, invoice count and gross billed.
+
+    Customers without invoices get null dates, 0 invoices and 0.00. Invoices are aggregated
+    per customer (map-side partial aggregates) before the join, so the hot customer costs one
+    partial row per task.
+    """
+    per_customer = invoices.groupBy("customer_id").agg(
+        F.min("invoice_date").alias("first_invoice"),
+        F.max("invoice_date").alias("last_invoice"),
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("gross_total").alias("gross_billed"),
+    )
+    return customers.select("customer_id", "first_name", "last_name").join(
+        per_customer, "customer_id", "left"
+    ).select(
+        "customer_id", "first_name", "last_name", "first_invoice", "last_invoice",
+        F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"),
+        F.coalesce("gross_billed", dec("0.00")).cast(SUM_MONEY).alias("gross_billed"),
+    )
+
+
+CUSTOMER_ACTIVITY_SQL = """
+WITH a AS (
+    SELECT customer_id, min(invoice_date) AS first_invoice, max(invoice_date) AS last_invoice,
+           count(*) AS invoices, sum(gross_total) AS gross_billed
+    FROM invoices GROUP BY customer_id
+)
+SELECT c.customer_id, c.first_name, c.last_name, a.first_invoice, a.last_invoice,
+       CAST(coalesce(a.invoices, 0) AS BIGINT) AS invoices,
+       CAST(coalesce(a.gross_billed, 0) AS DECIMAL(22,2)) AS gross_billed
+FROM customers c LEFT JOIN a ON a.customer_id = c.customer_id
+"""

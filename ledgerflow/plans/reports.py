@@ -83,6 +83,11 @@ def sales_by_month(spark: SparkSession, root: str) -> DataFrame:
     return R.sales_by_month(load(spark, root).invoices)
 
 
+def customer_activity(spark: SparkSession, root: str) -> DataFrame:
+    t = load(spark, root)
+    return R.customer_activity(t.customers, t.invoices)
+
+
 def product_sales(spark: SparkSession, root: str) -> DataFrame:
     t = load(spark, root)
     return R.product_sales(t.products, t.invoice_lines)
