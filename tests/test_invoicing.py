@@ -175,3 +175,15 @@ def test_rounds_and_serial_tail_match_serial_replay(spark, data_root, folder, se
     assert set(got) == set(want)
     for rid, w in want.items():
         assert (got[rid].outcome, got[rid].invoice_id) == (w["outcome"], w.get("invoice_id")), rid
+
+
+def test_batch_without_valid_requests(spark):
+    # Baskets invented for the test; none of them can be invoiced.
+    res, out = _decide(spark, [
+        (1, 1, None, "[{"),
+        (2, 99, None, '[{"product_id": 1, "quantity": 1}]'),
+        (3, 1, None, "[]"),
+    ])
+    assert [res[i].outcome for i in (1, 2, 3)] == ["MALFORMED_ITEMS", "INVALID_CUSTOMER", "EMPTY_BASKET"]
+    assert out["invoices"].count() == 0 and out["lines"].count() == 0
+    assert out["allocation"].count() == 0
