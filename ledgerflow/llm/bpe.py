@@ -3,7 +3,7 @@
 A piece of text starts as its single-byte tokens. Every adjacent pair that the vocabulary can
 merge has a rank; a segment tree over the pairs holds the smallest, so its root is the leftmost
 pair of lowest rank. Merging it changes three leaves, each put right in logarithmic time, until
-the root is empty. A piece of n bytes therefore takes O(n log n), which matters for the long
+the root is empty. A node has ``FAN`` children, so that a usual word is one node. A piece of n bytes therefore takes O(n log n), which matters for the long
 unbroken runs found in crawled text. Distinct pieces repeat all the time, so each worker keeps
 the encodings it has made, up to ``KEPT_PIECES`` at once.
 """
@@ -24,15 +24,16 @@ from pyspark.sql import types as T
 
 from ledgerflow.llm.text import read
 
+FAN = 32
 KEPT_PIECES = 300_000
 KEPT_PIECE_CHARS = 64
 _NO_PAIR = 1 << 60
 
 #: White space as the vocabulary's own splitter has it.
 _SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Contractions, then words, numbers and symbols with at most one blank before, then white space.
+#: Words, contractions, numbers and symbols with at most one blank before, then white space.
 SPLIT = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
+    r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+"
     rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 
@@ -70,50 +71,40 @@ class ByteBpe:
         if n < 1:
             return ids
         merges = self.merges
-        width = 1 << (n - 1).bit_length() if n > 1 else 1
-        # A key is rank * width + position, so the smallest is the leftmost of lowest rank.
-        tree = [_NO_PAIR] * (2 * width)
+        # A key is rank * n + position, so the smallest is the leftmost of lowest rank.
+        leaves = [_NO_PAIR] * n
         for i in range(n):
             found = merges.get((ids[i], ids[i + 1]))
             if found:
-                tree[width + i] = found[0] * width + i
-        for k in range(width - 1, 0, -1):
-            a, b = tree[2 * k], tree[2 * k + 1]
-            tree[k] = a if a < b else b
-        if tree[1] == _NO_PAIR:
-            return ids
-        after = list(range(1, n + 2))
-        before = list(range(-1, n))
-
-        def put(i: int, key: int) -> None:
-            k = width + i
-            tree[k] = key
-            while k > 1:
-                other = tree[k ^ 1]
-                k >>= 1
-                least = key if key < other else other
-                if tree[k] == least:
-                    return
-                tree[k] = key = least
-
-        def rank(i: int) -> int:
-            j = after[i]
-            found = merges.get((ids[i], ids[j])) if j <= n else None
-            return found[0] * width + i if found else _NO_PAIR
-
-        while (key := tree[1]) != _NO_PAIR:
-            i = key % width
-            j = after[i]
-            ids[i] = merges[ids[i], ids[j]][1]
-            after[i] = after[j]
-            if after[j] <= n:
-                before[after[j]] = i
-            ids[j] = -1
-            if j < n:
-                put(j, _NO_PAIR)
-            put(i, rank(i))
-            if before[i] >= 0:
-                put(before[i], rank(before[i]))
+                leaves[i] = found[0] * n + i
+        tree = [leaves]
+        while len(tree[-1]) > FAN:
+            low = tree[-1]
+            tree.append([min(low[i : i + FAN]) for i in range(0, len(low), FAN)])
+        top, deep = tree[-1], len(tree) > 1
+        after, before = list(range(1, n + 2)), list(range(-1, n))
+        while (key := min(top)) != _NO_PAIR:
+            i = key % n
+            gone = after[i]
+            ids[i] = merges[ids[i], ids[gone]][1]
+            ids[gone] = -1
+            after[i] = right = after[gone]
+            left = before[i]
+            leaves[i] = _NO_PAIR
+            if right <= n:
+                before[right] = i
+                leaves[gone] = _NO_PAIR
+                found = merges.get((ids[i], ids[right]))
+                if found:
+                    leaves[i] = found[0] * n + i
+            if left >= 0:
+                found = merges.get((ids[left], ids[i]))
+                leaves[left] = found[0] * n + left if found else _NO_PAIR
+            if deep:
+                for k in {i, left, gone} - {-1, n}:
+                    for low, high in zip(tree, tree[1:]):
+                        k //= FAN
+                        high[k] = min(low[k * FAN : k * FAN + FAN])
         return [x for x in ids if x >= 0]
 
     def _piece(self, piece: str) -> bytes:
