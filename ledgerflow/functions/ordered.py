@@ -12,28 +12,24 @@ earlier chunks, from a table with one row per chunk.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.session import checkpoint_root
 
 CHUNK = "_chunk"
-DEFAULT_CHUNK_ROWS = 50_000
 
 
-def add_chunks(df: DataFrame, order_cols: list[str], rows_per_chunk: int = DEFAULT_CHUNK_ROWS,
-               chunk_col: str = CHUNK) -> DataFrame:
+def add_chunks(df: DataFrame, order_cols: list[str], chunk_col: str = CHUNK) -> DataFrame:
     """Tag each row with a contiguous range of the order and pin the tagging with a checkpoint.
 
-    The range bounds are sampled by Spark; the checkpoint makes the assignment stable for
+    There are as many chunks as ``spark.sql.shuffle.partitions``, which is sized to the data, so
+    a per-chunk table stays small however many rows there are. The range bounds are sampled by Spark; the checkpoint makes the assignment stable for
     every later use (a recomputation could sample differently).
     """
     checkpoint_root(df.sparkSession)
-    n = df.count()
-    k = max(1, math.ceil(n / rows_per_chunk))
-    tagged = df.repartitionByRange(k, *order_cols).withColumn(chunk_col, F.spark_partition_id())
+    chunks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.repartitionByRange(chunks, *order_cols).withColumn(chunk_col, F.spark_partition_id())
     return tagged.checkpoint(eager=True)
 
 

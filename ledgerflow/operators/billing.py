@@ -89,7 +89,7 @@ def _typed_element(e: Column) -> Column:
     """
     return F.struct(
         e["element_no"].alias("element_no"),
-        _numeric(e["pid"], "decimal(38,6)").alias("pid"),
+        _numeric(e["pid"], "decimal(38,18)").alias("pid"),
         _numeric(e["qty"], "decimal(10,2)").alias("quantity"),
     )
 
@@ -111,9 +111,19 @@ def parse_baskets(counted: DataFrame) -> DataFrame:
     Columns added: ``not_json``, ``empty``, ``is_array``, ``elements`` (array of
     element_no, product_id, quantity, malformed) and ``any_malformed``.
     """
-    with_v = counted.withColumn("_v", F.try_parse_json("items_json")).withColumn("_arr", F.try_variant_get("_v", "$", "array<variant>"))
+    # The parser stops after the first value. Inside brackets and as a field's value, text after
+    # it breaks one of the two or adds an element.
+    text = F.col("items_json")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    single = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    with_v = (
+        counted.withColumn("_json", F.coalesce(single & named.isNotNull(), F.lit(False)))
+        .withColumn("_v", F.when(F.col("_json"), F.try_parse_json(text)))
+        .withColumn("_arr", F.try_variant_get("_v", "$", "array<variant>"))
+    )
     return (
-        with_v.withColumn("not_json", F.col("items_json").isNotNull() & F.col("_v").isNull())
+        with_v.withColumn("not_json", text.isNotNull() & ~F.col("_json"))
         .withColumn(
             "empty",
             F.col("items_json").isNull()
@@ -126,7 +136,7 @@ def parse_baskets(counted: DataFrame) -> DataFrame:
             F.transform(F.transform(F.transform("_arr", _element_fields), _typed_element), _flagged_element),
         )
         .withColumn("any_malformed", F.coalesce(F.exists("elements", lambda e: e["malformed"]), F.lit(False)))
-        .drop("_v", "_arr")
+        .drop("_json", "_v", "_arr")
     )
 
 

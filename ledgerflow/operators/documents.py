@@ -90,7 +90,7 @@ FROM invoice_docs GROUP BY customer.customer_id
 
 def doc_customers_without_invoices(customer_docs: DataFrame, invoice_docs: DataFrame) -> DataFrame:
     return customer_docs.select(*CUSTOMER_DOC_COLS).join(
-        _invoice_customer_ids(invoice_docs), "customer_id", "left_anti"
+        _invoice_customer_ids(invoice_docs).distinct(), "customer_id", "left_anti"
     )
 
 
@@ -163,7 +163,7 @@ def doc_invoices_by_date(invoice_docs: DataFrame) -> DataFrame:
 def doc_uninvoiced_products(products: DataFrame, invoice_docs: DataFrame) -> DataFrame:
     """Catalog products that appear in no invoice document's items."""
     sold = invoice_docs.select(F.explode("items.product_id").alias("product_id"))
-    return products.select(*PRODUCT_COLS).join(sold, "product_id", "left_anti")
+    return products.select(*PRODUCT_COLS).join(sold.distinct(), "product_id", "left_anti")
 
 
 DOC_UNINVOICED_PRODUCTS_SQL = """

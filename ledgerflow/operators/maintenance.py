@@ -199,11 +199,21 @@ def deactivate_customers(customers: DataFrame, updates: DataFrame) -> tuple[Data
     return table, outcomes
 
 
+def _referenced_keys(referenced: DataFrame, deletes: DataFrame, key: str) -> DataFrame:
+    """Keys named by a delete that ``referenced`` holds, marked ``_ref``.
+
+    The fact table is reduced to the deleted keys before anything is shuffled by key: Spark sends
+    the few deleted keys to its scan when they are small.
+    """
+    named = deletes.select(key).distinct()
+    return referenced.select(key).join(named, key, "left_semi").distinct().withColumn("_ref", F.lit(True))
+
+
 def _guarded_deletes(deletes: DataFrame, table: DataFrame, key: str, referenced: DataFrame,
                      blocked: str) -> DataFrame:
     """Outcome per delete: NOT_FOUND, ``blocked`` (referenced) or DELETED for the first one."""
     known = table.select(key, F.lit(True).alias("_known")).dropDuplicates([key])
-    refs = referenced.select(key).distinct().withColumn("_ref", F.lit(True))
+    refs = _referenced_keys(referenced, deletes, key)
     first = deletes.groupBy(key).agg(F.min("seq").alias("_first"))
     checked = deletes.join(known, key, "left").join(refs, key, "left").join(first, key, "left")
     return checked.withColumn(
@@ -287,7 +297,8 @@ def _lifecycle(changes: DataFrame, table: DataFrame, key: str, referenced: DataF
     stored = table.select(F.col(key).alias("_key"), F.lit(-1).cast("bigint").alias("_born")).dropDuplicates(["_key"])
     born_now = changes.where(F.col("_start")).groupBy("_key").agg(F.min("seq").alias("_born"))
     born = stored.unionByName(born_now).groupBy("_key").agg(F.min("_born").alias("_born"))
-    refs = referenced.select(F.col(key).alias("_key")).distinct().withColumn("_ref", F.lit(True))
+    deletes = changes.where(F.col("op") == "delete").select(F.col("_key").alias(key))
+    refs = _referenced_keys(referenced, deletes, key).withColumnRenamed(key, "_key")
     keyed = changes.join(born, "_key", "left").join(refs, "_key", "left").withColumn(
         "_ref", F.coalesce("_ref", F.lit(False))
     )
@@ -302,7 +313,7 @@ def _lifecycle(changes: DataFrame, table: DataFrame, key: str, referenced: DataF
 
 
 def _replay(table: DataFrame, updates: DataFrame, referenced: DataFrame, key: str, cols: list[str],
-            fields: list[str], create_outcome: Column, patch_rejection: Column, blocked: str,
+            fields: list[str], create_outcome: Column, patch_rejection: Column, patch_misuse: Column, blocked: str,
             deactivate: bool, create_defaults: dict[str, Column], start_id: int | None = None):
     changes = distinct_changes(updates)
     creates = changes.where(F.col("op") == "create").withColumn("outcome", create_outcome)
@@ -318,7 +329,7 @@ def _replay(table: DataFrame, updates: DataFrame, referenced: DataFrame, key: st
         F.when(~F.col("op").isin(*ops) | F.col("op").isNull(), F.lit(UNKNOWN_OP))
         .when(F.col("op") == "create", F.col("outcome"))
         .when(F.col("op") == "patch",
-              F.coalesce(patch_rejection, F.when(F.col("_exists"), F.lit(APPLIED)).otherwise(F.lit(NOT_FOUND))))
+              F.coalesce(patch_rejection, F.when(~F.col("_exists"), F.lit(NOT_FOUND)), patch_misuse, F.lit(APPLIED)))
         .when(F.col("op") == "deactivate", F.when(F.col("_exists"), F.lit(APPLIED)).otherwise(F.lit(NOT_FOUND)))
         .when(~F.col("_exists"), F.lit(NOT_FOUND))
         .when(F.col("_ref"), F.lit(blocked))
@@ -358,7 +369,7 @@ def apply_customer_changes(customers: DataFrame, phones: DataFrame, invoices: Da
     """
     final, outcomes, died = _replay(
         customers, updates, invoices, "customer_id", CUSTOMER_COLS, CUSTOMER_FIELDS,
-        customer_create_outcome(), F.when(customer_too_long(), F.lit(TOO_LONG)), HAS_INVOICES,
+        customer_create_outcome(), F.when(customer_too_long(), F.lit(TOO_LONG)), F.lit(None), HAS_INVOICES,
         deactivate=True, create_defaults={"active": F.coalesce(F.col("active"), F.lit(True))},
         start_id=start_id,
     )
@@ -370,7 +381,8 @@ def apply_product_changes(products: DataFrame, invoice_lines: DataFrame,
     """Replay the product feed in seq order: (products, outcomes seq/op/product_id/outcome)."""
     final, outcomes, _ = _replay(
         products, updates, invoice_lines, "product_id", PRODUCT_COLS, PRODUCT_FIELDS,
-        product_create_outcome(), product_patch_rejection(), HAS_LINES,
+        product_create_outcome(), F.when(product_too_long(), F.lit(TOO_LONG)),
+        F.when(product_negative(), F.lit(NEGATIVE)), HAS_LINES,
         deactivate=False, create_defaults={}, start_id=start_id,
     )
     return final, outcomes

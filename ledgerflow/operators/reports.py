@@ -80,7 +80,7 @@ FROM phones p LEFT JOIN customers c ON c.customer_id = p.customer_id
 
 def customers_with_invoices(customers: DataFrame, invoices: DataFrame) -> DataFrame:
     return customers.select(*CUSTOMER_COLS).join(
-        invoices.select("customer_id"), "customer_id", "left_semi"
+        invoices.select("customer_id").distinct(), "customer_id", "left_semi"
     )
 
 
@@ -91,7 +91,7 @@ SELECT * FROM customers c WHERE EXISTS (SELECT 1 FROM invoices i WHERE i.custome
 
 def customers_without_invoices(customers: DataFrame, invoices: DataFrame) -> DataFrame:
     return customers.select(*CUSTOMER_COLS).join(
-        invoices.select("customer_id"), "customer_id", "left_anti"
+        invoices.select("customer_id").distinct(), "customer_id", "left_anti"
     )
 
 
@@ -140,7 +140,7 @@ WHERE i.customer_id IN (
 
 def invoiced_products(products: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     return products.select(*PRODUCT_COLS).join(
-        invoice_lines.select("product_id"), "product_id", "left_semi"
+        invoice_lines.select("product_id").distinct(), "product_id", "left_semi"
     )
 
 
@@ -203,7 +203,7 @@ SELECT * FROM invoices ORDER BY invoice_date, invoice_id
 
 def uninvoiced_products(products: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     return products.select(*PRODUCT_COLS).join(
-        invoice_lines.select("product_id"), "product_id", "left_anti"
+        invoice_lines.select("product_id").distinct(), "product_id", "left_anti"
     )
 
 

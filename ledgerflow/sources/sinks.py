@@ -105,7 +105,8 @@ def write_clustered_invoices(invoices: DataFrame, path: str, partitions: int | N
     A range partition on (year, month, customer_id) gives every task a contiguous slice, so a
     month's files cover disjoint customer ranges and Parquet min/max statistics let a
     customer filter skip files; a month filter prunes folders. A busy month is spread over
-    several tasks instead of one. Without ``partitions`` the count follows
+    several tasks instead of one. Rows are sorted by month first, the order a partitioned write
+    needs, so that it keeps them sorted by customer. Without ``partitions`` the count follows
     ``spark.sql.shuffle.partitions`` (sized to the data) and AQE merges small ranges.
     """
     order = ["invoice_year", "invoice_month", "customer_id", "invoice_id"]
@@ -115,7 +116,7 @@ def write_clustered_invoices(invoices: DataFrame, path: str, partitions: int | N
     ranged = dated.repartitionByRange(partitions, *order) if partitions else dated.repartitionByRange(*order)
     (
         ranged
-        .sortWithinPartitions("customer_id", "invoice_id")
+        .sortWithinPartitions(*order)
         .write.mode("errorifexists")
         .partitionBy("invoice_year", "invoice_month")
         .parquet(path)

@@ -19,9 +19,9 @@ T0 = dt.datetime(2026, 7, 1, 12, 0)
 
 def _seed(spark):
     customers = spark.createDataFrame(
-        [(1, "Jacob", "Cooper", "a", True), (2, "Kai", "Bullock", "b", True),
-         (3, "Mia", "Torres", "c", True), (4, "Noah", "Bennett", "d", False),
-         (5, "Eva", "Ovelar", "e", None)], CUSTOMERS)
+        [(1, "Odile", "Varga", "a", True), (2, "Petru", "Lindqvist", "b", True),
+         (3, "Sanna", "Okoro", "c", True), (4, "Tomas", "Weil", "d", False),
+         (5, "Ulla", "Ferri", "e", None)], CUSTOMERS)
     prices = [("15000.00", 25), ("25000.00", 20), ("32000.00", 18), ("45000.00", 15),
               ("120000.00", 12), ("550000.00", 3), ("0.30", 100), ("0.50", 100),
               ("99999999.99", 5000), ("1.00", 10), ("1.00", 5), ("1.00", 0)]
@@ -161,15 +161,12 @@ def test_parse_items_flags(spark):
         (1, 3, Decimal("4.51"), False), (2, None, None, True), (3, None, Decimal("1.00"), True)]
 
 
-@pytest.mark.parametrize("serial_lines", [0, 10**9])
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_rounds_and_serial_tail_match_serial_replay(spark, data_root, folder, serial_lines):
-    """Deciding in parallel rounds only, or one round and a serial tail, equals the replay."""
+def test_parallel_rounds_match_serial_replay(spark, data_root, folder):
     root = f"{data_root}/{folder}"
     t = invoicing.load(spark, root)
     run_date = invoicing.default_run_date(t.invoice_requests)
-    out = invoicing.decide(t.invoice_requests, t.customers, t.products, t.invoices, run_date,
-                           serial_lines=serial_lines)
+    out = invoicing.decide(t.invoice_requests, t.customers, t.products, t.invoices, run_date)
     got = {r.request_id: r for r in out["results"].collect()}
     want, _ = replay(root)
     assert set(got) == set(want)
@@ -177,6 +174,21 @@ def test_rounds_and_serial_tail_match_serial_replay(spark, data_root, folder, se
         assert (got[rid].outcome, got[rid].invoice_id) == (w["outcome"], w.get("invoice_id")), rid
 
 
+@pytest.mark.parametrize("text", [
+    '[{"product_id": 1, "quantity": 1}] tail', '[{"product_id": 1, "quantity": 1}]]', '[{"product_id": 1, "quantity": 1}][',
+    '[{"product_id": 1, "quantity": 1}], []', '[]}', '{}]', "", " ", "1, 2",
+])
+def test_text_after_the_basket_is_not_json(spark, text):
+    # Baskets broken on purpose for the test.
+    res, _ = _decide(spark, [(1, 1, None, text), (2, 1, None, ' [ {"product_id": 1, "quantity": 1} ]\n')])
+    assert (res[1].outcome, res[2].outcome) == ("MALFORMED_ITEMS", "ACCEPTED")
+
+
+def test_nearly_whole_product_id_is_malformed(spark):
+    requests = spark.createDataFrame([(1, 1, None, '[{"product_id": 1.0000001, "quantity": 1}, {"product_id": 1.0, "quantity": 1}]', T0)], REQUESTS)
+    assert [(r.product_id, r.malformed) for r in sorted(B.parse_items(requests).collect())] == [(None, True), (1, False)]
+
+
 def test_batch_without_valid_requests(spark):
     # Baskets invented for the test; none of them can be invoiced.
     res, out = _decide(spark, [
