@@ -8,7 +8,8 @@ already finished and never issues an invoice twice:
 3. ``documents`` ingest the document collections, setting aside invalid documents;
 4. ``invoicing`` create invoices from the day's requests against the clean tables;
 5. ``store``     the sales tables and catalog after the run (history plus new invoices,
-                 stock reduced) and the document store with documents for the new invoices;
+                 stock reduced) and the document store, stored documents untouched, with one for
+                 every clean invoice that had none;
 6. ``reports``   spend and invoice counts per customer over the updated tables.
 
 Returns one row per (step, output) with its row count.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import ingest as I
 from ledgerflow.operators import modeling as M
 from ledgerflow.operators import reports as R
-from ledgerflow.plans.invoicing import decide, default_run_date
+from ledgerflow.plans.invoicing import decide, default_run_date, last_invoice_id
 from ledgerflow.session import work_folder
 from ledgerflow.sources import sinks
 from ledgerflow.sources.tables import load
@@ -34,17 +35,16 @@ from ledgerflow.sources.tables import load
 def _step(spark: SparkSession, out: str, name: str, build: Callable[[], dict[str, DataFrame]],
           batch: str) -> dict[str, DataFrame]:
     folder = os.path.join(out, name)
-    if not sinks.is_published(spark, folder):
+    if not sinks.is_published(spark, folder, batch):
         sinks.publish(build(), folder, batch)
-    manifest = spark.read.parquet(sinks.manifest_path(folder)).first()
-    return {o: sinks.read_published(spark, folder, o) for o in manifest["outputs"]}
+    return {o: sinks.read_published(spark, folder, o) for o in sinks.manifest(spark, folder)["outputs"]}
 
 
 def billing_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = load(spark, root)
     out = out or work_folder(spark, "billing_run")
     run_date = default_run_date(t.invoice_requests)
-    batch = f"{os.path.abspath(root)}|{run_date}"
+    batch = f"{sinks.input_id(spark, root)}-{run_date}"
 
     def master():
         tables, quarantine = I.ingest_master_data(t.customers, t.phones, t.products)
@@ -65,7 +65,9 @@ def billing_run(spark: SparkSession, root: str, out: str | None = None) -> DataF
     d = _step(spark, out, "documents", documents, batch)
 
     def invoicing():
-        o = decide(t.invoice_requests, m["customers"], m["products"], s["invoices"], run_date)
+        # Numbers of invoices in quarantine or only in the document store are taken too.
+        start = max(last_invoice_id(t.invoices), last_invoice_id(t.invoice_docs))
+        o = decide(t.invoice_requests, m["customers"], m["products"], None, run_date, start_id=start)
         return {k: o[k] for k in ("results", "invoices", "lines", "products", "rejects")}
 
     inv = _step(spark, out, "invoicing", invoicing, batch)
@@ -73,9 +75,7 @@ def billing_run(spark: SparkSession, root: str, out: str | None = None) -> DataF
     def store():
         invoices = s["invoices"].unionByName(inv["invoices"])
         lines = s["invoice_lines"].unionByName(inv["lines"])
-        new_docs = M.nest_invoices(inv["invoices"], inv["lines"], m["customers"], inv["products"])
-        docs = d["invoice_docs"].join(inv["invoices"].select("invoice_id"), "invoice_id", "left_anti") \
-            .unionByName(new_docs)
+        docs = M.sync_invoice_docs(d["invoice_docs"], invoices, lines, m["customers"], inv["products"])
         return {"invoices": invoices, "invoice_lines": lines, "products": inv["products"], "invoice_docs": docs}
 
     st = _step(spark, out, "store", store, batch)

@@ -66,9 +66,10 @@ def rekey_customers(spark: SparkSession, root: str, mapping: DataFrame, out: str
     """
     t = load(spark, root)
     out = out or work_folder(spark, "rekey_customers")
-    if not sinks.is_published(spark, out):
+    batch = sinks.input_id(spark, root)
+    if not sinks.is_published(spark, out, batch):
         tables, moves = MT.rekey(t.customers, t.phones, t.invoices, mapping)
-        sinks.publish({**tables, "moves": moves}, out, root)
+        sinks.publish({**tables, "moves": moves}, out, batch)
     return sinks.read_published(spark, out, "moves")
 
 
@@ -96,20 +97,22 @@ def delete_restricted(spark: SparkSession, root: str, out: str | None = None) ->
 def apply_customer_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = load(spark, root)
     out = out or work_folder(spark, "apply_customer_changes")
-    if not sinks.is_published(spark, out):
+    batch = sinks.input_id(spark, root)
+    if not sinks.is_published(spark, out, batch):
         customers, phones, outcomes = MT.apply_customer_changes(
             t.customers, t.phones, t.invoices, t.customer_updates
         )
-        sinks.publish({"customers": customers, "phones": phones, "outcomes": outcomes}, out, root)
+        sinks.publish({"customers": customers, "phones": phones, "outcomes": outcomes}, out, batch)
     return sinks.read_published(spark, out, "outcomes")
 
 
 def apply_product_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = load(spark, root)
     out = out or work_folder(spark, "apply_product_changes")
-    if not sinks.is_published(spark, out):
+    batch = sinks.input_id(spark, root)
+    if not sinks.is_published(spark, out, batch):
         products, outcomes = MT.apply_product_changes(t.products, t.invoice_lines, t.product_updates)
-        sinks.publish({"products": products, "outcomes": outcomes}, out, root)
+        sinks.publish({"products": products, "outcomes": outcomes}, out, batch)
     return sinks.read_published(spark, out, "outcomes")
 
 
@@ -156,16 +159,18 @@ def doc_set_products(spark: SparkSession, root: str, out: str | None = None) ->
 def apply_customer_doc_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = load(spark, root)
     out = out or work_folder(spark, "apply_customer_doc_changes")
-    if not sinks.is_published(spark, out):
+    batch = sinks.input_id(spark, root)
+    if not sinks.is_published(spark, out, batch):
         docs, outcomes = DM.apply_customer_doc_changes(t.customer_docs, t.customer_updates)
-        sinks.publish({"customer_docs": docs, "outcomes": outcomes}, out, root)
+        sinks.publish({"customer_docs": docs, "outcomes": outcomes}, out, batch)
     return sinks.read_published(spark, out, "outcomes")
 
 
 def apply_product_doc_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = load(spark, root)
     out = out or work_folder(spark, "apply_product_doc_changes")
-    if not sinks.is_published(spark, out):
+    batch = sinks.input_id(spark, root)
+    if not sinks.is_published(spark, out, batch):
         docs, outcomes = DM.apply_product_doc_changes(t.products, t.product_updates)
-        sinks.publish({"products": docs, "outcomes": outcomes}, out, root)
+        sinks.publish({"products": docs, "outcomes": outcomes}, out, batch)
     return sinks.read_published(spark, out, "outcomes")

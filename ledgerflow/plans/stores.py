@@ -50,14 +50,19 @@ def store_invoices(spark: SparkSession, root: str, new_rows: DataFrame, mode: st
                    store: str | None = None) -> DataFrame:
     """Load the invoice table into a versioned store, then add ``new_rows`` to it.
 
-    The first call copies the folder's invoices into the store. ``append`` adds the new rows
-    to the current version; ``overwrite`` starts a new version holding only them, so a failed
+    The first call copies the folder's invoices into the store. ``append`` adds those new rows
+    whose invoice_id the store lacks to the current version, so repeating it changes nothing; ``overwrite`` starts a new version holding only them, so a failed
     overwrite leaves the previous version readable. Returns the store as read back.
     """
     store = store or os.path.join(work_folder(spark, "store_invoices"), "invoices")
     if sinks.current_version(spark, store) is None:
         sinks.write_table(load(spark, root).invoices, store, "append")
-    sinks.write_table(new_rows.select(*schemas.columns("invoices")), store, mode)
+    new_rows = new_rows.select(*schemas.columns("invoices"))
+    if mode == "append":
+        stored = sinks.read_versioned(spark, store).select("invoice_id")
+        stored = stored.join(new_rows.select("invoice_id"), "invoice_id", "left_semi").distinct()
+        new_rows = new_rows.join(stored, "invoice_id", "left_anti").checkpoint(eager=True)
+    sinks.write_table(new_rows, store, mode)
     return sinks.read_versioned(spark, store).select(*schemas.columns("invoices"))
 
 

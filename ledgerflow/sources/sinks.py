@@ -7,32 +7,26 @@ a marker file; readers scan only the newest committed version folder, found by l
 table folder through the Hadoop FileSystem (no Spark job, however many versions exist).
 
 Jobs with several outputs (invoices, lines, stock, rejects) write each output under a run
-folder and then write a one-row manifest. Outputs without a manifest were never published; a
+folder and then write a manifest file. Outputs without a manifest were never published; a
 rerun of the same batch finds the manifest and reuses the published outputs instead of issuing
 anything twice.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 VERSION = "version"
-MANIFEST = "_manifest"
+MANIFEST = "manifest.json"
 COMMITTED = "_COMMITTED"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def filesystem(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -158,29 +152,65 @@ def manifest_path(folder: str) -> str:
     return os.path.join(folder, MANIFEST)
 
 
-def is_published(spark: SparkSession, folder: str) -> bool:
-    return _exists(spark, manifest_path(folder))
+def manifest(spark: SparkSession, folder: str) -> dict | None:
+    """What a run folder published (``batch``, ``attempt``, ``outputs``); None before that.
+
+    Only a missing file means "not published": any other read error is raised.
+    """
+    fs, path = filesystem(spark, manifest_path(folder))
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def input_id(spark: SparkSession, root: str) -> str:
+    """An id of a data folder's contents: its tables' names, sizes and modification times."""
+    fs, path = filesystem(spark, root)
+    tables = []
+    for status in fs.listStatus(path):
+        summary = fs.getContentSummary(status.getPath())
+        tables.append((status.getPath().getName(), summary.getLength(), summary.getFileCount(), status.getModificationTime()))
+    return hashlib.sha256(json.dumps(sorted(tables)).encode()).hexdigest()[:16]
+
+
+def is_published(spark: SparkSession, folder: str, batch_id: str) -> bool:
+    """Whether the folder holds this batch's outputs; a folder used by another batch raises."""
+    found = manifest(spark, folder)
+    if found and found["batch"] != batch_id:
+        raise ValueError(f"{folder} holds the outputs of batch {found['batch']}, not of {batch_id}; use a new folder")
+    return found is not None
 
 
 def publish(outputs: dict[str, DataFrame], folder: str, batch_id: str) -> None:
     """Write every output under ``folder`` and then the manifest that makes them visible.
 
     Each output goes to ``folder/<name>/attempt=<id>``; the manifest names the attempt, so a
-    half-written earlier attempt is simply never referenced.
+    half-written earlier attempt is simply never referenced. The manifest itself is written
+    aside and renamed, so a stop at any moment leaves either none or a whole one.
     """
     spark = next(iter(outputs.values())).sparkSession
-    if is_published(spark, folder):
+    if is_published(spark, folder, batch_id):
         return
-    import uuid
-
     attempt = uuid.uuid4().hex[:12]
     for name, df in outputs.items():
         df.write.mode("errorifexists").parquet(os.path.join(folder, name, f"attempt={attempt}"))
-    spark.createDataFrame([(batch_id, attempt, sorted(outputs))], "batch_id string, attempt string, outputs array<string>") \
-        .coalesce(1).write.mode("errorifexists").parquet(manifest_path(folder))
+    record = {"batch": batch_id, "attempt": attempt, "outputs": sorted(outputs)}
+    fs, aside = filesystem(spark, f"{manifest_path(folder)}.{attempt}")
+    stream = fs.create(aside, True)
+    stream.write(bytearray(json.dumps(record).encode()))
+    stream.close()
+    _, final = filesystem(spark, manifest_path(folder))
+    if not fs.rename(aside, final):
+        raise RuntimeError(f"another run published {folder} first")
 
 
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An output of a published run (raises if the run never published)."""
-    row = spark.read.parquet(manifest_path(folder)).first()
-    return spark.read.parquet(os.path.join(folder, name, f"attempt={row['attempt']}"))
+    found = manifest(spark, folder)
+    if found is None:
+        raise FileNotFoundError(f"nothing was published in {folder}")
+    return spark.read.parquet(os.path.join(folder, name, f"attempt={found['attempt']}"))

@@ -49,9 +49,7 @@ class ChangeStream:
         if self.store.is_published(batch_id):
             return
         state, last_id = self.current(batch_id)
-        seen = self.store.read_all("outcomes")
-        changes = batch if seen is None else batch.join(seen.select("seq"), "seq", "left_anti")
-        changes = changes.checkpoint(eager=True)
+        changes = self.store.unseen(batch, "outcomes", "seq").checkpoint(eager=True)
         tables, outcomes = self.apply(state, changes, last_id)
         created = outcomes.where(F.col("outcome") == MT.CREATED).agg(F.max(self.key).alias("m")).first()["m"]
         meta = self.spark.createDataFrame([(int(max(created or 0, last_id)),)], "last_id bigint")

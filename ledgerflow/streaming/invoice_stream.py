@@ -46,11 +46,7 @@ class InvoiceStream:
         if self.store.is_published(batch_id):
             return
         products, last_id, _ = self._previous(batch_id)
-        fresh = counted_requests(batch)
-        seen = self.store.read_all("results")
-        if seen is not None:
-            fresh = fresh.join(seen.select("request_id"), "request_id", "left_anti")
-        fresh = fresh.checkpoint(eager=True)
+        fresh = self.store.unseen(counted_requests(batch), "results", "request_id").checkpoint(eager=True)
         out = decide(fresh, self.customers, products, None, start_id=last_id, by_arrival=True)
         results = out["results"]
         top = results.agg(F.max("invoice_id").alias("m")).first()["m"]

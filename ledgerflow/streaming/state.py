@@ -11,8 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ledgerflow.sources import sinks
 
@@ -21,27 +19,32 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._known: dict[int, str] | None = None
 
     def folder(self, batch_id: int) -> str:
         return os.path.join(self.root, "batches", f"{batch_id:012d}")
 
     def _attempts(self) -> dict[int, str]:
-        """Published batch id -> attempt, from one scan over every manifest."""
-        pattern = os.path.join(self.root, "batches", "*", sinks.MANIFEST)
-        try:
-            rows = self.spark.read.parquet(pattern).select(
-                F.col("batch_id").cast("bigint"), "attempt"
-            ).collect()
-        except AnalysisException:
-            return {}
-        return {int(r[0]): r[1] for r in rows}
+        """Published batch id -> attempt: read once when a run starts, then kept up to date.
+
+        Only a missing folder means that there is no history; any other error is raised, since
+        starting over from the first state would issue ids again.
+        """
+        if self._known is None:
+            fs, folder = sinks.filesystem(self.spark, os.path.join(self.root, "batches"))
+            self._known = {}
+            for status in fs.listStatus(folder) if fs.exists(folder) else []:
+                found = sinks.manifest(self.spark, status.getPath().toString())
+                if found:
+                    self._known[int(found["batch"])] = found["attempt"]
+        return self._known
 
     def published(self) -> list[int]:
         """Published batch ids (one small row per batch, never the data)."""
         return sorted(self._attempts())
 
     def is_published(self, batch_id: int) -> bool:
-        return sinks.is_published(self.spark, self.folder(batch_id))
+        return batch_id in self._attempts()
 
     def latest_before(self, batch_id: int) -> int | None:
         earlier = [b for b in self.published() if b < batch_id]
@@ -49,6 +52,7 @@ class BatchStore:
 
     def publish(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
         sinks.publish(outputs, self.folder(batch_id), str(batch_id))
+        self._attempts()[batch_id] = sinks.manifest(self.spark, self.folder(batch_id))["attempt"]
 
     def read(self, batch_id: int, name: str) -> DataFrame:
         return sinks.read_published(self.spark, self.folder(batch_id), name)
@@ -61,6 +65,18 @@ class BatchStore:
         ]
         return self.spark.read.parquet(*paths) if paths else None
 
+    def unseen(self, batch: DataFrame, name: str, key: str) -> DataFrame:
+        """Rows of ``batch`` whose key no earlier batch has in the output ``name``.
+
+        The history's key column is first reduced to the batch's keys, which Spark sends to the
+        scan while they are few, so that the history itself is not shuffled.
+        """
+        history = self.read_all(name)
+        if history is None:
+            return batch
+        seen = history.select(key).join(batch.select(key).distinct(), key, "left_semi").distinct()
+        return batch.join(seen, key, "left_anti")
+
 
 def stream_source(spark: SparkSession, reader, source: str):
     """A parquet stream over a table folder, or over one table file inside a data folder."""

@@ -102,12 +102,12 @@ def products_replay(root):
                 state[pid] = {"product_id": pid, **{f: c[f] for f in PRODUCT_FIELDS}}
                 res = "CREATED"
         elif op == "patch":
-            if product_negative(c):
-                res = "NEGATIVE"
-            elif product_too_long(c):
+            if product_too_long(c):
                 res = "TOO_LONG"
             elif pid not in state:
                 res = "NOT_FOUND"
+            elif product_negative(c):
+                res = "NEGATIVE"
             else:
                 for f in PRODUCT_FIELDS:
                     if c[f] is not None:

@@ -1,9 +1,17 @@
 import datetime as dt
+import os
+import shutil
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerflow.operators import ingest as I
 from ledgerflow.plans import billing_run as BR
 from ledgerflow.plans import ingest as PI
+from ledgerflow.plans import invoicing, stores
+from ledgerflow.sources import sinks
+from ledgerflow.sources.tables import load
 
 CUSTOMERS = "customer_id bigint, first_name string, last_name string, address string, active boolean"
 PHONES = "customer_id bigint, area_code int, phone_number string, phone_type string"
@@ -69,3 +77,52 @@ def test_billing_run_resumes(spark, tiny, tmp_path):
     assert first[("store", "invoices")] == first[("sales", "invoices")] + first[("invoicing", "invoices")]
     again = {(r.step, r.output): r.rows for r in BR.billing_run(spark, tiny, out=out).collect()}
     assert again == first
+
+
+def test_publishing_goes_on_after_a_stop_in_the_manifest(spark, tmp_path):
+    folder, rows = str(tmp_path / "run"), spark.range(3)
+    rows.write.parquet(os.path.join(folder, "rows", "attempt=0"))
+    # What a run leaves that is stopped while it writes the manifest.
+    open(os.path.join(folder, "manifest.json.0"), "w").close()
+    assert not sinks.is_published(spark, folder, "a")
+    sinks.publish({"rows": rows}, folder, "a")
+    sinks.publish({"rows": spark.range(9)}, folder, "a")
+    assert sinks.read_published(spark, folder, "rows").count() == 3
+    with pytest.raises(ValueError, match="batch a"):
+        sinks.publish({"rows": rows}, folder, "b")
+
+
+def test_run_folder_of_another_batch_is_refused(spark, tiny, sf, tmp_path):
+    out = str(tmp_path / "run")
+    invoicing.create_invoices(spark, tiny, out=out)
+    with pytest.raises(ValueError, match="use a new folder"):
+        invoicing.create_invoices(spark, sf, out=out)
+
+
+def test_repeated_append_adds_nothing(spark, tiny, tmp_path):
+    store = str(tmp_path / "invoices")
+    new = load(spark, tiny).invoices.limit(5).withColumn("invoice_id", F.col("invoice_id") + 10**12).checkpoint()
+    once = stores.store_invoices(spark, tiny, new, store=store).count()
+    assert stores.store_invoices(spark, tiny, new, store=store).count() == once == load(spark, tiny).invoices.count() + 5
+
+
+def test_billing_run_never_reuses_a_number(spark, tiny, tmp_path):
+    """The highest invoice is in quarantine, and a document is stored under a still higher id."""
+    root, out = str(tmp_path / "data"), str(tmp_path / "run")
+    shutil.copytree(tiny, root)
+    t = load(spark, tiny)
+    top = t.invoices.agg(F.max("invoice_id")).first()[0]
+    orphan = t.invoices.where(F.col("invoice_id") == top).withColumns({"invoice_id": F.lit(top + 5), "customer_id": F.lit(-1)})
+    document = t.invoice_docs.limit(1).withColumn("invoice_id", F.lit(top + 9))
+    for name, df in (("invoices", t.invoices.union(orphan.select(t.invoices.columns))), ("invoice_docs", t.invoice_docs.union(document.select(t.invoice_docs.columns)))):
+        os.chmod(root, 0o755)
+        os.rename(os.path.join(root, f"{name}.parquet"), os.path.join(tmp_path, name))
+        df.write.parquet(os.path.join(root, f"{name}.parquet"))
+    BR.billing_run(spark, root, out=out)
+    new = sinks.read_published(spark, os.path.join(out, "invoicing"), "invoices")
+    docs = sinks.read_published(spark, os.path.join(out, "store"), "invoice_docs")
+    invoices = sinks.read_published(spark, os.path.join(out, "store"), "invoices")
+    assert new.agg(F.min("invoice_id")).first()[0] == top + 10
+    assert docs.where(F.col("invoice_id") == top + 9).select("gross_total").collect() == document.select("gross_total").collect()
+    assert invoices.join(docs, "invoice_id", "left_anti").isEmpty()
+    assert docs.count() == docs.select("invoice_id").distinct().count()

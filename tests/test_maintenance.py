@@ -1,6 +1,8 @@
 import datetime as dt
+from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import doc_maintenance as DM
 from ledgerflow.operators import maintenance as MT
@@ -117,6 +119,48 @@ def test_create_ids_are_consecutive(spark):
     assert sorted(tuple(r) for r in MT.assign_ids(customers, feed).collect()) == [(1, 11), (2, 12), (3, 13), (7, 14)]
 
 
+def test_deactivate_customers(spark):
+    customers = spark.createDataFrame([(1, "A", "B", None, True), (2, "C", "D", None, None), (3, "E", "F", "x", True)], CUSTOMERS)
+    feed = _changes(spark, [(1, "deactivate", 1, None, None, None, None, None, []), (2, "deactivate", 9, None, None, None, None, None, []),
+                            (3, "deactivate", 1, None, None, None, None, None, []), (4, "patch", 3, None, None, None, False, None, [])])
+    table, outcomes = MT.deactivate_customers(customers, feed)
+    assert {r.customer_id: r.active for r in table.collect()} == {1: False, 2: None, 3: True}
+    assert sorted((r.seq, r.outcome) for r in outcomes.collect()) == [(1, "APPLIED"), (2, "NOT_FOUND"), (3, "APPLIED")]
+    docs = customers.withColumn("phones", F.lit(None).cast("array<struct<area_code:int,phone_number:string,phone_type:string>>"))
+    assert {r.customer_id: r.active for r in DM.doc_deactivate_customers(docs, feed).collect()} == {1: False, 2: None, 3: True}
+
+
+def _product_feed(spark):
+    """seq, op, product_id, brand, name, description, unit_price, stock"""
+    rows = [
+        (1, "create", 1, "B", "N", None, D("2.00"), 3), (2, "create", None, None, "N", None, D("2.00"), 3),
+        (3, "create", None, "B", "N" * 46, None, D("-2.00"), 3), (4, "create", None, "B", "N", None, D("2.00"), -1),
+        (5, "create", None, "B2", "N2", "d", D("0.00"), 0),
+        (6, "patch", 1, "New", None, None, None, 7), (7, "patch", 1, None, None, None, D("-1.00"), 9), (8, "patch", 1, None, None, None, D("5.00"), None),
+        (9, "patch", 77, None, "x", None, None, None),
+        (10, "delete", 1, None, None, None, None, None), (11, "delete", 2, None, None, None, None, None),
+        (12, "delete", 2, None, None, None, None, None), (13, "delete", 88, None, None, None, None, None),
+    ]
+    return spark.createDataFrame([*rows, rows[0], rows[9]], "seq bigint, op string, product_id bigint, brand string, name string, description string, unit_price decimal(10,2), stock int")
+
+
+def test_product_jobs(spark):
+    products = spark.createDataFrame([(1, "Old", "One", None, D("1.00"), 1), (2, "Old", "Two", None, D("1.00"), 1)],
+                                     "product_id bigint, brand string, name string, description string, unit_price decimal(10,2), stock int")
+    feed = _product_feed(spark)
+    table, outcomes = MT.create_products(products, feed)
+    assert {r.seq: (r.outcome, r.product_id) for r in outcomes.collect()} == {
+        1: ("CREATED", 3), 2: ("MISSING_FIELD", None), 3: ("TOO_LONG", None), 4: ("NEGATIVE", None), 5: ("CREATED", 4)}
+    assert {(r.product_id, r.brand) for r in table.collect()} == {(1, "Old"), (2, "Old"), (3, "B"), (4, "B2")}
+    table, outcomes = MT.patch_products(products, feed)
+    assert {tuple(r) for r in table.collect()} == {(1, "New", "One", None, D("5.00"), 7), (2, "Old", "Two", None, D("1.00"), 1)}
+    assert {r.seq: r.outcome for r in outcomes.collect()} == {6: "APPLIED", 7: "NEGATIVE", 8: "APPLIED", 9: "NOT_FOUND"}
+    lines = spark.createDataFrame([(1,), (1,), (99,)], "product_id bigint")
+    table, outcomes = MT.delete_restricted(products, lines, feed)
+    assert [r.product_id for r in table.collect()] == [1]
+    assert {r.seq: r.outcome for r in outcomes.collect()} == {10: "HAS_LINES", 11: "DELETED", 12: "NOT_FOUND", 13: "NOT_FOUND"}
+
+
 def test_registered_jobs_run(spark, tiny):
     for job in (PM.create_customers, PM.patch_customers, PM.deactivate_customers, PM.delete_customers,
                 PM.create_products, PM.patch_products, PM.delete_restricted, PM.doc_create_customers,

@@ -1,6 +1,7 @@
 import json
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,3 +161,16 @@ def test_shuffle_partitions_follow_input_size():
     assert shuffle_partitions_for(10**6) == 200
     assert shuffle_partitions_for(1000 * PARTITION_BYTES) == 1000
     assert shuffle_partitions_for(1000 * PARTITION_BYTES + 1) == 1001
+
+
+def test_clustered_files_are_in_customer_order(spark, sf, tmp_path):
+    PS.write_clustered(spark, sf, out=str(tmp_path / "c"))
+    ranges = {}
+    for path in sorted((tmp_path / "c" / "invoices").rglob("*.parquet")):
+        customers = pq.read_table(path, columns=["customer_id"], partitioning=None).column(0).to_pylist()
+        assert customers == sorted(customers)
+        ranges.setdefault(path.parent, []).append((customers[0], customers[-1]))
+    assert len(ranges) > 12
+    for found in ranges.values():
+        found.sort()
+        assert all(a[1] <= b[0] for a, b in zip(found, found[1:]))
