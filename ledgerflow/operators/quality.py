@@ -117,21 +117,18 @@ def check_types(tables: dict[str, DataFrame]) -> DataFrame:
     """
     frames = []
     for entity in schemas.NORMALIZED:
-        df = tables[entity]
+        # Every limit of a table is tested in one pass over it.
+        broken = []
         for column, limit in schemas.TEXT_LIMITS.get(entity, {}).items():
             n = F.char_length(F.col(column))
-            frames.append(
-                df.where(n > limit).select(
-                    F.lit(entity).alias("entity"), key_of(entity).alias("row_key"),
-                    F.lit(column).alias("column_name"), n.cast("int").alias("chars"),
-                )
-            )
+            broken.append(F.when(n > limit, F.struct(F.lit(column).alias("column_name"), n.cast("int").alias("chars"))))
         for column, (p, s) in schemas.DECIMAL_LIMITS.get(entity, {}).items():
+            wide = F.struct(F.lit(column).alias("column_name"), F.lit(None).cast("int").alias("chars"))
+            broken.append(F.when(~_fits_decimal(F.col(column), p, s), wide))
+        if broken:
             frames.append(
-                df.where(~_fits_decimal(F.col(column), p, s)).select(
-                    F.lit(entity).alias("entity"), key_of(entity).alias("row_key"),
-                    F.lit(column).alias("column_name"), F.lit(None).cast("int").alias("chars"),
-                )
+                tables[entity]
+                .select(F.lit(entity).alias("entity"), key_of(entity).alias("row_key"), F.inline(F.array_compact(F.array(*broken))))
             )
     return _union(frames).distinct()
 
@@ -166,16 +163,21 @@ def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _duplicates(df: DataFrame, entity: str, group: list[Column], shown: Column) -> DataFrame:
+    """Keys are counted alone first; whole rows are only compared where a key repeats."""
+    names = [f"_k{i}" for i in range(len(group))]
+    keyed = df.select("*", *[c.alias(n) for c, n in zip(group, names)])
+    repeated = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    same_key = reduce(lambda a, b: a & b, [F.col(f"k.{n}").eqNullSafe(F.col(f"r.{n}")) for n in names])
+    rows = keyed.alias("k").join(repeated.alias("r"), same_key).select("k.*", "r.copies")
     whole = F.struct(*[F.col(c) for c in df.columns])
     return (
-        df.groupBy(*group)
+        rows.groupBy(*names)
         .agg(
-            F.count(F.lit(1)).alias("copies"),
+            F.first("copies").alias("copies"),
             F.min(whole).alias("_lo"),
             F.max(whole).alias("_hi"),
             shown.alias("row_key"),
         )
-        .where(F.col("copies") > 1)
         .select(
             F.lit(entity).alias("entity"), "row_key", "copies",
             F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),

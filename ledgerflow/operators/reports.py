@@ -15,7 +15,7 @@ by the caller.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import SUM_MONEY, dec
@@ -304,3 +304,31 @@ SELECT c.customer_id, c.first_name, c.last_name, a.first_invoice, a.last_invoice
        CAST(coalesce(a.gross_billed, 0) AS DECIMAL(22,2)) AS gross_billed
 FROM customers c LEFT JOIN a ON a.customer_id = c.customer_id
 """
+
+
+def companion_products(invoice_lines: DataFrame, top: int = 5) -> DataFrame:
+    """For each product, the products that share the most invoices with it, best first.
+
+    An invoice counts once for a pair, however many lines or repeated deliveries it has. Pairs
+    are counted map-side, and the rank keeps ``top`` rows per product and task before the shuffle.
+    """
+    baskets = invoice_lines.select("invoice_id", "product_id").distinct()
+    others = baskets.withColumnRenamed("product_id", "companion_id")
+    shared = baskets.join(others, "invoice_id").where("product_id <> companion_id").groupBy(
+        "product_id", "companion_id"
+    ).agg(F.count(F.lit(1)).alias("invoices"))
+    best_first = Window.partitionBy("product_id").orderBy(F.desc("invoices"), "companion_id")
+    return shared.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top).select(
+        "product_id", "rank", "companion_id", "invoices"
+    )
+
+
+COMPANION_PRODUCTS_SQL = """
+WITH b AS (SELECT DISTINCT invoice_id, product_id FROM invoice_lines),
+n AS (SELECT a.product_id, o.product_id AS companion_id, count(*) AS invoices
+      FROM b a JOIN b o ON a.invoice_id = o.invoice_id AND a.product_id <> o.product_id
+      GROUP BY ALL)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, companion_id, invoices
+FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY invoices DESC, companion_id) AS rank FROM n)
+WHERE rank <= 5
+"""

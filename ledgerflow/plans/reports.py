@@ -83,6 +83,10 @@ def sales_by_month(spark: SparkSession, root: str) -> DataFrame:
     return R.sales_by_month(load(spark, root).invoices)
 
 
+def companion_products(spark: SparkSession, root: str) -> DataFrame:
+    return R.companion_products(load(spark, root).invoice_lines)
+
+
 def customer_activity(spark: SparkSession, root: str) -> DataFrame:
     t = load(spark, root)
     return R.customer_activity(t.customers, t.invoices)

@@ -111,7 +111,8 @@ def replay(root, run_date=None, order="date"):
             valid.append((key, rid, r, merged))
     stock = {p: (v["stock"] or 0) for p, v in products.items()}
     next_id = max((i["invoice_id"] for i in invoices), default=0)
-    for key, rid, r, merged in sorted(valid, key=lambda x: x[0]):
+    for number, (key, rid, r, merged) in enumerate(sorted(valid, key=lambda x: x[0]), 1):
+        out[rid].update(decision=number, seen={p: (q, stock[p]) for p, q in merged.items()})
         lines = []
         overflow = False
         for p, q in merged.items():

@@ -174,6 +174,25 @@ def test_parallel_rounds_match_serial_replay(spark, data_root, folder):
         assert (got[rid].outcome, got[rid].invoice_id) == (w["outcome"], w.get("invoice_id")), rid
 
 
+def test_audit_trail_and_shortfall_match_serial_replay(spark, sf):
+    want, closing = replay(sf)
+    trail = {(r.request_id, r.product_id): r for r in invoicing.invoice_audit_trail(spark, sf).collect()}
+    assert set(trail) == {(rid, p) for rid, w in want.items() for p in w.get("seen", ())}
+    asked = {}
+    for rid, w in want.items():
+        for n, (p, (q, left)) in enumerate(sorted(w.get("seen", {}).items()), 1):
+            r = trail[rid, p]
+            assert (r.line_no, r.decision_no, r.outcome, r.invoice_id, r.quantity, r.stock_seen, r.short) == (
+                n, w["decision"], w["outcome"], w.get("invoice_id"), q, left, q > left)
+            if w["outcome"] == "INSUFFICIENT_STOCK":
+                a = asked.setdefault(p, [0, 0, Decimal(0)])
+                a[0], a[1], a[2] = a[0] + 1, a[1] + (q > left), a[2] + q
+    opening = {r.product_id: r.stock for r in invoicing.load(spark, sf).products.collect()}
+    got = {tuple(r) for r in invoicing.stock_shortfall(spark, sf).collect()}
+    assert got == {(p, opening[p], closing[p], n, s, u, max(u - closing[p], Decimal(0))) for p, (n, s, u) in asked.items()}
+    assert got
+
+
 @pytest.mark.parametrize("text", [
     '[{"product_id": 1, "quantity": 1}] tail', '[{"product_id": 1, "quantity": 1}]]', '[{"product_id": 1, "quantity": 1}][',
     '[{"product_id": 1, "quantity": 1}], []', '[]}', '{}]', "", " ", "1, 2",

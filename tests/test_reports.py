@@ -24,6 +24,7 @@ CASES = [
     ("sales_by_month", R.SALES_BY_MONTH_SQL),
     ("product_sales", R.PRODUCT_SALES_SQL),
     ("customer_activity", R.CUSTOMER_ACTIVITY_SQL),
+    ("companion_products", R.COMPANION_PRODUCTS_SQL),
     ("doc_customers_with_phones", D.DOC_CUSTOMERS_WITH_PHONES_SQL),
     ("doc_phones_of_customer", D.DOC_PHONES_OF_CUSTOMER_SQL),
     ("doc_phones_with_customer", D.DOC_PHONES_WITH_CUSTOMER_SQL),
