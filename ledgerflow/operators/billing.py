@@ -105,20 +105,27 @@ def _flagged_element(e: Column) -> Column:
     )
 
 
+def is_single_json(text: Column) -> Column:
+    """Whether the text is one JSON value and nothing else; false for null.
+
+    The parser stops after the first value. Inside brackets and as a field's value, text after
+    it breaks one of the two or adds an element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    single = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.coalesce(single & named.isNotNull(), F.lit(False))
+
+
 def parse_baskets(counted: DataFrame) -> DataFrame:
     """Add the basket's shape flags and its typed elements (still one row per request).
 
     Columns added: ``not_json``, ``empty``, ``is_array``, ``elements`` (array of
     element_no, product_id, quantity, malformed) and ``any_malformed``.
     """
-    # The parser stops after the first value. Inside brackets and as a field's value, text after
-    # it breaks one of the two or adds an element.
     text = F.col("items_json")
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    single = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
     with_v = (
-        counted.withColumn("_json", F.coalesce(single & named.isNotNull(), F.lit(False)))
+        counted.withColumn("_json", is_single_json(text))
         .withColumn("_v", F.when(F.col("_json"), F.try_parse_json(text)))
         .withColumn("_arr", F.try_variant_get("_v", "$", "array<variant>"))
     )

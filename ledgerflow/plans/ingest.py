@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import ingest as I
+from ledgerflow.operators import json_documents as J
 from ledgerflow.session import work_folder
 from ledgerflow.sources import sinks
 from ledgerflow.sources.tables import load
@@ -40,3 +41,17 @@ def ingest_documents(spark: SparkSession, root: str, out: str | None = None) ->
     t = load(spark, root)
     tables, aside = I.ingest_documents(t.customer_docs, t.invoice_docs)
     return _store(tables, aside, out or work_folder(spark, "ingest_documents"))
+
+
+def load_json_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load delivered JSON texts into typed collections; returns each text's outcome.
+
+    The collections and the texts set aside are published together, so a rerun into the same
+    folder loads no document twice.
+    """
+    out = out or work_folder(spark, "load_json_documents")
+    batch = sinks.input_id(spark, root)
+    if not sinks.is_published(spark, out, batch):
+        tables, outcomes = J.load_json_documents(load(spark, root).raw_documents)
+        sinks.publish({**tables, "outcomes": outcomes}, out, batch)
+    return sinks.read_published(spark, out, "outcomes")

@@ -52,6 +52,7 @@ FIELDS = {
         ("request_id", "bigint"), ("customer_id", "bigint"), ("request_date", "date"),
         ("items_json", "string"), ("received_at", "timestamp"),
     ],
+    "raw_documents": [("raw_id", "bigint"), ("collection", "string"), ("body", "string")],
     "customer_updates": [
         ("seq", "bigint"), ("op", "string"), ("customer_id", "bigint"),
         ("first_name", "string"), ("last_name", "string"), ("address", "string"),
