@@ -84,7 +84,7 @@ def fit(sample: np.ndarray, rows: int, k: int, seed: int = 11) -> Tables:
     shift = rng.uniform(-0.25, 0.25, (*projected.shape[:2], 1)) * width
     walls = projected.mean(axis=2, keepdims=True) + shift + width * (np.arange(1, CUTS) - CUTS / 2)
     queries = sample[:300]
-    distance = np.sqrt(((queries[:, None, :] - sample[None, :, :]) ** 2).sum(axis=2)) if sample.size < 2_000_000 else np.array([np.sqrt(((sample - q) ** 2).sum(axis=1)) for q in queries])
+    distance = np.array([np.sqrt(((sample - q) ** 2).sum(axis=1)) for q in queries])
     distance[np.arange(len(queries)), np.arange(len(queries))] = np.inf
     nearest = np.argsort(distance, axis=1, kind="stable")[:, :k]
     near = float(np.median(np.take_along_axis(distance, nearest, 1)))
