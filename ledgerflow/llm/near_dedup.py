@@ -10,7 +10,11 @@ full sets.
 No bucket is expanded into all its pairs. First each member is compared with the bucket's first
 one, which joins most groups of copies into one component. Only buckets that still hold several
 components are searched further, in cells of at most about ``2 * CELL`` members, and there only
-for pairs of different components: a link inside a component cannot change the result.
+for pairs of different components: a link inside a component cannot change the result. That is
+done twice: first each member is compared with its likeliest partner in each cell alone, which joins
+what is left of large groups, and then with all others that can still join two components. Texts
+just below the threshold can make up most of those pairs, so the second search compares 32-bit
+copies of the sets inside the cell, and only pairs that pass leave it.
 """
 
 from __future__ import annotations
@@ -79,6 +83,29 @@ def likely(left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray
     return out
 
 
+def _close_sets(sets: pa.ChunkedArray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Which of the pairs (a, b) of rows have sets that are similar enough.
+
+    Two shingles of a large set may share a 32-bit hash, so such sets are allowed a few more.
+    """
+    raw = [np.frombuffer(s, np.uint32) for s in sets.to_pylist()]
+    size = np.array([len(s) for s in raw])
+    first = np.concatenate(([0], np.cumsum(size)))
+    names, ids = np.unique(np.concatenate(raw), return_inverse=True)
+    held, out = np.zeros(len(names), bool), np.zeros(len(a), bool)
+    order = np.argsort(a, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(a[order])) + 1) if len(a) else []:
+        mine = ids[first[a[part[0]]] : first[a[part[0]] + 1]]
+        held[mine] = True
+        ends = np.cumsum(size[b[part]])
+        theirs = np.repeat(first[b[part]] - ends + size[b[part]], size[b[part]]) + np.arange(ends[-1])
+        common = np.add.reduceat(held[ids[theirs]].astype(np.int64), ends - size[b[part]])
+        common += (len(mine) + size[b[part]]) ** 2 >> 26
+        out[part] = common >= similarity * (len(mine) + size[b[part]] - common)
+        held[mine] = False
+    return out
+
+
 def _sketch(texts: DataFrame, shingle: int) -> DataFrame:
     """Add to each text its set's size and 128-bit digest, its signature and its bands."""
     names = texts.columns
@@ -111,17 +138,7 @@ def _sketch(texts: DataFrame, shingle: int) -> DataFrame:
 
 def _confirm(pairs: DataFrame, table: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """Keep the (a, b) pairs of rows whose full sets are similar enough."""
-    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
-    used = pairs.select(F.explode(F.array("a", "b")).alias("row")).select(place("row").alias("p"))
-    # At most FILTER_BITS / 64 rows; it keeps texts that no pair names out of the shuffle.
-    bits = used.groupBy((F.col("p") / 64).cast("bigint").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(p % 64 as int))")).alias("bits"))
-    texts = (
-        table.select(F.col("__row").alias("row"), F.col("__text").alias("text"), place("__row").alias("p"))
-        .withColumn("word", (F.col("p") / 64).cast("bigint"))
-        .join(F.broadcast(bits), "word")
-        .where(F.expr("shiftright(bits, cast(p % 64 as int)) & 1L = 1L"))
-        .select("row", "text")
-    )
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("row")), table)
     both = pairs.join(texts.withColumnsRenamed({"row": "a", "text": "left"}), "a").join(texts.withColumnsRenamed({"row": "b", "text": "right"}), "b")
     percent = round(similarity * 1000)
 
@@ -159,9 +176,14 @@ def _prune(pairs: DataFrame, similarity: float) -> DataFrame:
     return found.groupBy("a").agg(F.max(F.struct("same", F.negative("b").alias("b"))).alias("best")).select("a", F.negative("best.b").alias("b"))
 
 
-def _search_cells(members: DataFrame, similarity: float) -> DataFrame:
-    """Likely (a, b) pairs of different components that share a cell."""
-    sorted_cells = members.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+def _search_cells(members: DataFrame, known: DataFrame, similarity: float, all_pairs: bool) -> DataFrame:
+    """Likely (a, b) pairs of different components that share a cell: all, or each member's likeliest there.
+
+    ``members`` has the cells of each node, and ``known`` one row per node with what is compared.
+    """
+    dealt = members.join(known, "node").select("bucket", "root", *known.columns, F.explode("cells").alias("cell"))
+    dealt = dealt.select("bucket", "root", *known.columns, "cell.i", "cell.j")
+    sorted_cells = dealt.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
 
     def pairs_of(cuts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         some, total = [], 0
@@ -182,7 +204,18 @@ def _search_cells(members: DataFrame, similarity: float) -> DataFrame:
             able = (root[a] != root[b]) & (np.minimum(n[a], n[b]) >= similarity * np.maximum(n[a], n[b]) - 1e-6)
             a, b = a[able], b[able]
             found = likely(signatures[a], signatures[b], similarity)
-            a, b = node[a[found]], node[b[found]]
+            a, b = a[found], b[found]
+            if all_pairs:
+                close = _close_sets(batch.column("set"), a, b, similarity)
+                a, b = a[close], b[close]
+            else:
+                same = np.tile((signatures[a] == signatures[b]).sum(axis=1), 2)
+                # Positions, not nodes: a node stands once in each of its cells.
+                a, b = np.concatenate((a, b)), np.concatenate((b, a))
+                order = np.lexsort((node[b], -same, a))
+                best = order[np.unique(a[order], return_index=True)[1]]
+                a, b = a[best], b[best]
+            a, b = node[a], node[b]
             yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,8 +234,8 @@ def _search_cells(members: DataFrame, similarity: float) -> DataFrame:
     return sorted_cells.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
-def _cells(shared: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Deal the members of buckets with several components into cells.
+def _cells(shared: DataFrame, roots: DataFrame, least: int) -> DataFrame:
+    """The cells of each member of a bucket with several components and ``least`` members or more.
 
     A bucket's largest component needs no search inside itself: each part of it meets each part of
     the others once, and the parts of the others meet each other.
@@ -212,7 +245,7 @@ def _cells(shared: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFram
     mixed = (
         sizes.groupBy("bucket")
         .agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("all"), F.count("*").alias("parts"))
-        .where("parts > 1")
+        .where(F.expr("parts > 1") & (F.col("all") >= least))
         .select("bucket", F.col("main.root").alias("main"), F.ceil(F.col("main.size") / CELL).alias("mains"), F.ceil((F.col("all") - F.col("main.size")) / CELL).alias("others"))
     )
     chunk = lambda count: f"pmod(xxhash64(node), {count})"
@@ -223,9 +256,34 @@ def _cells(shared: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFram
                   transform(filter(sequence(0L, others - 1), k -> k <> {chunk('others')}),
                             k -> struct(-1 - least(k, {chunk('others')}) as i, greatest(k, {chunk('others')}) as j))))
     """)
-    members = placed.join(mixed, "bucket").select("bucket", "node", "root", cells.alias("cells"))
-    known = sketches.select(F.col("__row").alias("node"), F.col("__n").alias("n"), F.col("__signature").alias("signature"))
-    return members.join(known, "node").select("bucket", "node", "root", "n", "signature", F.explode("cells").alias("cell")).select("bucket", "node", "root", "n", "signature", "cell.i", "cell.j")
+    return placed.join(mixed, "bucket").select("bucket", "node", "root", cells.alias("cells"))
+
+
+def _small_sets(rows: DataFrame, table: DataFrame, shingle: int) -> DataFrame:
+    """(node, set): the sorted 32-bit shingle hashes of the given nodes' texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, data, bounds in slices(batch.column(1)):
+                h, ends = shingles(words(data, bounds, NOT_SPACE), shingle)
+                small = [np.unique((h[a:b] >> np.uint64(32)).astype(np.uint32)).tobytes() for a, b in zip(ends[:-1], ends[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(small)), pa.array(small, pa.binary())], names=["node", "set"])
+
+    return _texts_of(rows, table).mapInArrow(run, "node bigint, set binary").join(rows.select(F.col("row").alias("node")), "node", "left_semi")
+
+
+def _texts_of(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """(row, text) of the given rows, and of a few others that a filter of fixed size lets pass."""
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    # At most FILTER_BITS / 64 rows; it keeps texts that nobody asks for out of the shuffle.
+    bits = rows.select(place("row").alias("p")).groupBy((F.col("p") / 64).cast("bigint").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(p % 64 as int))")).alias("bits"))
+    return (
+        table.select(F.col("__row").alias("row"), F.col("__text").alias("text"), place("__row").alias("p"))
+        .withColumn("word", (F.col("p") / 64).cast("bigint"))
+        .join(F.broadcast(bits), "word")
+        .where(F.expr("shiftright(bits, cast(p % 64 as int)) & 1L = 1L"))
+        .select("row", "text")
+    )
 
 
 def group_copies(texts: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -257,11 +315,23 @@ def group_copies(texts: DataFrame, key: str = "doc_id", text: str = "text", shin
         .join(known.toDF("a", "left"), "a").join(known.toDF("b", "right"), "b")
     )
     links = _confirm(_prune(with_hub, similarity).checkpoint(), table, shingle, similarity).checkpoint()
-    roots = components(links)
-    more = _search_cells(_cells(shared, roots, sketches), similarity).checkpoint()
-    if not more.isEmpty():
-        more = _confirm(more, table, shingle, similarity)
-        roots = components(roots.toDF("a", "b").union(more))
+    # Most groups are stars by now; one step up is enough to tell them apart for the first search.
+    roots = links.join(links.toDF("b", "above"), "b", "left").select(F.col("a").alias("node"), F.coalesce("above", "b").alias("root"))
+    compared, known = None, sketches.select(F.col("__row").alias("node"), F.col("__n").alias("n"), F.col("__signature").alias("signature"))
+    for all_pairs in (False, True):
+        # A bucket of two has no pair left after the first search.
+        cells = _cells(shared, roots, 3 if all_pairs else 2).checkpoint()
+        if all_pairs:
+            known = known.join(_small_sets(cells.select(F.col("node").alias("row")).distinct(), table, shingle), "node")
+        likely_pairs = _search_cells(cells, known, similarity, all_pairs)
+        if compared is not None:
+            likely_pairs = likely_pairs.join(compared, ["a", "b"], "left_anti")
+        compared = likely_pairs.checkpoint()
+        if not compared.isEmpty():
+            links = links.union(_confirm(compared, table, shingle, similarity)).checkpoint()
+        if not (all_pairs and compared.isEmpty()):
+            roots = components(links)
+            links = roots.toDF("a", "b")
 
     row = F.struct(F.isnull("__key").alias("no_key"), F.col("__key").alias("key"), F.col("__row").alias("row"))
     sets = (
