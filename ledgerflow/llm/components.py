@@ -29,10 +29,11 @@ def components(links: DataFrame) -> DataFrame:
     ever joined to one aggregated row, so a node with very many can be split over tasks.
     """
     stars = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    before = None
     while True:
         stars = _star(_star(stars, True), False).checkpoint()
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        # Done once every node hangs on one root that hangs on nothing.
+        ends = stars.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds"))
+        ends = ends.union(stars.select("b", F.lit(0), F.lit(1)))
+        split = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+        if split.where("hangs > 1 or hangs = 1 and holds = 1").isEmpty():
             return stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = now
