@@ -71,23 +71,23 @@ def fit(rows: Iterator[tuple[str, int]], rounds: int = 300, penalty: float = 1e-
     Without rows of both classes nothing can be told apart: every text then gets the score 1 if
     there are only toxic rows, else 0.
     """
-    features, labels = [], []
+    texts, labels, count = [], [], np.zeros((2, 1 << BITS), np.int32)
+    # Texts are kept and not their features, which take ten times the memory; the second pass below
+    # only makes those that are used.
     for text, label in rows:
-        data = np.frombuffer((text or "").encode(), np.uint8)
-        features.append(grams(data, np.array([0, len(data)]))[1].astype(np.int32))
+        texts.append((text or "").encode())
         labels.append(int(label))
+        data = np.frombuffer(texts[-1], np.uint8)
+        count[label, grams(data, np.array([0, len(data)]))[1]] += 1
     y = np.array(labels, dtype=float)
     if not len(y) or y.min() == y.max():
         return Model(np.zeros(1 << BITS, np.float32), 30.0 if len(y) and y[0] else -30.0)
-    count = np.zeros((2, 1 << BITS))
-    for f, label in zip(features, labels):
-        count[label, f] += 1
     share = (count + 0.5) / (np.array([[len(y) - y.sum()], [y.sum()]]) + 1)
     ratio = np.log(share[1] / share[0])
     total, toxic = count.sum(0), y.mean()
     chance = np.sqrt(total * toxic * (1 - toxic))
     ratio[(ratio < MIN_RATIO) | (count[1] - total * toxic < MIN_DEVIATIONS * chance) | (total == 0)] = 0
-    used = [f[ratio[f] != 0] for f in features]
+    used = [grams(np.frombuffer(t, np.uint8), np.array([0, len(t)]), ratio != 0)[1] for t in texts]
     row, column = np.repeat(np.arange(len(y)), [len(f) for f in used]), np.concatenate(used)
     names, column = np.unique(column, return_inverse=True)
     scale = ratio[names]
