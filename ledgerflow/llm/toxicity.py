@@ -1,11 +1,14 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
-A text's features are the distinct hashed byte n-grams it holds, so one insult counts the same in a
-short comment and in a book. Each feature is scaled by its naive Bayes log-count ratio (how much
-likelier toxic texts are to hold it), and logistic regression learns one weight of at least zero
-per scaled feature. Only n-grams that speak for toxicity are kept: clean wording is no evidence
-against it, or a single insult would vanish in a long text. That also leaves a table of weights
-small enough to send to every task.
+A text's features are the distinct byte n-grams it holds. Each feature is scaled by its naive Bayes
+log-count ratio (how much likelier toxic texts are to hold it), and logistic regression learns one
+weight of at least zero per scaled feature. Only n-grams that speak for toxicity are kept: clean
+wording is no evidence against it, or a single insult would vanish in a long text. That also leaves
+a table of weights small enough to send to every task.
+
+A text is read in overlapping windows and scored by its most toxic one. One insult so counts the
+same in a short comment and in a book, while the harmless n-grams that any long text shares with
+toxic ones do not add up.
 """
 
 from __future__ import annotations
@@ -23,11 +26,17 @@ from ledgerflow.llm.text import ALPHANUMERIC, read, slices
 #: Labelled rows of each class that the classifier is fitted on, at most.
 TRAIN_ROWS = 3_000
 ORDERS = (4, 5, 6)
-BITS = 20
-#: A feature is kept if its log-count ratio is at least this, and toxic training rows hold it more
-#: often than chance would have it, by this many standard deviations.
+#: A text is scored in windows of two steps of so many bytes, each a step after the one before it.
+STEP = 1_024
+#: Bits of the hashes that n-grams are first counted by, and of those that sift them when scoring.
+COUNT_BITS = 24
+SIEVE_BITS = 20
+#: A feature is kept if its log-count ratio is at least this, and the chance that as many toxic
+#: training rows hold a harmless one is at most this. Millions of n-grams are tried, most of them rare.
 MIN_RATIO = 1.5
-MIN_DEVIATIONS = 4.5
+MAX_CHANCE = 1e-7
+#: The part of the way to even odds that a single n-gram can go.
+MAX_PART = 0.4
 
 _FOLD = np.where(ALPHANUMERIC, np.arange(256), 32).astype(np.uint64)
 _FOLD[65:91] += 32
@@ -35,20 +44,31 @@ _FOLD[65:91] += 32
 
 @dataclass(frozen=True)
 class Model:
-    """``weights`` by hashed n-gram (0: no signal), and the log-odds of a text without any."""
+    """``weights`` of the n-grams in ``names`` (ascending), and the log-odds of a text without any."""
 
+    names: np.ndarray
     weights: np.ndarray
     bias: float
 
 
-def grams(data: np.ndarray, bounds: np.ndarray, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text, feature) pairs of texts that lie one after another in ``data``.
+def _hashes(names: np.ndarray, bits: int) -> np.ndarray:
+    return (names * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
 
-    A-Z are lower-cased and ASCII punctuation counts as a blank. With ``keep``, only features for
-    which it is true.
+
+def _sieve(names: np.ndarray) -> np.ndarray:
+    """True for the hashes of the given n-grams."""
+    table = np.zeros(1 << SIEVE_BITS, bool)
+    table[_hashes(names, SIEVE_BITS)] = True
+    return table
+
+
+def _occurrences(data: np.ndarray, bounds: np.ndarray, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every n-gram within a text: where it starts, its text, and its name (its bytes and length).
+
+    With ``sieve``, only those whose hash it holds.
     """
     folded = _FOLD[data]
-    pairs = []
+    starts, texts, names = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     packed = folded.copy()
     for order in range(2, max(ORDERS) + 1):
         if len(data) < order:
@@ -56,44 +76,69 @@ def grams(data: np.ndarray, bounds: np.ndarray, keep: np.ndarray | None = None)
         packed = packed[:-1] | (folded[order - 1 :] << np.uint64(8 * (order - 1)))
         if order not in ORDERS:
             continue
-        feature = ((packed + np.uint64(order)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)
-        at = np.arange(len(feature)) if keep is None else np.flatnonzero(keep[feature])
+        name = packed | np.uint64(order << 56)
+        at = np.arange(len(name)) if sieve is None else np.flatnonzero(sieve[_hashes(name, SIEVE_BITS)])
         text = np.searchsorted(bounds, at, "right") - 1
         whole = at + order <= bounds[text + 1]
-        pairs.append((text[whole].astype(np.int64) << BITS) | feature[at[whole]].astype(np.int64))
-    found = np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64)
-    return found >> BITS, found & ((1 << BITS) - 1)
+        starts.append(at[whole])
+        texts.append(text[whole])
+        names.append(name[at[whole]])
+    return np.concatenate(starts), np.concatenate(texts), np.concatenate(names)
+
 
+def grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, n-gram) of all n-grams of texts that lie one after another in ``data``.
 
-def fit(rows: Iterator[tuple[str, int]], rounds: int = 300, penalty: float = 1e-3) -> Model:
+    A-Z are lower-cased and ASCII punctuation counts as a blank.
+    """
+    return _occurrences(data, bounds)[1:]
+
+
+def _evidence(count: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Log-count ratios from how many clean and toxic rows hold each feature; 0 if it tells too little."""
+    share = (count + 0.5) / (rows[:, None] + 1)
+    ratio = np.log(share[1] / share[0])
+    # Chernoff's bound on the upper tail of a binomial count.
+    held, expected = np.maximum(count, 1e-9), count.sum(0) * (rows / rows.sum())[:, None]
+    surprise = (count * np.log(held / np.maximum(expected, 1e-9))).sum(0)
+    return np.where((ratio < MIN_RATIO) | (surprise < -np.log(MAX_CHANCE)), 0, ratio)
+
+
+def fit(rows: Iterator[tuple[str, int]], rounds: int = 300, penalty: float = 1e-3, toxic_share: float | None = None) -> Model:
     """Learn from (text, label) rows; labels are 0 and 1.
 
+    ``toxic_share`` is the share of toxic texts where the rows come from, if theirs differs. Scores
+    are chances at that share: an n-gram that most often stands in clean texts rejects none.
+
     Without rows of both classes nothing can be told apart: every text then gets the score 1 if
     there are only toxic rows, else 0.
     """
-    texts, labels, count = [], [], np.zeros((2, 1 << BITS), np.int32)
+    texts, labels, count = [], [], np.zeros((2, 1 << COUNT_BITS), np.int32)
     # Texts are kept and not their features, which take ten times the memory; the second pass below
     # only makes those that are used.
     for text, label in rows:
-        texts.append((text or "").encode())
+        texts.append(np.frombuffer((text or "").encode(), np.uint8))
         labels.append(int(label))
-        data = np.frombuffer(texts[-1], np.uint8)
-        count[label, grams(data, np.array([0, len(data)]))[1]] += 1
+        count[labels[-1], np.unique(_hashes(_names(texts[-1]), COUNT_BITS))] += 1
     y = np.array(labels, dtype=float)
     if not len(y) or y.min() == y.max():
-        return Model(np.zeros(1 << BITS, np.float32), 30.0 if len(y) and y[0] else -30.0)
-    share = (count + 0.5) / (np.array([[len(y) - y.sum()], [y.sum()]]) + 1)
-    ratio = np.log(share[1] / share[0])
-    total, toxic = count.sum(0), y.mean()
-    chance = np.sqrt(total * toxic * (1 - toxic))
-    ratio[(ratio < MIN_RATIO) | (count[1] - total * toxic < MIN_DEVIATIONS * chance) | (total == 0)] = 0
-    used = [grams(np.frombuffer(t, np.uint8), np.array([0, len(t)]), ratio != 0)[1] for t in texts]
-    row, column = np.repeat(np.arange(len(y)), [len(f) for f in used]), np.concatenate(used)
-    names, column = np.unique(column, return_inverse=True)
-    scale = ratio[names]
+        return Model(np.zeros(0, np.uint64), np.zeros(0), 30.0 if len(y) and y[0] else -30.0)
+    sizes = np.array([len(y) - y.sum(), y.sum()])
+    likely = np.zeros(1 << COUNT_BITS, bool)
+    held = np.flatnonzero(count[1])
+    likely[held] = _evidence(count[:, held], sizes) > 0
+    del count
+    used = [np.unique((n := _names(t))[likely[_hashes(n, COUNT_BITS)]]) for t in texts]
+    row = np.repeat(np.arange(len(y)), [len(n) for n in used])
+    names, column = np.unique(np.concatenate(used), return_inverse=True)
+    # A hash may stand for several n-grams; each has to tell enough by itself.
+    ratio = _evidence(np.array([np.bincount(column[y[row] == label], minlength=len(names)) for label in (0, 1)]), sizes)
+    row, column = row[ratio[column] > 0], (np.cumsum(ratio > 0) - 1)[column[ratio[column] > 0]]
+    names, scale = names[ratio > 0], ratio[ratio > 0]
     value = scale[column]
     weight, bias = np.zeros(len(names)), 0.0
-    balance = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
+    share = y.mean() if toxic_share is None else toxic_share
+    balance = np.where(y == 1, share / y.mean(), (1 - share) / (1 - y.mean()))
     # Full-batch steps with a step size per weight, from the gradients seen so far.
     seen, seen_bias = np.full(len(names), 1e-8), 1e-8
     for _ in range(rounds):
@@ -104,9 +149,31 @@ def fit(rows: Iterator[tuple[str, int]], rounds: int = 300, penalty: float = 1e-
         seen_bias += slip.sum() ** 2
         weight = np.maximum(weight - 0.1 * slope / np.sqrt(seen), 0)
         bias -= 0.1 * slip.sum() / np.sqrt(seen_bias)
-    table = np.zeros(1 << BITS, np.float32)
-    table[names] = weight * scale
-    return Model(table, float(bias))
+    # A word makes several n-grams. One alone, as a harmless word may share it, must not decide.
+    most = -MAX_PART * bias if bias < 0 else np.inf
+    return Model(names[weight > 0], np.minimum(weight * scale, most)[weight > 0], float(bias))
+
+
+def _names(text: np.ndarray) -> np.ndarray:
+    return grams(text, np.array([0, len(text)]))[1]
+
+
+def log_odds(data: np.ndarray, bounds: np.ndarray, model: Model, sieve: np.ndarray) -> np.ndarray:
+    """Log-odds of the most toxic window of each text; ``sieve`` holds the model's n-grams."""
+    cells = np.maximum(1, -(-np.diff(bounds) // STEP))
+    first = np.cumsum(cells) - cells
+    at, text, name = _occurrences(data, bounds, sieve)
+    if not len(model.names) or not len(name):
+        return np.full(len(cells), model.bias)
+    feature = np.minimum(np.searchsorted(model.names, name), len(model.names) - 1)
+    known = model.names[feature] == name
+    at, text, feature = at[known], text[known], feature[known]
+    # What starts in one step lies in the window that begins there and in the one before it.
+    offset = (at - bounds[text]) // STEP
+    window = np.concatenate((first[text] + offset, (first[text] + offset - 1)[offset > 0]))
+    found = np.unique(window * len(model.names) + np.concatenate((feature, feature[offset > 0])))
+    odds = np.bincount(found // len(model.names), model.weights[found % len(model.names)], cells.sum())
+    return np.maximum.reduceat(odds, first) + model.bias
 
 
 def train(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", rows: int = TRAIN_ROWS) -> Model:
@@ -118,7 +185,8 @@ def train(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str =
     by_hash = [F.xxhash64("key"), "key"]
     chosen = known.where("label = 0").orderBy(*by_hash).limit(rows).union(known.where("label = 1").orderBy(*by_hash).limit(rows))
     sample = texts.select(texts[key].alias("key"), texts[text].cast("string").alias("text")).join(F.broadcast(chosen), "key")
-    return fit((r.text, r.label) for r in sample.select("text", "label").toLocalIterator())
+    toxic_share = known.agg(F.avg("label")).first()[0]
+    return fit(((r.text, r.label) for r in sample.select("text", "label").toLocalIterator()), toxic_share=toxic_share)
 
 
 def score(texts: DataFrame, model: Model, text: str = "text", threshold: float = 0.5) -> DataFrame:
@@ -133,13 +201,11 @@ def score(texts: DataFrame, model: Model, text: str = "text", threshold: float =
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[1:]), "score double"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = shared.value.weights, shared.value.bias
-        keep = weights != 0
+        sieve = _sieve(shared.value.names)
         for batch in batches:
             for at, data, bounds in slices(batch.column(0)):
                 n = len(bounds) - 1
-                of, feature = grams(data, bounds, keep)
-                odds = np.bincount(of, weights[feature], n) + bias
+                odds = log_odds(data, bounds, shared.value, sieve)
                 scores = pa.array(1 / (1 + np.exp(-odds.clip(-30, 30))))
                 yield pa.RecordBatch.from_arrays([*(c.slice(at, n) for c in batch.columns[1:]), scores], names=[*kept, "score"])
 

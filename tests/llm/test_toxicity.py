@@ -54,3 +54,23 @@ def test_grams_do_not_cross_texts():
     of, feature = toxicity.grams(data, bounds)
     alone = toxicity.grams(data[3:], np.array([0, 5]))[1]
     assert set(of.tolist()) == {1} and sorted(feature) == sorted(alone)
+
+
+def test_long_clean_texts_pass():
+    """Over 1 MB of harmless text stays clean though many labels are wrong; one insult in it counts."""
+    # Made-up texts of random words. Two in five of the toxic rows hold no insult.
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randrange(3, 9))) for _ in range(20_000)]
+
+    def prose(n):
+        return " ".join(vocabulary[int(len(vocabulary) * rng.random() ** 2)] for _ in range(n))
+
+    rows = [(prose(150) + (" znarkling " + prose(20) if i % 4 == 0 and i % 5 > 1 else ""), int(i % 4 == 0)) for i in range(2_000)]
+    model = toxicity.fit(iter(rows))
+    clean = prose(180_000)
+    texts = [clean, clean[:600_000] + " znarkling " + clean[600_000:], "", "znarkling"]
+    assert len(clean) > 1_000_000
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    bounds = np.cumsum([0, *map(len, texts)])
+    odds = toxicity.log_odds(data, bounds, model, toxicity._sieve(model.names))
+    assert (odds > 0).tolist() == [False, True, False, True]
