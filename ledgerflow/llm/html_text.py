@@ -46,14 +46,20 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements that end where the next block or their parent ends, if they are not closed.
 OPEN_ENDED = frozenset("p li dt dd tr td th option".split())
 
-#: Words in a class, id or role that mark boilerplate.
-MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|comments?|disqus|replies|cookies?|consent|notice|notification|alert|popup|modal|"
+#: Names in a class, id or role that mark boilerplate. The whole name counts: it may join several
+#: such words and words for a place or shape, but "has-sidebar" is no sidebar.
+_MARK = (
+    r"(?:ads?|advert[^\W_]*|sponsor[^\W_]*|promo[^\W_]*|banner|comments?|disqus|replies|cookies?|consent|notice|notification|alert|popup|modal|"
     r"sidebar|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|related|recommended|share|social|newsletter|subscribe|signup|login|widget|pagination|pager|"
-    r"complementary|contentinfo|search)(?:$|[\s_-]|\d)",
-    re.I,
+    r"complementary|contentinfo|search)\d*"
 )
-_ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+_SHAPE = (
+    r"left|right|top|bottom|upper|lower|primary|secondary|sticky|fixed|mobile|desktop|inner|outer|"
+    r"bar|box|block|area|section|wrap|wrapper|container|holder|slot|unit|list|items?|links?|buttons?|icons?|form|posts|articles|stories|thread|\d[^\W_]*"
+)
+MARKS = re.compile(rf"(?:(?:site|global|main|page|post|article|{_SHAPE})[_-]+)*{_MARK}(?:[_-]+(?:{_MARK}|{_SHAPE}))*", re.I)
+#: One attribute with its value, so that nothing inside a value is taken for an attribute.
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-z!?][^>]*(?:>|\Z)|<!\[CDATA\[|\]\]>""",
     re.I | re.S,
@@ -77,30 +83,32 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
-def _is_marked(more: str) -> bool:
+def _marks(more: str) -> tuple[bool, bool]:
+    """Whether a tag's attributes hide the element, and whether they name it as boilerplate."""
+    hidden = named = False
     for name, value in _ATTRIBUTE.findall(more):
-        value = value.strip("\"'")
-        if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value.lower() == "true"):
-            return True
-        if name.lower() in ("class", "id", "role") and MARKS.search(value):
-            return True
-    return False
+        name, value = name.lower(), value.strip("\"'")
+        hidden |= name == "hidden" or (name == "aria-hidden" and value.lower() == "true")
+        named |= name in ("class", "id", "role") and any(MARKS.fullmatch(v) for v in value.split())
+    return hidden, named
 
 
 def blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page in page order."""
-    # Open elements as (tag, left out, article number), from the outside in.
-    stack: list[tuple[str, bool, int]] = []
-    out: list[Block] = []
-    articles = in_link = last = 0
-    now = Block(0, False)
+    # Open elements as (tag, reasons to leave it out, article number), from the outside in. Reason 0
+    # is final; the others stand for elements named as boilerplate, void once an article is inside.
+    stack: list[tuple[str, tuple[int, ...], int]] = []
+    out: list[tuple[Block, tuple[int, ...]]] = []
+    void: set[int] = set()
+    articles = in_link = last = names = 0
+    now, why = Block(0, False), ()
 
     def cut() -> None:
-        nonlocal now
+        nonlocal now, why
         if now.parts:
-            out.append(now)
-        tag, left_out, article = stack[-1] if stack else ("", False, 0)
-        now = Block(article, left_out, tag in HEADINGS)
+            out.append((now, why))
+        tag, why, article = stack[-1] if stack else ("", (), 0)
+        now = Block(article, False, tag in HEADINGS)
 
     def add(text: str) -> None:
         if text:
@@ -131,19 +139,35 @@ def blocks(html: str) -> list[Block]:
                 # A block ends an open paragraph, and a list item or cell the one before it.
                 while stack and stack[-1][0] in OPEN_ENDED and (stack[-1][0] == "p" or stack[-1][0] == tag):
                     stack.pop()
-            if block or tag in LEFT_OUT or _is_marked(m["more"]):
-                _, outer, article = stack[-1] if stack else ("", False, 0)
-                dropped = outer or tag in LEFT_OUT or (tag not in ("html", "body") and _is_marked(m["more"]))
-                if tag in ARTICLE and not dropped and not article:
+            hidden, named = _marks(m["more"]) if m["more"] else (False, False)
+            if block or tag in LEFT_OUT or hidden or named:
+                _, reasons, article = stack[-1] if stack else ("", (), 0)
+                if tag in LEFT_OUT or (hidden and tag not in ("html", "body")):
+                    reasons += (0,)
+                # Articles within an article are its comments and the like; any other is never
+                # left out for a name, nor is what it stands in.
+                if tag in ARTICLE and not any(s[0] == "article" for s in stack):
+                    void.update(r for r in reasons if r)
+                elif named and tag not in ("html", "body"):
+                    names += 1
+                    reasons += (names,)
+                if tag in ARTICLE and not article and void.issuperset(reasons):
                     articles += 1
                     article = articles
                 if not m["more"].endswith("/") or block:
-                    stack.append((tag, dropped, article))
-        if block or (stack and stack[-1][1] != now.left_out) or (not stack and now.left_out):
+                    stack.append((tag, reasons, article))
+        if block or (stack[-1][1] if stack else ()) != why:
             cut()
     add(html[last:])
     cut()
-    return [b for b in out if b.text]
+    for b, reasons in out:
+        b.left_out = not void.issuperset(reasons)
+    return [b for b, _ in out if b.text]
+
+
+def _stop_share(text: str) -> float:
+    words = _WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
 
 
 def classify(found: list[Block]) -> None:

@@ -35,3 +35,13 @@ def test_odd_pages(spark):
     assert [r.text for r in out[:4]] == ["", "", "", ""] or out[3].text == "<"
     assert out[5].text == LONG
     assert html_text.extract(spark.createDataFrame([], "html string")).count() == 0
+
+
+def test_names_that_only_contain_a_boilerplate_word():
+    for opening, closing in (
+        ('<div class="content has-sidebar">', "</div>"), ('<article class="post category-social">', "</article>"), ('<main id="search-page">', "</main>"), ('<div id="search-page">', "</div>"),
+        ('<article class="promo">', "</article>"), ('<div class="widget"><article>', "</article></div>"), ('<div title="the hidden gem" data-x=\'class="ad"\'>', "</div>"),
+    ):
+        assert html_text.main_text(f"<p><a href=/>Home</a></p>{opening}<p>{LONG}</p>{closing}") == LONG, opening
+    for opening in ('<div class="x share-buttons">', "<div id=sidebar2>", "<div title='a b' hidden>", '<div class="site-header">'):
+        assert html_text.main_text(f"<p>{LONG}</p>{opening}<p>{LONG}</p></div>") == LONG, opening
