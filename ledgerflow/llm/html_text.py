@@ -2,10 +2,12 @@
 
 A page is cut into blocks at its block-level tags. The first pass decides what it can: blocks in
 menus, forms, adverts, comments and the like are boilerplate, as are blocks made of links; long
-blocks with the usual share of function words are text. Blocks too short to tell stay open. In the
-second pass each open block takes the label of its nearest decided neighbour, and a heading that of
-what follows it, so a one-word paragraph stays with its article. Where a page marks its
-article as such, only blocks inside it can be text, and only they are each other's neighbours.
+blocks with the usual share of function words are text. Where a page's long blocks are in none of
+the languages whose function words are known, all that are not made of links are text. Blocks too
+short to tell stay open. In the second pass each open block takes the label of its nearest decided
+neighbour, and a heading that of what follows it, so a one-word paragraph stays with its article.
+Where a page marks its article as such, only blocks inside it can be text, and only they are each
+other's neighbours.
 """
 
 from __future__ import annotations
@@ -165,11 +167,16 @@ def blocks(html: str) -> list[Block]:
     return [b for b, _ in out if b.text]
 
 
-def _stop_share(text: str) -> float:
-    words = _WORD.findall(text.lower())
+def _stop_share(*texts: str) -> float:
+    words = [w for text in texts for w in _WORD.findall(text.lower())]
     return sum(w in STOP_WORDS for w in words) / max(1, len(words))
 
 
+def _length(text: str) -> int:
+    """Length in bytes, as a character of many other scripts says more than a Latin letter."""
+    return len(text.encode("utf-8", "replace"))
+
+
 def classify(found: list[Block]) -> None:
     """Set ``good`` on every block."""
     marked = any(b.article and not b.left_out for b in found)
@@ -180,9 +187,12 @@ def classify(found: list[Block]) -> None:
         elif b.linked > LINK_SHARE * len(text) and not marked:
             b.good = False
         elif len(text) >= LONG:
-            words = _WORD.findall(text.lower())
-            share = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-            b.good = True if share >= STOP_SHARE or len(text) >= 3 * LONG else None
+            b.good = True if len(text) >= 3 * LONG or _stop_share(text) >= STOP_SHARE else None
+    # Function words tell text from other blocks only in a language that has them in the list.
+    plain = [b for b in found if b.good is not False and _length(b.text) >= LONG]
+    if any(b.good is None for b in plain) and _stop_share(*(b.text for b in plain)) < STOP_SHARE:
+        for b in plain:
+            b.good = True
     # What an element's name or class decides says nothing about the blocks around it.
     seen = [b for b in found if not b.left_out and (b.article or not marked)]
     decided = [(i, b.article, b.good) for i, b in enumerate(seen) if b.good is not None]

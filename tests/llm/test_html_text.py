@@ -45,3 +45,13 @@ def test_names_that_only_contain_a_boilerplate_word():
         assert html_text.main_text(f"<p><a href=/>Home</a></p>{opening}<p>{LONG}</p>{closing}") == LONG, opening
     for opening in ('<div class="x share-buttons">', "<div id=sidebar2>", "<div title='a b' hidden>", '<div class="site-header">'):
         assert html_text.main_text(f"<p>{LONG}</p>{opening}<p>{LONG}</p></div>") == LONG, opening
+
+
+def test_languages_without_known_function_words():
+    menu = "<ul><li><a href=/>Etusivu</a></li><li><a href=/b>Uutiset</a></li></ul>"
+    for text in (
+        "Kaupungin kirjasto avaa ovensa maanantaina, ja lapset saavat lainata kirjoja ilman korttia.",
+        "Городская библиотека откроется в понедельник, и дети смогут брать книги без билета.",
+        "市立図書館は月曜日に開館し、子どもたちはカードなしで本を借りることができます。",
+    ):
+        assert html_text.main_text(f"{menu}<p>{text}</p><p>{text}</p>{menu}") == f"{text}\n{text}"
