@@ -3,7 +3,8 @@
 Mail-style replies repeat what they answer in lines that start with ``>``, one mark per level. Each
 run of lines with the same depth is a passage. Passages and the paragraphs that people wrote
 themselves are normalised and hashed, and a quoted passage is linked to the earliest earlier message
-of the same conversation that wrote it. A reply's parent is the source of its least deeply quoted
+of the same conversation that wrote it. If none wrote it as a whole, as when a reply quotes two lines
+of a paragraph, the message that wrote most of its lines and sentences is its source. A reply's parent is the source of its least deeply quoted
 passage. Messages that quotations join form a thread; sorted by thread and turn, answers stand with
 what they answer, and training text holds each passage once.
 """
@@ -23,6 +24,9 @@ from ledgerflow.session import checkpoint_root
 _MARKS = re.compile(r"^((?:[ \t]*>)+)[ \t]?")
 _INTRO = re.compile(r"^(?:on\b.*\bwrote|am\b.*\bschrieb.*|le\b.*\ba écrit|el\b.*\bescribió)\s*:$", re.I)
 _WORD = re.compile(r"\w+")
+_SENTENCE_END = re.compile(r"(?<=[.!?…])\s+|(?<=[。！？])")
+#: Lines and sentences with fewer words are too common to tell where part of a passage comes from.
+PART_WORDS = 4
 
 
 def passages(text: str) -> tuple[str, list[tuple[int, str]]]:
@@ -66,6 +70,19 @@ def digest(passage: str) -> bytes | None:
     return hashlib.blake2b(" ".join(found).encode("utf-8", "replace"), digest_size=16).digest() if found else None
 
 
+def parts(text: str) -> list[str]:
+    """The lines of a text, and its sentences with wrapped lines joined."""
+    sentences = [s for p in re.split(r"\n\s*\n", text) for s in _SENTENCE_END.split(" ".join(p.split()))]
+    return text.split("\n") + sentences
+
+
+def _quotation(depth: int, passage: str, name: bytes) -> dict:
+    """A quoted passage with its parts; the passage as a whole outweighs all of them together."""
+    sizes = {h: n for p in parts(passage) if (n := len(_WORD.findall(p))) >= PART_WORDS and (h := digest(p))}
+    sizes[name] = 3 * len(_WORD.findall(passage))
+    return {"depth": depth, "digest": name, "parts": [{"part": h, "words": n} for h, n in sizes.items()]}
+
+
 def thread(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
     """Each message without its quotations, linked to the message that it answers.
 
@@ -81,27 +98,32 @@ def thread(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn
     rows = messages.select(messages[conversation].alias("c"), messages[turn].alias("t"), messages[role].alias("role"), messages[text].cast("string").alias("text"))
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
 
+    part = pa.struct([("part", pa.binary()), ("words", pa.int64())])
+    quotations = pa.list_(pa.struct([("depth", pa.int32()), ("digest", pa.binary()), ("parts", pa.list_(part))]))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own, quotes, wrote = [], [], []
             for message in batch.column(3).to_pylist():
                 said, quoted = passages(message or "")
                 own.append(said)
-                quotes.append([{"depth": d, "digest": h} for d, q in quoted if (h := digest(q))])
-                # A quotation may hold a whole message or one of its paragraphs.
-                wrote.append(list({h for p in [said, *re.split(r"\n\s*\n", said), *said.split("\n")] if (h := digest(p))}))
+                quotes.append([_quotation(d, q, h) for d, q in quoted if (h := digest(q))])
+                # A quotation may hold a whole message, one of its paragraphs or a part of one.
+                wrote.append(list({h for p in [said, *re.split(r"\n\s*\n", said), *parts(said)] if (h := digest(p))}))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(own, pa.string()), pa.array(quotes, pa.list_(pa.struct([("depth", pa.int32()), ("digest", pa.binary())]))), pa.array(wrote, pa.list_(pa.binary()))],
+                [*batch.columns[:3], pa.array(own, pa.string()), pa.array(quotes, quotations), pa.array(wrote, pa.list_(pa.binary()))],
                 names=["c", "t", "role", "said", "quotes", "wrote"],
             )
 
-    parsed = rows.mapInArrow(run, f"c {kinds['c']}, t {kinds['t']}, role {kinds['role']}, said string, quotes array<struct<depth:int,digest:binary>>, wrote array<binary>").checkpoint()
+    parsed = rows.mapInArrow(run, f"c {kinds['c']}, t {kinds['t']}, role {kinds['role']}, said string, quotes array<struct<depth:int,digest:binary,parts:array<struct<part:binary,words:bigint>>>>, wrote array<binary>").checkpoint()
 
-    quoted = parsed.where("c is not null and t is not null").select("c", "t", F.explode("quotes").alias("q")).select("c", "t", "q.depth", "q.digest").distinct()
+    quoted = parsed.where("c is not null and t is not null").select("c", "t", F.explode("quotes").alias("q")).select("c", "t", "q.depth", "q.digest", F.inline("q.parts")).distinct()
     # The first message that wrote a passage is its source, so a passage has one row per conversation.
-    written = parsed.where("c is not null and t is not null").select("c", "t", F.explode("wrote").alias("digest")).groupBy("c", "digest").agg(F.min("t").alias("source"))
+    written = parsed.where("c is not null and t is not null").select("c", "t", F.explode("wrote").alias("part")).groupBy("c", "part").agg(F.min("t").alias("source"))
     links = (
-        quoted.join(written, ["c", "digest"]).where("source < t")
+        quoted.join(written, ["c", "part"]).where("source < t")
+        .groupBy("c", "t", "depth", "digest", "source").agg(F.sum("words").alias("words"))
+        .groupBy("c", "t", "depth", "digest").agg(F.min(F.struct(F.negative("words").alias("w"), "source"))["source"].alias("source"))
         .groupBy("c", "t")
         .agg(F.count_distinct("digest").alias("linked"), F.min(F.struct("depth", F.negative("source").alias("s"))).alias("best"))
         .select("c", "t", "linked", F.negative("best.s").alias("parent"))

@@ -37,3 +37,17 @@ def test_long_chain_and_odd_rows(spark):
     assert {r.thread_turn for r in out if r.conv_id == 1 and r.turn is not None} == {0}
     assert all(r.parent_turn is None for r in out if r.conv_id != 1 or r.turn is None)
     assert quote_threads.thread(rows.limit(0)).count() == 0
+
+
+def test_quoting_part_of_a_paragraph(spark):
+    # Made-up messages.
+    letter = "The boat leaves at nine. We should\nbe at the harbour an hour before\nthat, since parking takes long. Bring\nwarm clothes for all of us. Lunch is\non board."
+    rows = [
+        (1, 0, "user", letter), (1, 1, "user", "Something else entirely."),
+        (1, 2, "user", "> be at the harbour an hour before\n> that, since parking takes long. Bring\nWill do."),
+        (1, 3, "user", "> takes long. Bring warm\n> clothes for all of us. Lunch\nHow warm?"),
+        (1, 4, "user", "> Lunch is on board.\nGood."), (1, 5, "user", "> Nobody wrote any of this. Lunch is.\nWhat?"),
+    ]
+    got = quote_threads.thread(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()
+    assert {r.turn: (r.n_quotes, r.n_linked, r.parent_turn) for r in got} == {
+        0: (0, 0, None), 1: (0, 0, None), 2: (1, 1, 0), 3: (1, 1, 0), 4: (1, 1, 0), 5: (1, 0, None)}
