@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.functions.ordered import add_chunks, number_in_order
+from ledgerflow.functions.ordered import add_chunks, last_before, number_in_order, running_sum_before
 
 CREATED = "CREATED"
 APPLIED = "APPLIED"
@@ -312,9 +312,10 @@ def _lifecycle(changes: DataFrame, table: DataFrame, key: str, referenced: DataF
     return out.withColumn("_exists", F.coalesce(exists, F.lit(False)))
 
 
-def _replay(table: DataFrame, updates: DataFrame, referenced: DataFrame, key: str, cols: list[str],
-            fields: list[str], create_outcome: Column, patch_rejection: Column, patch_misuse: Column, blocked: str,
-            deactivate: bool, create_defaults: dict[str, Column], start_id: int | None = None):
+def _decide(table: DataFrame, updates: DataFrame, referenced: DataFrame, key: str, create_outcome: Column,
+            patch_rejection: Column, patch_misuse: Column, blocked: str, deactivate: bool,
+            start_id: int | None) -> DataFrame:
+    """Every change of a feed with its ``outcome`` and ``_key``, the id it acts on."""
     changes = distinct_changes(updates)
     creates = changes.where(F.col("op") == "create").withColumn("outcome", create_outcome)
     numbered = assign_new_ids(creates, table, key, F.col("outcome") == CREATED, start_id)
@@ -335,7 +336,11 @@ def _replay(table: DataFrame, updates: DataFrame, referenced: DataFrame, key: st
         .when(F.col("_ref"), F.lit(blocked))
         .otherwise(F.lit(DELETED))
     )
-    decided = life.withColumn("outcome", outcome).checkpoint(eager=True)
+    return life.withColumn("outcome", outcome).checkpoint(eager=True)
+
+
+def _replay(table: DataFrame, decided: DataFrame, key: str, cols: list[str], fields: list[str],
+            deactivate: bool, create_defaults: dict[str, Column]):
     outcomes = decided.select(
         "seq", "op",
         F.when(F.col("op") == "create", F.col("_new_id")).otherwise(F.col(key)).alias(key),
@@ -367,22 +372,60 @@ def apply_customer_changes(customers: DataFrame, phones: DataFrame, invoices: Da
 
     Created customers are numbered after ``start_id`` (default: the largest stored id).
     """
+    decided = _decide(
+        customers, updates, invoices, "customer_id", customer_create_outcome(),
+        F.when(customer_too_long(), F.lit(TOO_LONG)), F.lit(None), HAS_INVOICES, deactivate=True, start_id=start_id,
+    )
     final, outcomes, died = _replay(
-        customers, updates, invoices, "customer_id", CUSTOMER_COLS, CUSTOMER_FIELDS,
-        customer_create_outcome(), F.when(customer_too_long(), F.lit(TOO_LONG)), F.lit(None), HAS_INVOICES,
+        customers, decided, "customer_id", CUSTOMER_COLS, CUSTOMER_FIELDS,
         deactivate=True, create_defaults={"active": F.coalesce(F.col("active"), F.lit(True))},
-        start_id=start_id,
     )
     return final, phones.join(died, "customer_id", "left_anti"), outcomes
 
 
+def decide_product_changes(products: DataFrame, invoice_lines: DataFrame, updates: DataFrame,
+                           start_id: int | None = None) -> DataFrame:
+    """Every change of the product feed with its ``outcome`` and the id it acts on (``_key``)."""
+    return _decide(
+        products, updates, invoice_lines, "product_id", product_create_outcome(),
+        F.when(product_too_long(), F.lit(TOO_LONG)), F.when(product_negative(), F.lit(NEGATIVE)), HAS_LINES,
+        deactivate=False, start_id=start_id,
+    )
+
+
 def apply_product_changes(products: DataFrame, invoice_lines: DataFrame,
                           updates: DataFrame, start_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Replay the product feed in seq order: (products, outcomes seq/op/product_id/outcome)."""
-    final, outcomes, _ = _replay(
-        products, updates, invoice_lines, "product_id", PRODUCT_COLS, PRODUCT_FIELDS,
-        product_create_outcome(), F.when(product_too_long(), F.lit(TOO_LONG)),
-        F.when(product_negative(), F.lit(NEGATIVE)), HAS_LINES,
-        deactivate=False, create_defaults={}, start_id=start_id,
-    )
+    decided = decide_product_changes(products, invoice_lines, updates, start_id)
+    final, outcomes, _ = _replay(products, decided, "product_id", PRODUCT_COLS, PRODUCT_FIELDS, deactivate=False, create_defaults={})
     return final, outcomes
+
+
+def product_history(products: DataFrame, invoice_lines: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version that each product has had: its values and the changes that began and ended it.
+
+    A version begins with the stored row, a create or a patch that changes a value; it ends where the
+    next one begins or with the product's deletion, and ``to_seq`` is null while it holds. Values
+    carry on over chunks of the feed, so a product with very many changes is not replayed in one task.
+    """
+    decided = decide_product_changes(products, invoice_lines, updates)
+    changes = decided.where(F.col("outcome").isin(CREATED, APPLIED, DELETED)).select(
+        F.col("_key").alias("product_id"), "seq", "op", "changed_at", *PRODUCT_FIELDS
+    )
+    touched = changes.select("product_id").distinct()
+    before_all = F.lit(-(2**63)).cast("bigint")
+    stored = products.select("product_id", before_all.alias("seq"), F.lit("create").alias("op"), F.lit(None).cast("timestamp").alias("changed_at"), *PRODUCT_FIELDS)
+    events = add_chunks(changes.unionByName(stored.join(touched, "product_id", "left_semi")), ["seq", "product_id"])
+    events = last_before(events, ["product_id"], "seq", {f"_old_{f}": F.col(f) for f in PRODUCT_FIELDS})
+    differs = reduce(lambda a, b: a | b, [F.col(f).isNotNull() & ~F.col(f).eqNullSafe(F.col(f"_old_{f}")) for f in PRODUCT_FIELDS])
+    turning = events.where((F.col("op") != "patch") | differs)
+    numbered = running_sum_before(turning, ["product_id"], ["seq"], {"earlier": F.lit(1)}).select(
+        "product_id", (F.col("earlier") + 1).cast("int").alias("version"), F.when(F.col("seq") != before_all, F.col("seq")).alias("from_seq"), "op", "changed_at",
+        *[F.when(F.col("op") == "patch", F.coalesce(f, f"_old_{f}")).otherwise(F.col(f)).alias(f) for f in PRODUCT_FIELDS],
+    ).checkpoint()
+    ends = numbered.select("product_id", (F.col("version") - 1).alias("version"), F.col("from_seq").alias("to_seq"))
+    columns = ["product_id", "version", "from_seq", "to_seq", "changed_at", *PRODUCT_FIELDS]
+    changed = numbered.where("op <> 'delete'").join(ends, ["product_id", "version"], "left").select(*columns)
+    none = F.lit(None).cast("bigint")
+    same = stored.join(touched, "product_id", "left_anti").withColumns({"version": F.lit(1), "from_seq": none, "to_seq": none})
+    return changed.unionByName(same.select(*columns))

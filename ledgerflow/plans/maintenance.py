@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import doc_maintenance as DM
+from ledgerflow.operators import key_changes as KC
 from ledgerflow.operators import maintenance as MT
 from ledgerflow.session import work_folder
 from ledgerflow.sources import sinks
@@ -116,6 +117,23 @@ def apply_product_changes(spark: SparkSession, root: str, out: str | None = None
     return sinks.read_published(spark, out, "outcomes")
 
 
+def product_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every product, from the catalog through the change feed."""
+    t = load(spark, root)
+    return MT.product_history(t.products, t.invoice_lines, t.product_updates)
+
+
+def apply_key_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Move and delete product and invoice keys; the three rewritten tables are published together."""
+    t = load(spark, root)
+    out = out or work_folder(spark, "apply_key_changes")
+    batch = sinks.input_id(spark, root)
+    if not sinks.is_published(spark, out, batch):
+        tables, outcomes = KC.apply_key_changes(t.products, t.invoices, t.invoice_lines, t.key_changes)
+        sinks.publish({**tables, "outcomes": outcomes}, out, batch)
+    return sinks.read_published(spark, out, "outcomes")
+
+
 def doc_create_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = load(spark, root)
     docs, outcomes = DM.doc_create(t.customer_docs, t.customer_updates, DM.CUSTOMER_DOCS)

@@ -64,6 +64,10 @@ FIELDS = {
         ("name", "string"), ("description", "string"), ("unit_price", "decimal(10,2)"),
         ("stock", "int"), ("set_fields", "array<string>"), ("changed_at", "timestamp"),
     ],
+    "key_changes": [
+        ("seq", "bigint"), ("entity", "string"), ("op", "string"), ("product_id", "bigint"),
+        ("new_product_id", "bigint"), ("invoice_id", "bigint"), ("new_invoice_id", "bigint"),
+    ],
 }
 
 DDL = {name: ", ".join(f"{c} {t}" for c, t in fields) for name, fields in FIELDS.items()}

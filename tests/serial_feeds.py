@@ -176,3 +176,40 @@ def doc_replay(root, collection):
                 docs[k] = new
         out[c["seq"]] = (op, k, res)
     return out, docs
+
+
+def keys_replay(changes, held, lines):
+    """Replay key changes one at a time.
+
+    ``held`` maps an entity to the ids of its rows, ``lines`` lists [product_id, invoice_id] per line; both are
+    changed in place. Returns seq -> (entity, op, outcome, lines moved), and each row's id at the end.
+    """
+    place = {"product": 0, "invoice": 1}
+    rows = {e: {i: i for i in ids} for e, ids in held.items()}
+    out = {}
+    for c in changes:
+        entity, op, moved = c["entity"], c["op"], 0
+        if entity not in place or op not in ("rekey", "delete"):
+            out[c["seq"]] = (entity, op, "UNKNOWN_OP", 0)
+            continue
+        old, new, at = c[f"{entity}_id"], c[f"new_{entity}_id"], place[entity]
+        if old is None or old not in rows[entity]:
+            res = "NOT_FOUND"
+        elif op == "delete":
+            res = "HAS_LINES" if any(x[at] == old for x in lines) else "DELETED"
+            if res == "DELETED":
+                del rows[entity][old]
+        elif new is None:
+            res = "MISSING_KEY"
+        elif new != old and new in rows[entity]:
+            res = "DUPLICATE_KEY"
+        else:
+            res = "REKEYED"
+            if new != old:
+                rows[entity][new] = rows[entity].pop(old)
+                for x in lines:
+                    if x[at] == old:
+                        x[at] = new
+                        moved += 1
+        out[c["seq"]] = (entity, op, res, moved)
+    return out, rows
