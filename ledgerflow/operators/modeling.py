@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
+from ledgerflow.operators.billing import invoice_totals
 from ledgerflow.schemas import ITEM, PHONE
 
 PHONE_ARRAY = f"array<{PHONE}>"
 ITEM_ARRAY = f"array<{ITEM}>"
 ITEM_FIELDS = ["line_no", "product_id", "brand", "name", "quantity", "unit_price", "discount_pct", "subtotal"]
+ORDERED_FIELDS = [f for f in ITEM_FIELDS if f not in ("brand", "name")]
+TOTALS = ["net_total", "vat", "gross_total"]
 LINE_COLS = schemas.columns("invoice_lines")
 LINE_KEY_ARRAY = (
     "array<struct<line_no:int,product_id:bigint,quantity:decimal(10,2),unit_price:decimal(10,2),"
@@ -109,6 +112,52 @@ def sync_invoice_docs(invoice_docs: DataFrame, invoices: DataFrame, invoice_line
     return invoice_docs.select(*schemas.columns("invoice_docs")).unionByName(new_docs)
 
 
+def repair_totals(invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
+    """Headers with the totals of their lines; without lines, or if a total is too large, as stored."""
+    totals = invoice_totals(invoice_lines).select("invoice_id", *[F.expr(f"try_cast({c} as decimal(12, 2))").alias(f"_{c}") for c in TOTALS])
+    fits = F.col("_net_total").isNotNull() & F.col("_vat").isNotNull() & F.col("_gross_total").isNotNull()
+    joined = invoices.join(totals, "invoice_id", "left")
+    return joined.withColumns({c: F.when(fits, F.col(f"_{c}")).otherwise(F.col(c)) for c in TOTALS}).select(*invoices.columns)
+
+
+def repair_documents(invoice_docs: DataFrame, invoices: DataFrame, invoice_lines: DataFrame,
+                     customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Documents brought back in line with their headers and lines; names frozen at sale are kept.
+
+    An item's brand and name come from the document's own first item of that product, and only for
+    products that it lacked from the catalog. The customer's names change with the customer id alone.
+    Documents without a header or without lines stay as stored. Items are matched by joins on
+    (invoice_id, product_id), so long invoices cost no more per line than short ones.
+    """
+    frozen = (
+        invoice_docs.select("invoice_id", F.posexplode("items").alias("at", "item")).where("item is not null")
+        .groupBy("invoice_id", F.col("item.product_id").alias("product_id"))
+        .agg(F.min_by(F.struct("item.brand", "item.name"), "at").alias("frozen"))
+    )
+    catalog = products.select("product_id", F.struct("brand", "name").alias("listed"))
+    named = F.coalesce("frozen", "listed")
+    items = (
+        invoice_lines.select(*LINE_COLS).join(invoice_docs.select("invoice_id"), "invoice_id", "left_semi").distinct()
+        .join(frozen, ["invoice_id", "product_id"], "left").join(catalog, "product_id", "left")
+        .withColumns({"brand": named["brand"], "name": named["name"]})
+        .groupBy("invoice_id")
+        .agg(F.array_sort(F.collect_list(F.struct(*ORDERED_FIELDS, "brand", "name"))).alias("_items"))
+        .withColumn("_items", F.transform("_items", lambda i: F.struct(*[i[f].alias(f) for f in ITEM_FIELDS])))
+    )
+    headers = invoices.select("invoice_id", F.struct("invoice_date", "customer_id", *TOTALS).alias("_header"))
+    sound = invoice_docs.join(headers, "invoice_id", "left").join(items, "invoice_id", "left").withColumn(
+        "_repaired", F.col("_header").isNotNull() & F.col("_items").isNotNull()
+    ).withColumn("_moved", F.col("_repaired") & ~F.col("_header.customer_id").eqNullSafe(F.col("customer.customer_id")))
+    sound = sound.withColumn("_buyer", F.when(F.col("_moved"), F.col("_header.customer_id")))
+    names = customers.select(F.col("customer_id").alias("_buyer"), "first_name", "last_name")
+    buyer = F.when(F.col("_moved"), F.struct(F.col("_header.customer_id").alias("customer_id"), "first_name", "last_name")).otherwise(F.col("customer"))
+    return sound.join(names, "_buyer", "left").select(
+        "invoice_id", F.when(F.col("_repaired"), F.col("_header.invoice_date")).otherwise(F.col("invoice_date")).alias("invoice_date"),
+        buyer.alias("customer"), F.when(F.col("_repaired"), F.col("_items").cast(ITEM_ARRAY)).otherwise(F.col("items")).alias("items"),
+        *[F.when(F.col("_repaired"), F.col(f"_header.{c}")).otherwise(F.col(c)).alias(c) for c in TOTALS],
+    )
+
+
 def reconcile_stores(invoice_docs: DataFrame, invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """(invoice_id, issue) for every disagreement between documents and normalized rows."""
     line_struct = ["line_no", "product_id", "quantity", "unit_price", "discount_pct", "subtotal"]

@@ -103,6 +103,21 @@ def sync_invoice_docs(spark: SparkSession, root: str, store: str | None = None)
     return sinks.read_versioned(spark, store).select(*schemas.columns("invoice_docs"))
 
 
+def repair_invoices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring stored totals and documents back in line with the invoice lines; returns the documents.
+
+    The repaired headers and documents are published together in a new folder.
+    """
+    t = load(spark, root)
+    out = out or work_folder(spark, "repair_invoices")
+    batch = sinks.input_id(spark, root)
+    if not sinks.is_published(spark, out, batch):
+        invoices = M.repair_totals(t.invoices, t.invoice_lines).checkpoint()
+        docs = M.repair_documents(t.invoice_docs, invoices, t.invoice_lines, t.customers, t.products)
+        sinks.publish({"invoices": invoices, "invoice_docs": docs}, out, batch)
+    return sinks.read_published(spark, out, "invoice_docs")
+
+
 def reconcile_stores(spark: SparkSession, root: str) -> DataFrame:
     t = load(spark, root)
     return M.reconcile_stores(t.invoice_docs, t.invoices, t.invoice_lines)
