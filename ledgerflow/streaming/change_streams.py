@@ -1,11 +1,11 @@
 """Customer and product change feeds as streams, keeping the normalized tables current.
 
-Each micro-batch replays its changes in seq order with the whole-feed operators of
-:mod:`ledgerflow.operators.maintenance`, starting from the table the previous batch
-published. Creates continue the id sequence after the highest id issued so far (kept in the
-published state, not recomputed from a table that deletes may have shrunk), a seq applied in
-an earlier batch is ignored, and each batch publishes its table, phones and outcomes. With
-the stream's checkpoint this applies every change exactly once across restarts.
+Changes count in seq order, however late they arrive. A micro-batch whose changes all follow those
+applied before is replayed on top of the last published tables. One with late changes goes back to the
+last published tables that hold no later change, and replays from there what has arrived since:
+a late create moves the ids of all later ones, so the rows that it names are not the only ones to
+change. A seq that arrived before is ignored. Each batch publishes its tables, its changes and the outcomes
+of all that it replayed; with the stream's checkpoint every change counts exactly once across restarts.
 """
 
 from __future__ import annotations
@@ -35,25 +35,55 @@ class ChangeStream:
         self.guard = guard
         self.store = BatchStore(spark, os.path.join(out, "state"))
         self.checkpoint = os.path.join(out, "stream-checkpoint")
-
-    def current(self, batch_id: int) -> tuple[dict[str, DataFrame], int]:
-        prev = self.store.latest_before(batch_id)
-        if prev is None:
-            main = self.initial[self.tables[0]]
-            top = main.agg(F.max(self.key).alias("m")).first()["m"] or 0
-            return dict(self.initial), int(top)
-        meta = self.store.read(prev, "meta").first()
-        return {t: self.store.read(prev, t) for t in self.tables}, int(meta["last_id"])
+        self._history: list[dict] | None = None
+
+    def history(self) -> list[dict]:
+        """One small row per published batch, by batch: the seqs it saw and the batch it started from."""
+        if self._history is None:
+            rows = self.store.read_all("meta")
+            self._history = sorted((r.asDict() for r in rows.collect()) if rows is not None else [], key=lambda r: r["batch"])
+        return self._history
+
+    def base(self, lowest: int | None) -> dict | None:
+        """The last batch whose tables hold no change after the lowest seq that is new since then."""
+        for past in reversed(self.history()):
+            if lowest is None or past["highest"] is None or past["highest"] < lowest:
+                return past
+            lowest = lowest if past["lowest"] is None else min(lowest, past["lowest"])
+        return None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.is_published(batch_id):
             return
-        state, last_id = self.current(batch_id)
-        changes = self.store.unseen(batch, "outcomes", "seq").checkpoint(eager=True)
-        tables, outcomes = self.apply(state, changes, last_id)
+        changes = self.store.unseen(batch, "changes", "seq").dropDuplicates(["seq"]).checkpoint(eager=True)
+        seqs = changes.agg(F.min("seq").alias("lowest"), F.max("seq").alias("highest")).first()
+        base = self.base(seqs.lowest)
+        if base is None:
+            state = dict(self.initial)
+            last_id = int(state[self.tables[0]].agg(F.max(self.key).alias("m")).first()["m"] or 0)
+        else:
+            state, last_id = {t: self.store.read(base["batch"], t) for t in self.tables}, base["last_id"]
+        since = [past["batch"] for past in self.history() if base is None or past["batch"] > base["batch"]]
+        replayed = changes.unionByName(self.store.read_all("changes", since)) if since else changes
+        tables, outcomes = self.apply(state, replayed, last_id)
         created = outcomes.where(F.col("outcome") == MT.CREATED).agg(F.max(self.key).alias("m")).first()["m"]
-        meta = self.spark.createDataFrame([(int(max(created or 0, last_id)),)], "last_id bigint")
-        self.store.publish(batch_id, {**tables, "outcomes": outcomes, "meta": meta})
+        seen = [h for h in (seqs.highest, *(past["highest"] for past in self.history())) if h is not None]
+        meta = {
+            "batch": batch_id, "base": None if base is None else base["batch"], "lowest": seqs.lowest,
+            "highest": max(seen, default=None), "last_id": int(max(created or 0, last_id)),
+        }
+        row = self.spark.createDataFrame([tuple(meta.values())], "batch bigint, base bigint, lowest bigint, highest bigint, last_id bigint")
+        self.store.publish(batch_id, {**tables, "outcomes": outcomes, "changes": changes, "meta": row})
+        self.history().append(meta)
+
+    def outcomes(self) -> DataFrame | None:
+        """One row per change: what became of it in the order of the whole feed so far."""
+        past = {h["batch"]: h["base"] for h in self.history()}
+        chain, at = [], max(past, default=None)
+        while at is not None:
+            chain.append(at)
+            at = past[at]
+        return self.store.read_all("outcomes", chain)
 
     def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
         reader = self.spark.readStream.schema(schemas.DDL[self.feed])

@@ -57,11 +57,11 @@ class BatchStore:
     def read(self, batch_id: int, name: str) -> DataFrame:
         return sinks.read_published(self.spark, self.folder(batch_id), name)
 
-    def read_all(self, name: str) -> DataFrame | None:
-        """One output over every published batch, as a single scan (None before the first)."""
+    def read_all(self, name: str, batches: list[int] | None = None) -> DataFrame | None:
+        """One output over every published batch, or the given ones, as a single scan (None without any)."""
         paths = [
             os.path.join(self.folder(b), name, f"attempt={attempt}")
-            for b, attempt in sorted(self._attempts().items())
+            for b, attempt in sorted(self._attempts().items()) if batches is None or b in batches
         ]
         return self.spark.read.parquet(*paths) if paths else None
 

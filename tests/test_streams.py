@@ -1,6 +1,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.sources.tables import load
@@ -64,7 +65,7 @@ def test_customer_stream_matches_replay(spark, tiny, tmp_path):
     got = {r.customer_id: tuple(r) for r in job.final("customers").collect()}
     assert got == {k: tuple(v[c] for c in ("customer_id", "first_name", "last_name", "address", "active"))
                    for k, v in state.items()}
-    outcomes = {r.seq: (r.op, r.customer_id, r.outcome) for r in job.store.read_all("outcomes").collect()}
+    outcomes = {r.seq: (r.op, r.customer_id, r.outcome) for r in job.outcomes().collect()}
     assert outcomes == want_out
     assert customer_changes_stream(spark, tiny, out=str(tmp_path / "p")).count() == len(state)
 
@@ -78,3 +79,34 @@ def test_product_stream_matches_replay(spark, tiny, tmp_path):
     _, state = products_replay(tiny)
     got = {r.product_id: r.asDict() for r in job.final("products").collect()}
     assert got == state
+
+
+def _shuffled(spark, tiny, tmp_path, job, feed, order):
+    """Deliver a feed in files that arrive in the given order, stopping and starting again half way."""
+    staged, source = str(tmp_path / "staged"), tmp_path / "source"
+    files = _split(f"{tiny}/{feed}.parquet", staged, "seq", len(order))
+    source.mkdir()
+    for i, at in enumerate(order):
+        os.link(files[at], source / f"part-{i}.parquet")
+        if i in (len(order) // 2, len(order) - 1):
+            run = job()
+            run.run(str(source), max_files_per_trigger=1)
+    return run
+
+
+@pytest.mark.parametrize("order", [[3, 2, 1, 0], [1, 3, 0, 2]])
+def test_late_customer_changes_count_in_order(spark, tiny, tmp_path, order):
+    t = load(spark, tiny)
+    job = _shuffled(spark, tiny, tmp_path, lambda: CustomerStream(spark, {"customers": t.customers, "phones": t.phones}, t.invoices, str(tmp_path / "o")), "customer_updates", order)
+    want, state = customers_replay(tiny)
+    outcomes = job.outcomes().collect()
+    assert len(outcomes) == len(want) and {r.seq: (r.op, r.customer_id, r.outcome) for r in outcomes} == want
+    assert {r.customer_id: r.asDict() for r in job.final("customers").collect()} == state
+
+
+def test_late_product_changes_count_in_order(spark, tiny, tmp_path):
+    t = load(spark, tiny)
+    job = _shuffled(spark, tiny, tmp_path, lambda: ProductStream(spark, {"products": t.products}, t.invoice_lines, str(tmp_path / "o")), "product_updates", [2, 0, 1])
+    want, state = products_replay(tiny)
+    assert {r.seq: (r.op, r.product_id, r.outcome) for r in job.outcomes().collect()} == want
+    assert {r.product_id: r.asDict() for r in job.final("products").collect()} == state
