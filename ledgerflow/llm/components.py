@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def drop_old_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished rounds.
+
+    It does so once the driver's garbage is collected, which a driver with little to do may put off
+    until the disks of the executors are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def _star(links: DataFrame, both_ways: bool) -> DataFrame:
     """Hang each node's neighbours on its smallest one: the larger neighbours, or the smaller."""
     if both_ways:

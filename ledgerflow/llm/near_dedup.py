@@ -8,13 +8,13 @@ probability that they are similar enough falls below ``MISS``. Survivors are con
 full sets.
 
 No bucket is expanded into all its pairs. First each member is compared with the bucket's first
-one, which joins most groups of copies into one component. Only buckets that still hold several
-components are searched further, in cells of at most about ``2 * CELL`` members, and there only
-for pairs of different components: a link inside a component cannot change the result. That is
-done twice: first each member is compared with its likeliest partner in each cell alone, which joins
-what is left of large groups, and then with all others that can still join two components. Texts
-just below the threshold can make up most of those pairs, so the second search compares 32-bit
-copies of the sets inside the cell, and only pairs that pass leave it.
+one, which joins most groups of copies into one component. Buckets that still hold several
+components are dealt into cells of about ``CELL`` members, one cell for each member, and each is linked
+to its likeliest partner there. Large buckets are dealt again by another hash, which joins what is left
+of large groups. Only then are all remaining pairs searched, and only between different components: a
+link inside a component cannot change the result. Texts just below the threshold can make up most of
+those pairs, so this search compares 32-bit copies of the sets inside the cell, and only pairs that
+pass leave it.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.components import components
-from ledgerflow.llm.text import NOT_SPACE, mix, read, shingles, slices, words
+from ledgerflow.llm.components import components, drop_old_shuffles
+from ledgerflow.llm.text import NOT_SPACE, give_back_memory, mix, read, shingles, slices, words
 from ledgerflow.session import work_folder
 
 #: Two sets with a similarity of 0.8 share none of the 40 bands of 6 hashes once in 190,000 times.
@@ -54,6 +54,14 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return least
 
 
+def short(signatures: np.ndarray) -> np.ndarray:
+    """One byte of each minimum. Minima of large sets are all small, so their bits are mixed first."""
+    mixed = signatures ^ (signatures >> np.uint32(15))
+    mixed = mixed * np.uint32(0x2C1B3C6D)
+    mixed ^= mixed >> np.uint32(12)
+    return ((mixed * np.uint32(0x297A2D39)) >> np.uint32(24)).astype(np.uint8)
+
+
 @lru_cache(8)
 def needed_matches(similarity: float, miss: float = MISS) -> np.ndarray:
     """Fewest equal hashes, after each number compared, that keep a pair in the running.
@@ -127,7 +135,7 @@ def _sketch(texts: DataFrame, shingle: int) -> DataFrame:
                 for k in range(BAND_HASHES):
                     bands = mix(bands ^ signatures[:, k::BAND_HASHES])
                 bands = pa.FixedSizeListArray.from_arrays(pa.array(bands.reshape(-1).view(np.int64)), BANDS).cast(pa.list_(pa.int64()))
-                packed = pa.array([s.tobytes() for s in (signatures >> 24).astype(np.uint8)], pa.binary())
+                packed = pa.array([s.tobytes() for s in short(signatures)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(at, n) for c in batch.columns), pa.array(size), *map(pa.array, digest.view(np.int64)), packed, bands],
                     names=[*names, "__n", "__x", "__y", "__signature", "__bands"],
@@ -158,6 +166,7 @@ def _confirm(pairs: DataFrame, table: DataFrame, shingle: int, similarity: float
                 common = len(np.intersect1d(one, last_set, assume_unique=True))
                 keep.append(1000 * common >= percent * (len(one) + len(last_set) - common))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        give_back_memory()
 
     return both.select("a", "b", "left", "right").mapInArrow(run, "a bigint, b bigint")
 
@@ -230,14 +239,17 @@ def _search_cells(members: DataFrame, known: DataFrame, similarity: float, all_p
             rest = table.slice(cuts[-1])
         if rest is not None:
             yield from compare(rest, np.array([0, rest.num_rows]))
+        del rest
+        give_back_memory()
 
     return sorted_cells.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
-def _cells(shared: DataFrame, roots: DataFrame, least: int) -> DataFrame:
+def _cells(shared: DataFrame, roots: DataFrame, least: int, deal: int | None) -> DataFrame:
     """The cells of each member of a bucket with several components and ``least`` members or more.
 
-    A bucket's largest component needs no search inside itself: each part of it meets each part of
+    With a number ``deal`` each member gets one cell, by a hash of its own. Without, every two members of
+    different components meet in one: a bucket's largest component needs no search inside itself: each part of it meets each part of
     the others once, and the parts of the others meet each other.
     """
     placed = shared.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
@@ -256,6 +268,8 @@ def _cells(shared: DataFrame, roots: DataFrame, least: int) -> DataFrame:
                   transform(filter(sequence(0L, others - 1), k -> k <> {chunk('others')}),
                             k -> struct(-1 - least(k, {chunk('others')}) as i, greatest(k, {chunk('others')}) as j))))
     """)
+    if deal is not None:
+        cells = F.expr(f"array(struct(pmod(xxhash64(node, {deal}), mains + others) as i, 0L as j))")
     return placed.join(mixed, "bucket").select("bucket", "node", "root", cells.alias("cells"))
 
 
@@ -286,8 +300,8 @@ def _texts_of(rows: DataFrame, table: DataFrame) -> DataFrame:
     )
 
 
-def group_copies(texts: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Add ``n_shingles``, ``component_id`` and ``kept`` to a table of texts.
+def group_copies(texts: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, similarity: float = 0.8, added: tuple[str, str, str] = ("n_shingles", "component_id", "kept")) -> DataFrame:
+    """Add ``n_shingles``, ``component_id`` and ``kept``, or other names, to a table of texts.
 
     Words end at white space and are lower-cased in A-Z. A text's set holds its distinct runs of
     ``shingle`` words, or its whole word sequence if it is shorter. Texts whose sets have at least
@@ -297,9 +311,11 @@ def group_copies(texts: DataFrame, key: str = "doc_id", text: str = "text", shin
     Columns that already have one of the added names are replaced.
     """
     spark = texts.sparkSession
-    added = ("n_shingles", "component_id", "kept")
     kept = [c for c in texts.columns if c.lower() not in added]
-    rows = texts.select(F.coalesce(texts[text].cast("string"), F.lit("")).alias("__text"), texts[key].alias("__key"), *[texts[f"`{c}`"] for c in kept if c != text])
+    whole = texts[f"`{text}`"].cast("string")
+    rows = texts.select(
+        F.coalesce(whole, F.lit("")).alias("__text"), texts[f"`{key}`"].alias("__key"), whole.isNull().alias("__null"), *[texts[f"`{c}`"] for c in kept if c != text]
+    )
     folder = work_folder(spark, "near-dedup")
     _sketch(rows, shingle).withColumn("__row", F.monotonically_increasing_id()).write.parquet(os.path.join(folder, "texts"))
     table = spark.read.parquet(os.path.join(folder, "texts"))
@@ -318,20 +334,26 @@ def group_copies(texts: DataFrame, key: str = "doc_id", text: str = "text", shin
     # Most groups are stars by now; one step up is enough to tell them apart for the first search.
     roots = links.join(links.toDF("b", "above"), "b", "left").select(F.col("a").alias("node"), F.coalesce("above", "b").alias("root"))
     compared, known = None, sketches.select(F.col("__row").alias("node"), F.col("__n").alias("n"), F.col("__signature").alias("signature"))
-    for all_pairs in (False, True):
-        # A bucket of two has no pair left after the first search.
-        cells = _cells(shared, roots, 3 if all_pairs else 2).checkpoint()
-        if all_pairs:
+    # Small buckets are one cell and need no second deal; a bucket of two has no pair left after the first.
+    for deal, least in ((0, 2), (1, CELL), (None, 3)):
+        cells = _cells(shared, roots, least, deal).checkpoint()
+        if cells.isEmpty():
+            continue
+        if deal is None:
             known = known.join(_small_sets(cells.select(F.col("node").alias("row")).distinct(), table, shingle), "node")
-        likely_pairs = _search_cells(cells, known, similarity, all_pairs)
+        found = _search_cells(cells, known, similarity, deal is None)
         if compared is not None:
-            likely_pairs = likely_pairs.join(compared, ["a", "b"], "left_anti")
-        compared = likely_pairs.checkpoint()
-        if not compared.isEmpty():
-            links = links.union(_confirm(compared, table, shingle, similarity)).checkpoint()
-        if not (all_pairs and compared.isEmpty()):
+            found = found.join(compared, ["a", "b"], "left_anti")
+        found = found.checkpoint()
+        compared = found if compared is None else compared.union(found)
+        if not found.isEmpty():
+            links = links.union(_confirm(found, table, shingle, similarity)).checkpoint()
+        if deal == 0 or not found.isEmpty():
             roots = components(links)
             links = roots.toDF("a", "b")
+        drop_old_shuffles(spark)
+    if compared is None:
+        roots = components(links)
 
     row = F.struct(F.isnull("__key").alias("no_key"), F.col("__key").alias("key"), F.col("__row").alias("row"))
     sets = (
@@ -343,10 +365,10 @@ def group_copies(texts: DataFrame, key: str = "doc_id", text: str = "text", shin
     lowest = sets.groupBy("root").agg(F.min("low").alias("lowest"))
     sets = sets.join(lowest, "root").select("__x", "__y", "lowest")
     return table.join(sets, ["__x", "__y"], "left").select(
-        *[F.col("__text").alias(c) if c == text else F.col(f"`{c}`") for c in kept],
-        F.col("__n").alias("n_shingles"),
-        F.when(F.col("__n") > 0, F.col("lowest.key")).otherwise(F.col("__key")).alias("component_id"),
-        ((F.col("__n") == 0) | (F.col("__row") == F.col("lowest.row"))).alias("kept"),
+        *[F.when(~F.col("__null"), F.col("__text")).alias(c) if c == text else F.col(f"`{c}`") for c in kept],
+        F.col("__n").alias(added[0]),
+        F.when(F.col("__n") > 0, F.col("lowest.key")).otherwise(F.col("__key")).alias(added[1]),
+        ((F.col("__n") == 0) | (F.col("__row") == F.col("lowest.row"))).alias(added[2]),
     )
 
 

@@ -77,6 +77,14 @@ def test_pruning_keeps_similar_pairs():
     assert near_dedup.likely(~other, zero, 0.8).mean() < 0.001
 
 
+def test_unrelated_long_texts_are_pruned():
+    rng = np.random.default_rng(2)
+    for size in (100, 1000, 20000):
+        sketch = np.stack([near_dedup.short(near_dedup.signature(rng.integers(0, 1 << 63, size).astype(np.uint64))) for _ in range(60)])
+        a, b = np.triu_indices(60, 1)
+        assert not near_dedup.likely(sketch[a], sketch[b], 0.8).any()
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     star = [(7, i) for i in range(200, 300)]
