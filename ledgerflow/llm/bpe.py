@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.llm.text import read
+from ledgerflow.llm.text import give_back_memory, read
 
 FAN = 32
 KEPT_PIECES = 300_000
@@ -151,20 +151,22 @@ def encode(texts: DataFrame, spec: str, text: str = "text", ids: str = "token_id
     Columns that already have one of the new names are replaced.
     """
     shared = texts.sparkSession.sparkContext.broadcast(spec)
-    kept = [c for c in texts.columns if c.lower() not in (ids.lower(), decoded.lower())]
-    rows = texts.select(*[texts[f"`{c}`"] for c in kept], texts[text].alias("__text"))
-    schema = T.StructType([*rows.schema.fields[:-1], T.StructField(ids, T.BinaryType()), T.StructField(decoded, T.StringType())])
+    both = T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _load(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                packed = [codec.encode(t or "") for t in part.column(part.num_columns - 1).to_pylist()]
+            for at in range(0, len(batch), 256):
+                packed = [codec.encode(t.as_py() or "") for t in batch.slice(at, 256)]
                 back = [codec.decode(np.frombuffer(p, "<u4").tolist()) for p in packed]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(packed, pa.binary()), pa.array(back, pa.string())], names=[*kept, ids, decoded])
-
-    return rows.mapInArrow(run, schema)
+                yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(back, pa.string())], names=["ids", "decoded"])
+            give_back_memory()
+
+    # Called not deterministic, so that a later filter does not encode everything again.
+    codes = F.arrow_udf(run, both).asNondeterministic()
+    kept = [texts[f"`{c}`"] for c in texts.columns if c.lower() not in (ids.lower(), decoded.lower())]
+    coded = texts.select(*kept, codes(texts[f"`{text}`"].cast("string")).alias("__coded"))
+    return coded.withColumns({ids: F.col("__coded.ids"), decoded: F.col("__coded.decoded")}).drop("__coded")
 
 
 def document_tokens(spark: SparkSession, root: str, vocabulary_path: str | None = None) -> DataFrame:

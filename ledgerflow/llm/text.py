@@ -8,6 +8,7 @@ text and not the batch.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -87,6 +88,14 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: Python workers live on, and hold it beside the next ones' tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Whole texts in runs of about ``limit`` bytes: (index of the first, bytes, text bounds).
 
@@ -108,6 +117,7 @@ def slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Itera
         to = min(to, len(texts))
         yield at, raw[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at]
         at = to
+    give_back_memory()
 
 
 def words(data: np.ndarray, bounds: np.ndarray, kind: np.ndarray) -> Words:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.text import ALPHANUMERIC, read, slices
@@ -189,27 +189,27 @@ def train(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str =
     return fit(((r.text, r.label) for r in sample.select("text", "label").toLocalIterator()), toxic_share=toxic_share)
 
 
+def score_of(text: Column, model: Model, spark: SparkSession) -> Column:
+    """The chance, from 0 to 1, that a text is toxic. Only the text itself is sent to Python."""
+    shared = spark.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        sieve = _sieve(shared.value.names)
+        for batch in batches:
+            odds = [log_odds(data, bounds, shared.value, sieve) for _, data, bounds in slices(batch)]
+            yield pa.array(1 / (1 + np.exp(-np.concatenate(odds or [np.zeros(0)]).clip(-30, 30))))
+
+    return F.arrow_udf(run, "double").asNondeterministic()(text.cast("string"))
+
+
 def score(texts: DataFrame, model: Model, text: str = "text", threshold: float = 0.5) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from the threshold on) to whole texts.
 
     Null and empty texts get the score of a text without signal. Columns that already have one of
     the added names are replaced; every row, repeated or not, is scored.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in texts.columns if c.lower() not in ("score", "predicted")]
-    rows = texts.select(texts[text].cast("string").alias("__text"), *[texts[f"`{c}`"] for c in kept])
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[1:]), "score double"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sieve = _sieve(shared.value.names)
-        for batch in batches:
-            for at, data, bounds in slices(batch.column(0)):
-                n = len(bounds) - 1
-                odds = log_odds(data, bounds, shared.value, sieve)
-                scores = pa.array(1 / (1 + np.exp(-odds.clip(-30, 30))))
-                yield pa.RecordBatch.from_arrays([*(c.slice(at, n) for c in batch.columns[1:]), scores], names=[*kept, "score"])
-
-    return rows.mapInArrow(run, schema).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    scored = texts.withColumn("score", score_of(texts[f"`{text}`"], model, texts.sparkSession))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def held_out(key: str = "doc_id"):
