@@ -6,7 +6,8 @@ the stretches of a text that pass it are looked at. Items are partitioned by siz
 stretch is cut, once per size class, into overlapping windows of twice the largest item of the
 class: an occurrence lies whole in one window and makes up a good part of it. Window and item then
 share one of ``HASHES`` minimum hashes almost surely, which an equi-join finds, and the exact share of
-the item's shingles in the window decides.
+the item's shingles in the window decides. Items of fewer words than a shingle are looked up as whole runs of
+words.
 """
 
 from __future__ import annotations
@@ -52,14 +53,17 @@ def _item_sets(items: DataFrame, key: str, text: str, shingle: int) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, data, bounds in slices(batch.column(0)):
-                h, ends = shingles(words(data, bounds, ALPHANUMERIC), shingle)
-                sets = [np.unique(h[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+                found = words(data, bounds, ALPHANUMERIC)
+                runs = {k: shingles(found, k) for k in range(1, shingle + 1)}
+                lengths = np.minimum(np.diff(found.first), shingle).tolist()
+                sets = [np.unique(runs[k][0][runs[k][1][i] : runs[k][1][i + 1]]) if k else np.zeros(0, np.uint64) for i, k in enumerate(lengths)]
+                short = [0 < k < shingle for k in lengths]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(1).slice(at, len(sets)),
                         pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                        pa.array([size_class(len(s)) for s in sets], pa.int32()),
-                        pa.array([_least(s) for s in sets], pa.list_(pa.int64())),
+                        pa.array([-k if brief else size_class(len(s)) for s, k, brief in zip(sets, lengths, short)], pa.int32()),
+                        pa.array([s.view(np.int64) if brief else _least(s) for s, brief in zip(sets, short)], pa.list_(pa.int64())),
                     ],
                     names=["item", "item_set", "class", "keys"],
                 )
@@ -72,8 +76,9 @@ def find_items(texts: DataFrame, items: DataFrame, key: str = "doc_id", text: st
 
     Words are runs of ASCII letters and digits and of non-ASCII characters, A-Z lower-cased. An
     item is found where a text holds at least the given share of its distinct shingles close
-    together. An item with fewer words than a shingle is only found in a text of just those words;
-    null and empty texts, null and empty items, and items without a key take no part. Texts with equal keys count as one.
+    together. An item with fewer words than a shingle is found where its words stand one after another. Null
+    and empty texts and items take no part. Texts with equal keys count as one. Items without a
+    key are not looked for.
     """
     spark = texts.sparkSession
     sets = _item_sets(items, item_key, item_text, shingle).checkpoint()
@@ -94,12 +99,22 @@ def find_items(texts: DataFrame, items: DataFrame, key: str = "doc_id", text: st
         inside = shared.value
         for batch in batches:
             for at, data, bounds in slices(batch.column(0)):
-                h, ends = shingles(words(data, bounds, ALPHANUMERIC), shingle)
+                read_words = words(data, bounds, ALPHANUMERIC)
+                out = []
+                for c in (c for c in classes if c < 0):
+                    h, ends = shingles(read_words, -c)
+                    one, two = _places(h)
+                    hits = np.flatnonzero(inside[one] & inside[two])
+                    owner = np.searchsorted(ends, hits, "right") - 1
+                    for i in np.unique(owner).tolist():
+                        held = np.unique(h[hits[owner == i]])
+                        out.append((at + i, c, held, held.view(np.int64)))
+                h, ends = shingles(read_words, shingle)
                 one, two = _places(h)
                 hits = np.flatnonzero(inside[one] & inside[two])
                 owner = np.searchsorted(ends, hits, "right") - 1
                 found = []
-                for c in classes:
+                for c in (c for c in classes if c >= 0):
                     # Windows start at every multiple of the class size within a text.
                     step = 1 << c
                     window = (hits - ends[owner]) // step
@@ -111,18 +126,17 @@ def find_items(texts: DataFrame, items: DataFrame, key: str = "doc_id", text: st
                 joined = {}
                 for c, text_no, w, part in found:
                     joined.setdefault((c, text_no, w), []).append(part)
-                out = []
                 for (c, text_no, _), parts in joined.items():
                     held = np.unique(h[np.concatenate(parts)])
                     if len(held) >= containment * ((1 << c) // 2 + 1):
-                        out.append((at + text_no, c, held))
+                        out.append((at + text_no, c, held, _least(held)))
                 if out:
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch.column(1).take(pa.array([o[0] for o in out])),
                             pa.array([o[1] for o in out], pa.int32()),
                             pa.array([o[2].view(np.int64) for o in out], pa.list_(pa.int64())),
-                            pa.array([_least(o[2]) for o in out], pa.list_(pa.int64())),
+                            pa.array([o[3] for o in out], pa.list_(pa.int64())),
                         ],
                         names=["key", "class", "held", "keys"],
                     )

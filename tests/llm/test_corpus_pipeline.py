@@ -42,3 +42,17 @@ def test_stages_keep_columns_and_take_empty_tables(spark, tiny):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, tiny).columns == docs.columns
         assert stage(spark, docs.limit(0), tiny).count() == 0
+
+
+def test_stages_change_no_value(spark, tmp_path):
+    """Columns named like those that the operators work with, and null texts, come out as they went in."""
+    names = ["component_id", "kept", "n_shingles", "digest", "found", "score", "predicted", "size_0"]
+    docs, labels, items, _ = made_up_documents()
+    rows = [(i, t, *[f"{n} {i}" for n in names]) for i, t in docs.items()]
+    table = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(os.path.join(tmp_path, "labels.parquet"))
+    spark.createDataFrame([(None, items[2])], "item_id long, text string").write.parquet(os.path.join(tmp_path, "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = [tuple(r) for r in stage(spark, table, str(tmp_path)).collect()]
+        assert set(kept) < set(rows) and len(kept) > 200 and rows[-2] in kept, name
+        assert (402 in {r[0] for r in kept}) == (name != "decontamination")
