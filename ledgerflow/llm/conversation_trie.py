@@ -4,8 +4,9 @@ The trie is built from its deepest level up. At each depth the conversations tha
 nodes that survive from below; nodes with the same path merge, hand on their sums, lose their last
 turn and are grouped again one level higher. A path is a list of turn fingerprints, so texts are read
 once. Every level is one aggregation that tasks combine before the shuffle: a first turn that a
-third of all conversations share costs one row per task. There are as many rounds as the longest
-conversation has turns, and each leaves a written table behind that the next one reads.
+third of all conversations share costs one row per task. Where a long conversation goes on alone, its
+remaining turns are stripped at once. So there are about as many rounds as conversations share turns, and
+each leaves a written table behind that the next one reads.
 """
 
 from __future__ import annotations
@@ -23,9 +24,13 @@ from ledgerflow.session import work_folder
 
 #: How many conversation ids are joined into one piece of text before pieces are hashed in order.
 PIECE = 1000
+#: Turns that are always peeled one by one; the lone ends of longer conversations are not.
+PEELED = 16
 
 PATH = "array<struct<print: binary, size: int>>"
 
+_NODES = "node binary, parent_conv_id bigint, depth bigint, conv_id bigint, n_convs bigint, n_children bigint, n_leaves bigint, saved_tokens bigint"
+
 NOTHING = hashlib.sha256().hexdigest()
 
 
@@ -46,25 +51,53 @@ def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None)
     return paths.unionByName(silent.withColumn("path", F.array().cast(PATH)))
 
 
+def _lone_ends(ended: DataFrame, deepest: int) -> DataFrame:
+    """(end, ``cut``) of paths that no other path follows beyond a depth of ``cut`` turns.
+
+    Only depths of ``PEELED`` turns and its doubles are looked at.
+    """
+    found, depth = ended.limit(0).select(_node(F.col("path")).alias("end"), F.lit(0).alias("cut")), PEELED
+    while depth < deepest:
+        passing = ended.where(F.col("depth") >= depth).groupBy(_node(F.slice("path", 1, depth))).agg(F.min(_node(F.col("path"))).alias("end"), F.count(F.lit(1)).alias("paths"))
+        found = found.union(passing.where("paths = 1").select("end", F.lit(depth)))
+        depth *= 2
+    return found.groupBy("end").agg(F.min("cut").alias("cut"))
+
+
 def trie_nodes(paths: DataFrame) -> DataFrame:
-    """One row per node: ``node`` and ``parent`` ids, ``depth`` and the sums of its subtree.
+    """One row per node: its ``depth``, the sums of its subtree and, if any conversation can end there, its id ``node``.
 
-    ``conv_id`` is the smallest conversation that starts with the node's turns and ``n_convs`` their
-    number; ``n_leaves`` counts the subtree's childless nodes and ``saved_tokens`` the characters that
-    storing every shared turn once saves in it.
+    ``conv_id`` is the smallest conversation that starts with the node's turns, ``parent_conv_id`` that of
+    its parent, and ``n_convs`` their number; ``n_leaves`` counts the subtree's childless nodes and ``saved_tokens`` the
+    characters that storing every shared turn once saves in it.
     """
     spark = paths.sparkSession
     folder = work_folder(spark, "conversation_trie")
     ends, levels = os.path.join(folder, "ends"), os.path.join(folder, "levels")
-    ended = paths.groupBy("path").agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs"))
-    ended.withColumn("depth", F.size("path")).write.partitionBy("depth").parquet(ends)
-    ended = spark.read.schema(f"path {PATH}, conv_id bigint, n_convs bigint, depth int").parquet(ends)
+    ended = paths.groupBy("path").agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs")).withColumn("depth", F.size("path")).checkpoint()
     deepest = ended.agg(F.max("depth")).first()[0]
+    if deepest is None:
+        return spark.createDataFrame([], _NODES)
+
+    # The end of a path that no other one follows is a chain: its nodes are written down at once.
+    marked = ended.withColumn("end", _node(F.col("path"))).join(_lone_ends(ended, deepest), "end", "left").withColumn("cut", F.coalesce("cut", "depth"))
+    turn = marked.where("cut < depth").select("end", "conv_id", "n_convs", F.col("depth").alias("last"), "cut", F.posexplode("path").alias("at", "turn")).where("at >= cut")
+    saved = F.sum((F.col("n_convs") - 1) * F.col("turn.size")).over(Window.partitionBy("end").orderBy(F.desc("at")))
+    is_end = F.col("at") + 1 == F.col("last")
+    chains = turn.select(
+        F.when(is_end, F.col("end")).alias("node"), F.col("conv_id").alias("parent_conv_id"), (F.col("at") + 1).alias("depth"), "conv_id", "n_convs",
+        F.when(is_end, 0).otherwise(1).alias("n_children"), F.lit(1).alias("n_leaves"), saved.alias("saved_tokens"),
+    )
+
+    below_cut = F.aggregate(F.expr("slice(path, cut + 1, depth)"), F.lit(0).cast("bigint"), lambda total, turn: total + turn["size"])
+    chained = F.when(F.col("cut") < F.col("depth"), 1).otherwise(0).cast("bigint")
+    stumps = marked.select(F.expr("slice(path, 1, cut)").alias("path"), "conv_id", "n_convs", chained.alias("n_children"), chained.alias("n_leaves"), ((F.col("n_convs") - 1) * below_cut).alias("saved_tokens"), F.col("cut").alias("depth"))
+    stumps.write.partitionBy("depth").parquet(ends)
+    stumps = spark.read.schema(stumps.schema).parquet(ends)
 
     below = None
-    for depth in range(-1 if deepest is None else deepest, -1, -1):
-        none = F.lit(0).cast("bigint")
-        rows = ended.where(F.col("depth") == depth).select("path", "conv_id", "n_convs", none.alias("n_children"), none.alias("n_leaves"), none.alias("saved_tokens"))
+    for depth in range(stumps.agg(F.max("depth")).first()[0], -1, -1):
+        rows = stumps.where(F.col("depth") == depth).drop("depth")
         if below is not None:
             rows = rows.union(below.select(F.slice("path", 1, depth), "conv_id", "n_convs", F.lit(1).cast("bigint"), "n_leaves", "saved_tokens"))
         merged = rows.groupBy("path").agg(F.min("conv_id").alias("conv_id"), *[F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")])
@@ -78,8 +111,9 @@ def trie_nodes(paths: DataFrame) -> DataFrame:
         at = os.path.join(levels, f"depth={depth}")
         level.write.parquet(at)
         below = spark.read.schema(level.schema).parquet(at)
-    columns = "node binary, parent binary, depth bigint, conv_id bigint, n_convs bigint, n_children bigint, n_leaves bigint, saved_tokens bigint"
-    return spark.createDataFrame([], columns) if below is None else spark.read.schema(columns).parquet(levels)
+    peeled = spark.read.schema(f"{_NODES}, parent binary").parquet(levels).drop("parent_conv_id")
+    above = peeled.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    return peeled.join(above, "parent", "left").drop("parent").unionByName(chains)
 
 
 def _hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,8 +156,6 @@ def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) ->
     conversation there is no node. Other columns are ignored.
     """
     paths = conversation_paths(turns, conversations).checkpoint()
-    nodes = trie_nodes(paths)
-    above = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    return nodes.join(above, "parent", "left").join(ending_conversations(paths), "node", "left").select(
+    return trie_nodes(paths).join(ending_conversations(paths), "node", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", F.coalesce("ends_sha256", F.lit(NOTHING)).alias("ends_sha256")
     )

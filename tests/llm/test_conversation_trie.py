@@ -37,10 +37,12 @@ TOLD = {
 }
 
 
-@pytest.mark.parametrize("piece", [1000, 2])
-def test_nodes_match_brute_force(spark, monkeypatch, piece):
+@pytest.mark.parametrize("piece, peeled", [(1000, 16), (2, 1)])
+def test_nodes_match_brute_force(spark, monkeypatch, piece, peeled):
     monkeypatch.setattr(CT, "PIECE", piece)
+    monkeypatch.setattr(CT, "PEELED", peeled)
     told = TOLD | {c: [("user", "same")] for c in range(100, 130)}
+    told |= {c: [("user", "on and on" * (i % c))for i in range(c)] for c in (40, 41, 75)} | {76: [("user", "on and on" * (i % 75)) for i in range(75)]}
     rows = [(c, None if i == 0 else i, r or None, t or None, "x") for c, turns in told.items() for i, (r, t) in enumerate(turns)]
     turns = spark.createDataFrame([*rows, (None, 1, "user", "nobody", "x")], "conv_id bigint, turn int, role string, text string, path string")
     got = CT.shared_prefixes(turns, spark.createDataFrame([(c,) for c in told] * 2, "conv_id bigint"))
