@@ -18,27 +18,35 @@ from ledgerflow.session import work_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the toxicity classifier rejects; it learns from labelled ones."""
+    """Leave out documents that the toxicity classifier rejects; it learns from labelled ones.
+
+    Null and empty texts stay. Repeated rows are judged alike, and no column is changed.
+    """
     model = toxicity.train(docs, read(spark, sf_dir, "labels").where(~toxicity.held_out()))
-    judged = toxicity.score(docs.withColumn("__row", F.struct(*[docs[f"`{c}`"] for c in docs.columns])).select("text", "__row"), model)
-    return judged.where("predicted = 0").select("__row.*")
+    return docs.where(toxicity.score_of(docs["text"], model, spark) < 0.5)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares at least 80 % of its five-word runs."""
-    return near_dedup.group_copies(docs).where("kept").select(docs.columns)
+    """Keep one document of each group that shares at least 80 % of its five-word runs.
+
+    Null and empty texts, and texts without words, all stay. No column is changed.
+    """
+    taken = {c.lower() for c in docs.columns}
+    free = tuple(next(n for i in range(len(taken) + 1) if (n := f"{name}_{i}") not in taken) for name in ("size", "group", "stays"))
+    return near_dedup.group_copies(docs, added=free).where(F.col(free[2])).select([f"`{c}`" for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark item.
 
-    Whether a text holds one depends on the text alone, so texts are matched by their digest; that
-    also covers documents without an id.
+    Whether a text holds one depends on the two texts alone, so both sides are matched by digests; that
+    also covers documents and items without an id. Null and empty texts stay, and no column is changed.
     """
-    digest = F.md5(F.coalesce(F.col("text"), F.lit("")))
-    texts = docs.select(digest.alias("digest"), "text")
-    found = decontamination.find_items(texts, read(spark, sf_dir, "benchmark"), key="digest")
-    return docs.withColumn("digest", digest).join(found.select("digest").distinct(), "digest", "left_anti").select(docs.columns)
+    digest = lambda table: F.md5(F.coalesce(table["text"].cast("string"), F.lit("")))
+    items = read(spark, sf_dir, "benchmark")
+    items = items.select(digest(items).alias("item"), "text")
+    found = decontamination.find_items(docs.select(digest(docs).alias("found"), "text"), items, key="found", item_key="item").select("found").distinct()
+    return docs.join(found, digest(docs) == found["found"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
