@@ -2,11 +2,14 @@
 
 Each text is parsed once into a variant. A field's variant type tells whole numbers from
 fractions and a missing field from a null one, which typed JSON readers do not; only faultless
-texts are then read under their collection's declared schema.
+texts are then read under their collection's schema, with the widest type for each number, so that
+none that passed as a number is stored as null.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,8 @@ COLLECTIONS = {
         "net_total": "decimal", "vat": "decimal", "gross_total": "decimal",
     }),
 }
+#: Amounts beyond this have a fault.
+WIDEST = "decimal(38,2)"
 PHONE_FIELDS = {"area_code": "int", "phone_number": "string", "phone_type": "string?"}
 
 
@@ -41,7 +46,7 @@ def _is_kind(value: Column, kind: str) -> Column:
         return (name == "STRING") & text.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
     return {
         "int": name == "BIGINT",
-        "decimal": name.isin("BIGINT", "DOUBLE", "FLOAT") | name.startswith("DECIMAL"),
+        "decimal": (name.isin("BIGINT", "DOUBLE", "FLOAT") | name.startswith("DECIMAL")) & F.try_variant_get(value, "$", WIDEST).isNotNull(),
         "string": name == "STRING",
         "boolean": name == "BOOLEAN",
         "object": name.startswith("OBJECT"),
@@ -104,12 +109,17 @@ def check_json_documents(raw: DataFrame) -> DataFrame:
     )
 
 
+def wide_schema(table: str) -> str:
+    """A table's declared columns, with every whole number a bigint and every amount as wide as can be."""
+    return re.sub(r"decimal\(\d+,\d+\)", WIDEST, re.sub(r"\bint\b", "bigint", schemas.DDL[table]))
+
+
 def load_json_documents(raw: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """(typed collections by table name and ``set_aside``, outcomes) of delivered JSON texts."""
     checked = check_json_documents(raw).checkpoint(eager=True)
     tables = {}
     for name, (table, _, _) in COLLECTIONS.items():
         loaded = checked.where((F.col("outcome") == LOADED) & (F.col("collection") == name))
-        tables[table] = loaded.select(F.from_json("body", schemas.schema(table)).alias("d")).select("d.*")
+        tables[table] = loaded.select(F.from_json("body", wide_schema(table)).alias("d")).select("d.*")
     tables["set_aside"] = checked.where(F.col("outcome") != LOADED)
     return tables, checked.drop("body")

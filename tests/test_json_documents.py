@@ -85,3 +85,20 @@ def test_odd_texts(spark):
     got = {r.raw_id: (r.collection, r.doc_id, r.outcome, r.faults) for r in outcomes.collect()}
     assert got == expected([r for r in rows if r[1]]) | {10: (None, None, "INVALID", ["UNKNOWN_COLLECTION"])}
     assert [tuple(r) for r in tables["products"].collect()] == [(1, "b", "n", None, Decimal("2.00"), 1)]
+
+
+def test_numbers_of_any_width_are_kept(spark):
+    wide, amount = 2**62, "123456789012345678.25"
+    rows = [
+        (1, "products", f'{{"product_id": {wide}, "brand": "b", "name": "n", "unit_price": {amount}, "stock": 3000000000}}'),
+        (2, "customers", f'{{"customer_id": 1, "first_name": "a", "last_name": "b", "active": true, "phones": [{{"area_code": {wide}, "phone_number": "1"}}]}}'),
+        (3, "invoices", f'{{"invoice_id": 1, "invoice_date": "2026-07-01", "customer": {{"customer_id": 1}}, "items": [{{"line_no": {wide}, "quantity": {amount}}}], "net_total": {amount}, "vat": 1e9, "gross_total": -{amount}}}'),
+        (4, "products", '{"product_id": 5, "brand": "b", "name": "n", "unit_price": 1e300, "stock": 99999999999999999999}'),
+    ]
+    tables, outcomes = load_json_documents(spark.createDataFrame(rows, "raw_id bigint, collection string, body string"))
+    assert {r.raw_id: (r.outcome, r.faults) for r in outcomes.collect()} == {1: ("LOADED", []), 2: ("LOADED", []), 3: ("LOADED", []), 4: ("INVALID", ["TYPE:stock", "TYPE:unit_price"])}
+    product, customer, invoice = (tables[t].first() for t in ("products", "customer_docs", "invoice_docs"))
+    assert (product.product_id, product.unit_price, product.stock) == (wide, Decimal(amount), 3000000000)
+    assert customer.phones[0].area_code == wide
+    assert (invoice.net_total, invoice.vat, invoice.gross_total) == (Decimal(amount), Decimal(10**9), -Decimal(amount))
+    assert (invoice["items"][0].line_no, invoice["items"][0].quantity) == (wide, Decimal(amount))
