@@ -28,11 +28,13 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.text import Words, byte_class, mix, read, slices, words
 from ledgerflow.session import work_folder
 
-SHARDS = 3
+SHARDS = 2
 #: Slots of the table of first steps, one byte each. Each phrase has two.
 SLOTS = 1 << 24
 #: Phrases that a task collects before it combines equal ones.
-BATCH = 1 << 22
+BATCH = 1 << 20
+#: Slots in which a task remembers the words that it has spelled.
+TOLD = 1 << 20
 #: Parts in which each language's best phrases are found first.
 PARTS = 32
 
@@ -67,9 +69,10 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words,
             yield languages, words(data, bounds, _IN_WORD), marks[names.indices.to_numpy()[at : at + len(bounds) - 1]]
 
 
-def _combined(found: list[pa.Table]) -> pa.RecordBatch:
+def _combined(found: list[pa.Table]) -> Iterator[pa.RecordBatch]:
     groups = pa.concat_tables(found).group_by(["length", "start", "prefix", "suffix"], use_threads=False).aggregate([([], "count_all")])
-    return groups.rename_columns(["length", "start", "prefix", "suffix", "n"]).combine_chunks().to_batches()[0]
+    found.clear()
+    yield from groups.rename_columns(["length", "start", "prefix", "suffix", "n"]).to_batches(max_chunksize=1 << 17)
 
 
 def _count(shared: Broadcast, step: int, shards: int, longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,10 +97,10 @@ def _count(shared: Broadcast, step: int, shards: int, longest: int, batches: Ite
             pair = np.flatnonzero((at[1:] == at[:-1] + 1) & joined[at[1:] - 1] & (np.maximum(since[1:], since[:-1]) <= step)) if len(at) > 1 else np.zeros(0, np.int64)
             prefix, suffix, at, start = keys[pair], keys[pair + 1], at[pair + 1], np.maximum(since[pair], since[pair + 1])
         if held >= BATCH:
-            yield _combined(found)
-            found, held = [], 0
+            yield from _combined(found)
+            held = 0
     if found:
-        yield _combined(found)
+        yield from _combined(found)
 
 
 def _reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,15 +119,19 @@ def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spelled(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Language and spelling of the words that have reached the threshold, once per task."""
-    told = np.zeros(0, np.uint64)
+    """Language and spelling of the words that have reached the threshold, some of them repeatedly."""
+    # The last word told in each slot; most words of a text were told before.
+    told = np.zeros(TOLD, np.uint64)
     for languages, got, marks in _words(batches):
         owner = got.text_of_word()
-        keys, first = np.unique(_key(marks[owner], got.hashes), return_index=True)
-        new = (_since(shared.value, keys) < _NEVER) & ~np.isin(keys, told)
-        told = np.union1d(told, keys[new])
-        spelled = [got.data[got.start[i] : got.end[i]].tobytes().lower().decode() for i in first[new]]
-        yield pa.RecordBatch.from_arrays([pa.array(keys[new].view(np.int64)), languages.take(pa.array(owner[first[new]])).cast(pa.string()), pa.array(spelled, pa.string())], names=["key", "lang", "word"])
+        keys = _key(marks[owner], got.hashes)
+        at = np.flatnonzero(told[keys % np.uint64(TOLD)] != keys)
+        at = at[_since(shared.value, keys[at]) < _NEVER]
+        new, first = np.unique(keys[at], return_index=True)
+        at = at[first]
+        told[new % np.uint64(TOLD)] = new
+        spelled = [got.data[got.start[i] : got.end[i]].tobytes().lower().decode() for i in at]
+        yield pa.RecordBatch.from_arrays([pa.array(new.view(np.int64)), languages.take(pa.array(owner[at])).cast(pa.string()), pa.array(spelled, pa.string())], names=["key", "lang", "word"])
 
 
 def frequent_phrases(docs: DataFrame, group: str = "lang", text: str = "text", least: int = 30, longest: int = 4, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
