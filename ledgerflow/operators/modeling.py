@@ -112,6 +112,47 @@ def sync_invoice_docs(invoice_docs: DataFrame, invoices: DataFrame, invoice_line
     return invoice_docs.select(*schemas.columns("invoice_docs")).unionByName(new_docs)
 
 
+def compare_customer_docs(customer_docs: DataFrame, customers: DataFrame, phones: DataFrame) -> DataFrame:
+    """What it takes to bring each customer's document in line with the tables, which lead.
+
+    One row per customer id of either side: ``stored`` and ``fresh`` documents, the ``outcome`` and the
+    fields that ``changed``. ONLY_DOCUMENT: the tables lack the customer. INVALID: a name is null, so
+    the new document can't be stored. ADDED and UPDATED ask for the new document; UNCHANGED for nothing.
+    Phones compare as sets; otherwise values compare exactly, and null differs from any value.
+    """
+    columns = schemas.columns("customer_docs")
+    current = nest_customers(customers, phones).withColumn("active", F.coalesce("active", F.lit(True)))
+    both = customer_docs.select("customer_id", F.struct(*columns).alias("stored")).join(
+        current.select("customer_id", F.struct(*columns).alias("fresh")), "customer_id", "full_outer"
+    )
+
+    def differs(field: str):
+        sides = [F.col(f"{side}.{field}") for side in ("stored", "fresh")]
+        if field == "phones":
+            sides = [F.array_sort(F.array_distinct(s)) for s in sides]
+        return F.when(~sides[0].eqNullSafe(sides[1]), F.lit(field))
+
+    changed = F.array_compact(F.array(*[differs(f) for f in sorted(columns) if f != "customer_id"]))
+    outcome = (
+        F.when(F.col("fresh").isNull(), F.lit("ONLY_DOCUMENT"))
+        .when(F.col("fresh.first_name").isNull() | F.col("fresh.last_name").isNull(), F.lit("INVALID"))
+        .when(F.col("stored").isNull(), F.lit("ADDED"))
+        .when(F.size(changed) > 0, F.lit("UPDATED"))
+        .otherwise(F.lit("UNCHANGED"))
+    )
+    return both.withColumn("outcome", outcome).withColumn(
+        "changed", F.when(F.col("outcome") == "UPDATED", changed).otherwise(F.array().cast("array<string>"))
+    )
+
+
+def synced_customer_docs(compared: DataFrame) -> DataFrame:
+    """The collection after :func:`compare_customer_docs`: new documents where asked for, others as stored."""
+    takes_new = F.col("outcome").isin("ADDED", "UPDATED")
+    return compared.select(F.when(takes_new, F.col("fresh")).otherwise(F.col("stored")).alias("doc")).where(
+        "doc is not null"
+    ).select("doc.*")
+
+
 def repair_totals(invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """Headers with the totals of their lines; without lines, or if a total is too large, as stored."""
     totals = invoice_totals(invoice_lines).select("invoice_id", *[F.expr(f"try_cast({c} as decimal(12, 2))").alias(f"_{c}") for c in TOTALS])

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import SUM_MONEY, dec
+from ledgerflow.functions.ordered import add_chunks, last_before
 from ledgerflow.functions.text import same_text
 
 CUSTOMER_COLS = ["customer_id", "first_name", "last_name", "address", "active"]
@@ -332,3 +333,43 @@ SELECT product_id, CAST(rank AS INTEGER) AS rank, companion_id, invoices
 FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY invoices DESC, companion_id) AS rank FROM n)
 WHERE rank <= 5
 """
+
+
+def repeated_invoices(invoices: DataFrame, invoice_lines: DataFrame, max_days: int = 30) -> DataFrame:
+    """Invoices that bill a customer for the same basket as an earlier one at most ``max_days`` before.
+
+    Baskets are the same if they hold the same products in the same summed quantities; prices and
+    line numbers don't count, repeated deliveries of a line count once. ``earlier_id`` is the last such
+    invoice before it, by date and then id. Baskets are told apart by a SHA-256 digest, and one that is
+    billed very often is searched in chunks of the order, so it never fills a single task.
+    """
+    baskets = (
+        invoice_lines.distinct()
+        .groupBy("invoice_id", "product_id").agg(F.sum("quantity").alias("units"))
+        .groupBy("invoice_id").agg(F.array_sort(F.collect_list(F.struct("product_id", "units"))).alias("basket"))
+        .select("invoice_id", F.sha2(F.to_json("basket"), 256).alias("basket"))
+    )
+    billed = invoices.select("invoice_id", "invoice_date", "customer_id", "gross_total").join(baskets, "invoice_id")
+    placed = add_chunks(
+        billed.withColumn("place", F.struct("invoice_date", "invoice_id")), ["invoice_date", "invoice_id"]
+    )
+    before = last_before(placed, ["customer_id", "basket"], "place", {"earlier": F.col("place")})
+    days = F.date_diff("invoice_date", "earlier.invoice_date")
+    return before.withColumn("days_apart", days).where(F.col("days_apart") <= max_days).select(
+        "invoice_id", F.col("earlier.invoice_id").alias("earlier_id"), "customer_id", "days_apart", "gross_total"
+    )
+
+
+REPEATED_INVOICES_SQL = """
+WITH units AS (
+    SELECT invoice_id, product_id, sum(quantity) AS units FROM (SELECT DISTINCT * FROM invoice_lines) GROUP BY ALL
+), baskets AS (
+    SELECT invoice_id, list((product_id, units) ORDER BY product_id) AS basket FROM units GROUP BY invoice_id
+), runs AS (
+    SELECT i.*, lag(invoice_id) OVER w AS earlier_id, lag(invoice_date) OVER w AS earlier_date
+    FROM invoices i JOIN baskets USING (invoice_id)
+    WINDOW w AS (PARTITION BY customer_id, basket ORDER BY invoice_date, invoice_id)
+)
+SELECT invoice_id, earlier_id, customer_id, CAST(invoice_date - earlier_date AS INTEGER) AS days_apart, gross_total
+FROM runs WHERE invoice_date - earlier_date <= 30
+"""

@@ -87,6 +87,11 @@ def companion_products(spark: SparkSession, root: str) -> DataFrame:
     return R.companion_products(load(spark, root).invoice_lines)
 
 
+def repeated_invoices(spark: SparkSession, root: str, max_days: int = 30) -> DataFrame:
+    t = load(spark, root)
+    return R.repeated_invoices(t.invoices, t.invoice_lines, max_days)
+
+
 def customer_activity(spark: SparkSession, root: str) -> DataFrame:
     t = load(spark, root)
     return R.customer_activity(t.customers, t.invoices)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from ledgerflow.operators import documents as D
 from ledgerflow.operators import modeling as M
 from ledgerflow.operators import reports as R
 from ledgerflow.session import work_folder
-from ledgerflow.sources import sinks
+from ledgerflow.sources import document_index, sinks
 from ledgerflow.sources.tables import load, read_documents
 from ledgerflow.sources.tables import read_table as scan
 
@@ -103,6 +104,37 @@ def sync_invoice_docs(spark: SparkSession, root: str, store: str | None = None)
     return sinks.read_versioned(spark, store).select(*schemas.columns("invoice_docs"))
 
 
+def sync_customer_docs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring the customer documents in line with customers and phones; returns each customer's outcome.
+
+    The new collection and the outcomes are published together in a new folder; the input stays as it is.
+    """
+    t = load(spark, root)
+    out = out or work_folder(spark, "sync_customer_docs")
+    batch = sinks.input_id(spark, root)
+    if not sinks.is_published(spark, out, batch):
+        compared = M.compare_customer_docs(t.customer_docs, t.customers, t.phones).checkpoint()
+        outcomes = compared.select("customer_id", "outcome", "changed")
+        sinks.publish({"customer_docs": M.synced_customer_docs(compared), "outcomes": outcomes}, out, batch)
+    return sinks.read_published(spark, out, "outcomes")
+
+
+def index_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Lay out the collections for searches by customer name, product brand and item brand.
+
+    Returns what each search finds: lookup, value, last_name, document_id. Search one value with
+    :func:`ledgerflow.sources.document_index.find_documents` in the folder named after the lookup.
+    """
+    t = load(spark, root)
+    out = out or work_folder(spark, "index_documents")
+    collections = {"customer_name": t.customer_docs, "product_brand": t.products, "item_brand": t.invoice_docs}
+    found = []
+    for lookup, docs in collections.items():
+        document_index.add_documents(docs, os.path.join(out, lookup), lookup)
+        found.append(document_index.found_by_value(spark, os.path.join(out, lookup), lookup))
+    return reduce(DataFrame.unionByName, found)
+
+
 def repair_invoices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Bring stored totals and documents back in line with the invoice lines; returns the documents.
 

@@ -1,10 +1,10 @@
 """Sinks: versioned tables, clustered layouts, JSON export and all-or-nothing publishing.
 
-A versioned table is a folder of ``version=N`` folders. Appending adds files to the current
-version; overwriting writes a *new* version, so a failed overwrite leaves the previous version
-readable and nothing is deleted. A version counts once its first write has committed and left
-a marker file; readers scan only the newest committed version folder, found by listing the
-table folder through the Hadoop FileSystem (no Spark job, however many versions exist).
+A versioned table is a folder with one data folder for each write and numbered snapshot files,
+each listing the data folders that make up the table from then on. A write, append or overwrite,
+first finishes its data folder and then publishes the next snapshot by renaming a finished file,
+so readers see all of its rows at once or none. A write that fails leaves a folder that no
+snapshot names. Readers take the newest snapshot; finding it lists one folder and runs no job.
 
 Jobs with several outputs (invoices, lines, stock, rejects) write each output under a run
 folder and then write a manifest file. Outputs without a manifest were never published; a
@@ -19,12 +19,13 @@ import json
 import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERSION = "version"
+SNAPSHOTS = "snapshots"
+DATA = "data"
 MANIFEST = "manifest.json"
-COMMITTED = "_COMMITTED"
 
 
 def filesystem(spark: SparkSession, path: str):
@@ -32,65 +33,80 @@ def filesystem(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _version_folder(path: str, version: int) -> str:
-    return os.path.join(path, f"{VERSION}={version}")
+def _read_json(spark: SparkSession, path: str) -> dict | None:
+    """The contents of a JSON file, or None if there is no such file; any other error is raised."""
+    fs, file = filesystem(spark, path)
+    if not fs.exists(file):
+        return None
+    stream = fs.open(file)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
 
-def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
-    """Every version folder of the table, mapped to whether its first write committed."""
-    fs, root = filesystem(spark, path)
-    if not fs.exists(root):
-        return {}
-    found = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{VERSION}="):
-            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMITTED)
-            found[int(name.split("=", 1)[1])] = bool(fs.exists(marker))
-    return found
+def _write_json(spark: SparkSession, path: str, record: dict) -> None:
+    fs, file = filesystem(spark, path)
+    stream = fs.create(file, False)
+    stream.write(bytearray(json.dumps(record).encode()))
+    stream.close()
+
+
+def _rename_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a file unless the target exists; says whether it did."""
+    fs, path = filesystem(spark, source)
+    context = spark._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(spark._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(path, filesystem(spark, target)[1], no_options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Versions of the table whose first write committed, in ascending order."""
-    return sorted(v for v, done in _versions(spark, path).items() if done)
+def _snapshot_file(path: str, version: int) -> str:
+    return os.path.join(path, SNAPSHOTS, f"{version}.json")
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
-    versions = committed_versions(spark, path)
-    return versions[-1] if versions else None
+    """Number of the table's newest snapshot; None if nothing was ever written."""
+    fs, folder = filesystem(spark, os.path.join(path, SNAPSHOTS))
+    if not fs.exists(folder):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return max((int(n.removesuffix(".json")) for n in names if n.removesuffix(".json").isdigit()), default=None)
 
 
-def read_versioned(spark: SparkSession, path: str) -> DataFrame:
-    """The latest committed version of a table written by :func:`write_table`."""
-    version = current_version(spark, path)
+def read_versioned(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """A table written by :func:`write_table`, as it is now or as an earlier version had it."""
     if version is None:
-        raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.parquet(_version_folder(path, version))
+        version = current_version(spark, path)
+    found = None if version is None else _read_json(spark, _snapshot_file(path, version))
+    if found is None:
+        raise FileNotFoundError(f"no such version under {path}")
+    return spark.read.parquet(*[os.path.join(path, DATA, folder) for folder in found["data"]])
 
 
 def write_table(df: DataFrame, path: str, mode: str = "append") -> int:
-    """Append rows to the current version, or overwrite by starting a new version.
+    """Add rows to a table, or replace all of its rows; returns the new version.
 
-    Returns the version written. Appending to a missing table creates version 0. A new
-    version becomes visible only after its write committed, so an overwrite that fails half
-    way leaves readers on the previous version; the next overwrite takes a fresh number
-    rather than reusing the failed folder.
+    Readers see the table as it was until every row is written. If another writer publishes
+    first, an append is put on top of that version. Earlier versions stay readable.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
-    spark = df.sparkSession
-    versions = _versions(spark, path)
-    committed = [v for v, done in versions.items() if done]
-    if mode == "append" and committed:
-        version = max(committed)
-        df.write.mode("append").parquet(_version_folder(path, version))
-        return version
-    version = max(versions) + 1 if versions else 0
-    folder = _version_folder(path, version)
-    df.write.mode("errorifexists").parquet(folder)
-    fs, hadoop_folder = filesystem(spark, folder)
-    fs.create(spark._jvm.org.apache.hadoop.fs.Path(hadoop_folder, COMMITTED), True).close()
-    return version
+    spark, folder = df.sparkSession, uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(os.path.join(path, DATA, folder))
+    while True:
+        version = current_version(spark, path)
+        kept = [] if version is None or mode == "overwrite" else _read_json(spark, _snapshot_file(path, version))["data"]
+        version = 0 if version is None else version + 1
+        aside = os.path.join(path, SNAPSHOTS, f"{uuid.uuid4().hex}.unpublished")
+        _write_json(spark, aside, {"data": [*kept, folder]})
+        if _rename_new(spark, aside, _snapshot_file(path, version)):
+            return version
 
 
 def write_clustered_invoices(invoices: DataFrame, path: str, partitions: int | None = None) -> None:
@@ -157,14 +173,7 @@ def manifest(spark: SparkSession, folder: str) -> dict | None:
 
     Only a missing file means "not published": any other read error is raised.
     """
-    fs, path = filesystem(spark, manifest_path(folder))
-    if not fs.exists(path):
-        return None
-    stream = fs.open(path)
-    try:
-        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
+    return _read_json(spark, manifest_path(folder))
 
 
 def input_id(spark: SparkSession, root: str) -> str:
@@ -199,12 +208,9 @@ def publish(outputs: dict[str, DataFrame], folder: str, batch_id: str) -> None:
     for name, df in outputs.items():
         df.write.mode("errorifexists").parquet(os.path.join(folder, name, f"attempt={attempt}"))
     record = {"batch": batch_id, "attempt": attempt, "outputs": sorted(outputs)}
-    fs, aside = filesystem(spark, f"{manifest_path(folder)}.{attempt}")
-    stream = fs.create(aside, True)
-    stream.write(bytearray(json.dumps(record).encode()))
-    stream.close()
-    _, final = filesystem(spark, manifest_path(folder))
-    if not fs.rename(aside, final):
+    aside = f"{manifest_path(folder)}.{attempt}"
+    _write_json(spark, aside, record)
+    if not _rename_new(spark, aside, manifest_path(folder)):
         raise RuntimeError(f"another run published {folder} first")
 
 

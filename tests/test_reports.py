@@ -1,11 +1,16 @@
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
+from ledgerflow import schemas
 from ledgerflow.operators import documents as D
 from ledgerflow.operators import reports as R
 from ledgerflow.plans import reports as P
 
 from .compare import assert_same, duck
 
+D0 = Decimal(0)
 NAMES = {"first": P.FIRST_NAME, "last": P.LAST_NAME, "brand": P.BRAND, "doc_last": P.DOC_LAST_NAME}
 
 CASES = [
@@ -25,6 +30,7 @@ CASES = [
     ("product_sales", R.PRODUCT_SALES_SQL),
     ("customer_activity", R.CUSTOMER_ACTIVITY_SQL),
     ("companion_products", R.COMPANION_PRODUCTS_SQL),
+    ("repeated_invoices", R.REPEATED_INVOICES_SQL),
     ("doc_customers_with_phones", D.DOC_CUSTOMERS_WITH_PHONES_SQL),
     ("doc_phones_of_customer", D.DOC_PHONES_OF_CUSTOMER_SQL),
     ("doc_phones_with_customer", D.DOC_PHONES_WITH_CUSTOMER_SQL),
@@ -102,3 +108,22 @@ def test_product_sales_counts_repeated_lines_once(spark):
     got = {r.product_id: (str(r.units_sold), str(r.revenue), r.invoices)
            for r in R.product_sales(products, lines).collect()}
     assert got == {1: ("3.50", "3.50", 2), 2: ("0.00", "0.00", 0)}
+
+
+def test_repeated_invoices(spark):
+    day = lambda n: dt.date(2026, 7, n)
+    bills = [(1, day(1), 7), (2, day(1), 7), (3, day(3), 7), (4, day(20), 7), (5, day(3), 8), (6, day(4), 7), (7, day(4), 7)]
+    invoices = spark.createDataFrame([(i, d, D0, D0, Decimal(i), c) for i, d, c in bills], schemas.DDL["invoices"])
+    line = lambda invoice, no, product, units, price=1: (invoice, no, Decimal(units), product, Decimal(price), D0, D0)
+    lines = spark.createDataFrame([
+        line(1, 1, 10, 2), line(1, 2, 11, 1),
+        line(2, 1, 11, 1, 9), line(2, 2, 10, 1), line(2, 3, 10, 1), line(2, 3, 10, 1),  # other order, price and split
+        line(3, 1, 10, 2), line(3, 2, 11, 1),
+        line(4, 1, 10, 2), line(4, 2, 11, 1),
+        line(5, 1, 10, 2), line(5, 2, 11, 1),  # another customer
+        line(6, 1, 10, 3), line(6, 2, 11, 1),  # another quantity; invoice 7 has no lines
+        line(9, 1, 10, 2), line(9, 2, 11, 1),  # no header
+    ], schemas.DDL["invoice_lines"])
+    found = lambda days: sorted(tuple(r)[:4] for r in R.repeated_invoices(invoices, lines, days).collect())
+    assert found(30) == [(2, 1, 7, 0), (3, 2, 7, 2), (4, 3, 7, 17)]
+    assert found(2) == [(2, 1, 7, 0), (3, 2, 7, 2)]
