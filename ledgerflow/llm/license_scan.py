@@ -4,12 +4,14 @@ The automaton holds every run of words that occurs in any template. Streaming a
 gives the matching statistics: at each word, the length of the longest run ending there that
 some template contains. Maximal matches of at least ``MIN_MATCH`` words are then chained when
 they follow each other closely in one template, and a chain that covers enough of its template
-labels the text. Short fixed phrases are templates too, found wherever the statistics contain
+labels the text. Licences that share most of their wording are told apart by the words that a chain
+must hold, such as "lesser"; of chains that overlap, the one with the most matched words counts. Short fixed phrases are templates too, found wherever the statistics contain
 them whole. Only stretches made of template words can match, so the automaton never sees the rest.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,17 +26,45 @@ from ledgerflow.llm.text import ALPHANUMERIC, read, slices, words
 #: Phrases whose every occurrence counts, and the licence that each names.
 PHRASES = [("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc")]
 
-#: Characteristic sentences of common licences, and the label of each.
+#: Terms of Creative Commons licences, and the label of each.
+CREATIVE_COMMONS = [
+    ("attribution", "cc-by"),
+    ("attribution sharealike", "cc-by-sa"),
+    ("attribution share alike", "cc-by-sa"),
+    ("attribution noderivatives", "cc-by-nd"),
+    ("attribution noderivs", "cc-by-nd"),
+    ("attribution noncommercial", "cc-by-nc"),
+    ("attribution non commercial", "cc-by-nc"),
+    ("attribution noncommercial sharealike", "cc-by-nc-sa"),
+    ("attribution non commercial share alike", "cc-by-nc-sa"),
+    ("attribution noncommercial noderivatives", "cc-by-nc-nd"),
+    ("attribution noncommercial noderivs", "cc-by-nc-nd"),
+    ("zero", "cc0"),
+]
+
+#: Variants of the GNU licence: the words before "general public license", and the label of each.
+GNU = [("gnu", "gpl"), ("gnu lesser", "lgpl"), ("gnu library", "lgpl"), ("gnu affero", "agpl")]
+
+#: Short identifiers as they stand after "SPDX-License-Identifier:", and the label of each.
+IDENTIFIERS = [
+    ("mit", "mit"), ("apache 2 0", "apache-2"), ("bsd 2 clause", "bsd"), ("bsd 3 clause", "bsd"), ("isc", "isc"), ("mpl 2 0", "mpl"),
+    ("gpl 2 0", "gpl"), ("gpl 3 0", "gpl"), ("lgpl 2 1", "lgpl"), ("lgpl 3 0", "lgpl"), ("agpl 3 0", "agpl"), ("cc0 1 0", "cc0"),
+    ("cc by 4 0", "cc-by"), ("cc by sa 4 0", "cc-by-sa"), ("cc by nc 4 0", "cc-by-nc"), ("unlicense", "unlicense"),
+]
+
+#: Characteristic sentences of common licences, the label of each, and the words that must be found.
 TEMPLATES = [
     ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction", "mit"),
     ("licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", "apache-2"),
     ("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "bsd"),
     ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "isc"),
-    ("this work is licensed under the gnu general public license version 3", "gpl"),
-    ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation", "gpl"),
-    ("this source code form is subject to the terms of the mozilla public license", "mpl"),
-    ("this work is licensed under a creative commons attribution noncommercial", "cc-by-nc"),
+    ("this source code form is subject to the terms of the mozilla public license", "mpl", "mozilla"),
+    ("this is free and unencumbered software released into the public domain", "unlicense", "unencumbered"),
     ("all rights reserved", "all-rights-reserved"),
+    *[(f"licensed under the {name} general public license", label, name) for name, label in GNU],
+    *[(f"this program is free software you can redistribute it and or modify it under the terms of the {name} general public license as published by the free software foundation", label, name) for name, label in GNU],
+    *[(f"licensed under {article} creative commons {terms}", label, terms) for article in ("a", "the") for terms, label in CREATIVE_COMMONS],
+    *[(f"spdx license identifier {name}", label, name) for name, label in IDENTIFIERS],
 ]
 
 MIN_MATCH = 3
@@ -103,9 +133,9 @@ def _hashes(text: str) -> list[int]:
 class Scanner:
     """The automaton of phrases and templates, with what is needed to read its matches."""
 
-    def __init__(self, phrases: tuple[tuple[str, str], ...], templates: tuple[tuple[str, str], ...]):
-        texts = [_hashes(t) for t, _ in phrases + templates]
-        self.labels = [label for _, label in phrases + templates]
+    def __init__(self, phrases: tuple[tuple[str, str], ...], templates: tuple[tuple[str, ...], ...]):
+        texts = [_hashes(t[0]) for t in phrases + templates]
+        self.labels = [t[1] for t in phrases + templates]
         self.n_phrases, self.lengths = len(phrases), [len(t) for t in texts]
         self.vocabulary = np.array(sorted({w for t in texts for w in t}), dtype=np.uint64)
         number = {w: i for i, w in enumerate(self.vocabulary.tolist())}
@@ -118,6 +148,9 @@ class Scanner:
             for i in range(len(text) - MIN_MATCH + 1):
                 self.places[tuple(text[i : i + MIN_MATCH])].append((t, i))
         self.templates = numbered[self.n_phrases :]
+        # Places in each template of the words that a chain must hold.
+        wanted = [set(_hashes(t[2])) if len(t) > 2 else set() for t in templates]
+        self.needed = [{i for i, w in enumerate(t) if w in ws} for t, ws in zip(texts[self.n_phrases :], wanted)]
         # A phrase ends wherever the state lies below the phrase's own in the tree of suffix links.
         home = {}
         for p, text in enumerate(numbered[: self.n_phrases]):
@@ -161,27 +194,33 @@ class Scanner:
             for t, i in self.places.get(tuple(match[:MIN_MATCH]), ()):
                 if self.templates[t][i : i + len(match)] != match:
                     continue
-                chain = open_.get(t)
+                chain, held = open_.get(t), self.needed[t].intersection(range(i, i + len(match)))
                 if chain and 0 <= start - chain[1] <= MAX_GAP and 0 <= i - chain[2] <= MAX_GAP:
-                    chain[1], chain[2], chain[3] = start + len(match), i + len(match), chain[3] + len(match)
+                    open_[t] = (chain[0], start + len(match), i + len(match), chain[3] + len(match), chain[4] | held)
                 elif not chain or start >= chain[1] or len(match) > chain[3]:
                     if chain:
                         done.append((t, chain))
-                    open_[t] = [start, start + len(match), i + len(match), len(match)]
+                    open_[t] = (start, start + len(match), i + len(match), len(match), held)
         done += open_.items()
-        spans = ((t, c[0], c[1], c[3] / len(self.templates[t])) for t, c in done)
-        return sorted({(self.labels[self.n_phrases + t], a, b, share) for t, a, b, share in spans if share >= MIN_COVER}, key=lambda s: s[1:])
+        whole = [(t, c) for t, c in done if c[3] >= MIN_COVER * len(self.templates[t]) and c[4] == self.needed[t]]
+        # Chains with most matched words first; later ones count only where no earlier one stands.
+        kept: list[tuple[int, int, str, float]] = []
+        for t, (start, end, _, matched, _) in sorted(whole, key=lambda x: (-x[1][3], len(self.templates[x[0]]), x[0], x[1][0])):
+            at = bisect(kept, (start, end))
+            if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or kept[at][0] >= end):
+                kept.insert(at, (start, end, self.labels[self.n_phrases + t], matched / len(self.templates[t])))
+        return [(label, start, end, share) for start, end, label, share in kept]
 
 
 @lru_cache(4)
-def _scanner(phrases: tuple[tuple[str, str], ...], templates: tuple[tuple[str, str], ...]) -> Scanner:
+def _scanner(phrases: tuple[tuple[str, str], ...], templates: tuple[tuple[str, ...], ...]) -> Scanner:
     return Scanner(phrases, templates)
 
 
 SPANS = "array<struct<label:string,first_word:bigint,end_word:bigint,cover:double>>"
 
 
-def scan(texts: DataFrame, key: str = "doc_id", text: str = "text", phrases: list[tuple[str, str]] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+def scan(texts: DataFrame, key: str = "doc_id", text: str = "text", phrases: list[tuple[str, str]] = PHRASES, templates: list[tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """Find licence wording in each text: (key, ``n_words``, ``phrases``, ``templates``).
 
     Both span lists hold the label, the first word, the word after the last, and the share of

@@ -37,5 +37,25 @@ def test_templates_survive_small_edits(spark):
     assert labels == {0: ["mit"], 1: ["mit"], 2: [], 3: ["all-rights-reserved"], 4: ["gpl"]}
 
 
+def test_licences_with_nearly_the_same_wording(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation"
+    stated = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": ["cc-by"],
+        "This work is licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License": ["cc-by-sa"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": ["cc-by-nc"],
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike licence": ["cc-by-nc-sa"],
+        "Licensed under a Creative Commons Zero dedication": ["cc0"],
+        gnu.format(""): ["gpl"], gnu.format("Lesser"): ["lgpl"], gnu.format("Affero"): ["agpl"],
+        "# SPDX-License-Identifier: MIT": ["mit"], "SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"], "SPDX-License-Identifier: Other": [],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "Licensed under a creative arrangement": [], "": [],
+    }
+    texts = [*stated, ". And now: ".join(stated)]
+    rows = spark.createDataFrame(list(enumerate([*texts, *texts])), "doc_id int, text string")
+    found = {r.doc_id: [s.label for s in r.templates] for r in license_scan.scan(rows).collect()}
+    for i, text in enumerate([*texts, *texts]):
+        assert found[i] == stated.get(text, [label for labels in stated.values() for label in labels]), text
+
+
 def test_empty_table(spark):
     assert license_scan.scan(spark.createDataFrame([], "doc_id int, text string")).count() == 0
