@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import documents as D
+from ledgerflow.operators import forecast
 from ledgerflow.operators import reports as R
+from ledgerflow.session import checkpoint_root
 from ledgerflow.sources.tables import load
 
 FIRST_NAME = "Orlavin"
@@ -92,6 +94,12 @@ def repeated_invoices(spark: SparkSession, root: str, max_days: int = 30) -> Dat
     return R.repeated_invoices(t.invoices, t.invoice_lines, max_days)
 
 
+def forecast_demand(spark: SparkSession, root: str) -> DataFrame:
+    t = load(spark, root)
+    checkpoint_root(spark)
+    return forecast.forecast_demand(t.products, t.invoices, t.invoice_lines)
+
+
 def customer_activity(spark: SparkSession, root: str) -> DataFrame:
     t = load(spark, root)
     return R.customer_activity(t.customers, t.invoices)

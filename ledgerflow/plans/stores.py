@@ -12,7 +12,7 @@ from ledgerflow import schemas
 from ledgerflow.operators import documents as D
 from ledgerflow.operators import modeling as M
 from ledgerflow.operators import reports as R
-from ledgerflow.session import work_folder
+from ledgerflow.session import checkpoint_root, work_folder
 from ledgerflow.sources import document_index, sinks
 from ledgerflow.sources.tables import load, read_documents
 from ledgerflow.sources.tables import read_table as scan
@@ -113,6 +113,7 @@ def sync_customer_docs(spark: SparkSession, root: str, out: str | None = None) -
     out = out or work_folder(spark, "sync_customer_docs")
     batch = sinks.input_id(spark, root)
     if not sinks.is_published(spark, out, batch):
+        checkpoint_root(spark)
         compared = M.compare_customer_docs(t.customer_docs, t.customers, t.phones).checkpoint()
         outcomes = compared.select("customer_id", "outcome", "changed")
         sinks.publish({"customer_docs": M.synced_customer_docs(compared), "outcomes": outcomes}, out, batch)
@@ -144,6 +145,7 @@ def repair_invoices(spark: SparkSession, root: str, out: str | None = None) -> D
     out = out or work_folder(spark, "repair_invoices")
     batch = sinks.input_id(spark, root)
     if not sinks.is_published(spark, out, batch):
+        checkpoint_root(spark)
         invoices = M.repair_totals(t.invoices, t.invoice_lines).checkpoint()
         docs = M.repair_documents(t.invoice_docs, invoices, t.invoice_lines, t.customers, t.products)
         sinks.publish({"invoices": invoices, "invoice_docs": docs}, out, batch)
