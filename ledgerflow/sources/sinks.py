@@ -194,12 +194,13 @@ def is_published(spark: SparkSession, folder: str, batch_id: str) -> bool:
     return found is not None
 
 
-def publish(outputs: dict[str, DataFrame], folder: str, batch_id: str) -> None:
+def publish(outputs: dict[str, DataFrame], folder: str, batch_id: str, notes: dict | None = None) -> None:
     """Write every output under ``folder`` and then the manifest that makes them visible.
 
     Each output goes to ``folder/<name>/attempt=<id>``; the manifest names the attempt, so a
     half-written earlier attempt is simply never referenced. The manifest itself is written
-    aside and renamed, so a stop at any moment leaves either none or a whole one.
+    aside and renamed, so a stop at any moment leaves either none or a whole one. ``notes`` are
+    small facts about the batch that the manifest keeps beside its own.
     """
     spark = next(iter(outputs.values())).sparkSession
     if is_published(spark, folder, batch_id):
@@ -207,7 +208,7 @@ def publish(outputs: dict[str, DataFrame], folder: str, batch_id: str) -> None:
     attempt = uuid.uuid4().hex[:12]
     for name, df in outputs.items():
         df.write.mode("errorifexists").parquet(os.path.join(folder, name, f"attempt={attempt}"))
-    record = {"batch": batch_id, "attempt": attempt, "outputs": sorted(outputs)}
+    record = {**(notes or {}), "batch": batch_id, "attempt": attempt, "outputs": sorted(outputs)}
     aside = f"{manifest_path(folder)}.{attempt}"
     _write_json(spark, aside, record)
     if not _rename_new(spark, aside, manifest_path(folder)):

@@ -33,7 +33,7 @@ class ChangeStream:
         self.spark = spark
         self.initial = initial
         self.guard = guard
-        self.store = BatchStore(spark, os.path.join(out, "state"))
+        self.store = BatchStore(spark, os.path.join(out, "state"), "changes", "seq")
         self.checkpoint = os.path.join(out, "stream-checkpoint")
         self._history: list[dict] | None = None
 
@@ -55,7 +55,7 @@ class ChangeStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.is_published(batch_id):
             return
-        changes = self.store.unseen(batch, "changes", "seq").dropDuplicates(["seq"]).checkpoint(eager=True)
+        changes = self.store.unseen(batch).dropDuplicates(["seq"]).checkpoint(eager=True)
         seqs = changes.agg(F.min("seq").alias("lowest"), F.max("seq").alias("highest")).first()
         base = self.base(seqs.lowest)
         if base is None:

@@ -32,7 +32,7 @@ class InvoiceStream:
         self.customers = customers
         self.products = products
         self.invoices = invoices
-        self.store = BatchStore(spark, os.path.join(out, "state"))
+        self.store = BatchStore(spark, os.path.join(out, "state"), "results", "request_id")
         self.checkpoint = os.path.join(out, "stream-checkpoint")
 
     def _previous(self, batch_id: int):
@@ -46,7 +46,7 @@ class InvoiceStream:
         if self.store.is_published(batch_id):
             return
         products, last_id, _ = self._previous(batch_id)
-        fresh = self.store.unseen(counted_requests(batch), "results", "request_id").checkpoint(eager=True)
+        fresh = self.store.unseen(counted_requests(batch)).checkpoint(eager=True)
         out = decide(fresh, self.customers, products, None, start_id=last_id, by_arrival=True)
         results = out["results"]
         top = results.agg(F.max("invoice_id").alias("m")).first()["m"]

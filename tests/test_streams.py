@@ -8,6 +8,7 @@ from ledgerflow.sources.tables import load
 from ledgerflow.streaming.change_streams import (CustomerStream, ProductStream,
                                                  customer_changes_stream)
 from ledgerflow.streaming.invoice_stream import InvoiceStream, create_invoices_stream
+from ledgerflow.streaming.state import SPAN, BatchStore
 
 from .serial_feeds import customers_replay, products_replay
 from .serial_invoicing import replay
@@ -110,3 +111,16 @@ def test_late_product_changes_count_in_order(spark, tiny, tmp_path):
     want, state = products_replay(tiny)
     assert {r.seq: (r.op, r.product_id, r.outcome) for r in job.outcomes().collect()} == want
     assert {r.product_id: r.asDict() for r in job.final("products").collect()} == state
+
+
+def test_repeats_are_looked_for_in_few_batches(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path), "seen", "id")
+    for batch in range(6):
+        store.publish(batch, {"seen": spark.range(batch * SPAN, batch * SPAN + 5)})
+    later = BatchStore(spark, str(tmp_path), "seen", "id")
+    new = spark.range(6 * SPAN, 6 * SPAN + 3)
+    assert later.sharing(new) == [] and later.unseen(new).count() == 3
+    # Two ids of the second batch arrive again, with a new one beside them.
+    again = new.union(spark.range(SPAN + 3, SPAN + 6)).union(spark.createDataFrame([(None,)], "id long"))
+    assert later.sharing(again) == [1]
+    assert {r.id for r in later.unseen(again).collect()} == {None, SPAN + 5, 6 * SPAN, 6 * SPAN + 1, 6 * SPAN + 2}
