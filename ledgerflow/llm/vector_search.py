@@ -7,11 +7,11 @@ projections to the bucket's walls, and buckets are visited from the likeliest on
 measured on a sample, so that the tables together find ``TARGET`` of the true neighbours; data with
 clear neighbours then needs few buckets and data without any needs many. Every candidate is
 ranked by its exact distance. Buckets and the queries that visit them meet in cells of bounded size.
+The number of buckets grows with the table. A query whose buckets hold too few vectors visits all.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,8 +26,10 @@ from ledgerflow.llm.text import read
 from ledgerflow.session import checkpoint_root
 
 TABLES, CUTS = 3, 4
-#: Directions per table at most, so at most 4,096 buckets, and vectors a bucket should hold at least.
-MOST_DIRECTIONS, BUCKET_ROWS = 6, 1_000
+#: Vectors a bucket should hold on average.
+BUCKET_ROWS = 1_000
+#: Up to so many buckets their table of sizes is sent to every task; a larger one is joined.
+SENT_BUCKETS = 200_000
 #: Rows that the hash functions and the number of visits are fitted on.
 SAMPLE, TARGET = 4_000, 0.98
 CELL = 2_048
@@ -43,38 +45,71 @@ class Tables:
     reach: float
 
     @property
-    def cells(self) -> np.ndarray:
-        m = self.directions.shape[1]
-        return np.array(list(itertools.product(range(CUTS), repeat=m)), dtype=int).reshape(CUTS**m, m)
+    def size(self) -> int:
+        """Buckets per table."""
+        return CUTS ** self.directions.shape[1]
 
     def buckets(self, x: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each table: (vector, table)."""
-        out = np.zeros((len(x), len(self.directions)), dtype=np.int32)
+        out = np.zeros((len(x), len(self.directions)), dtype=np.int64)
         for t, (a, walls) in enumerate(zip(self.directions, self.walls)):
             for j in range(len(a)):
                 out[:, t] = out[:, t] * CUTS + np.searchsorted(walls[j], x @ a[j], "right")
         return out
 
-    def passed(self, x: np.ndarray) -> np.ndarray:
-        """For (vector, table, bucket): the chance of success gathered before visiting the bucket."""
-        out = np.empty((len(x), len(self.directions), CUTS ** self.directions.shape[1]))
-        below = np.vectorize(lambda z: 0.5 * (1 + math.erf(z / math.sqrt(2))), otypes=[float])
-        for t, (a, walls) in enumerate(zip(self.directions, self.walls)):
-            chance = np.ones((len(x), len(self.cells)))
-            for j in range(len(a)):
-                inner = below((walls[j][None, :] - (x @ a[j])[:, None]) / self.near)
-                mass = np.diff(np.concatenate([np.zeros((len(x), 1)), inner, np.ones((len(x), 1))], axis=1), axis=1)
-                chance *= mass[:, self.cells[:, j]]
-            order = np.argsort(-chance, axis=1, kind="stable")
-            gathered = np.cumsum(np.take_along_axis(chance, order, 1), axis=1)
-            before = np.concatenate([np.zeros((len(x), 1)), gathered[:, :-1]], axis=1)
-            np.put_along_axis(out[:, t], order, before, 1)
-        return out
+    def chances(self, x: np.ndarray) -> np.ndarray:
+        """The chance that a near neighbour lies in an interval: (vector, table, direction, interval)."""
+        projected = np.einsum("nd,tmd->ntm", x, self.directions)
+        below = _below((self.walls - projected[..., None]) / self.near)
+        edge = np.ones((*projected.shape, 1))
+        return np.diff(np.concatenate([0 * edge, below, edge], axis=-1), axis=-1)
+
+    def visits(self, x: np.ndarray) -> list[np.ndarray]:
+        """The buckets that each vector visits, those of table t counted from t times ``size``."""
+        return [np.concatenate([t * self.size + _visited(c, self.reach) for t, c in enumerate(of)]) for of in self.chances(x)]
+
+
+_below = np.vectorize(lambda z: 0.5 * (1 + math.erf(z / math.sqrt(2))), otypes=[float])
+
+
+def _likeliest(chances: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of one table with a chance of at least ``least``, and their chances.
+
+    They are spelt out direction by direction, without the beginnings that no rest can make likely
+    enough, so the work follows what is found and not the number of buckets.
+    """
+    bucket, chance = np.zeros(1, np.int64), np.ones(1)
+    for j, interval in enumerate(chances):
+        bucket, chance = (bucket[:, None] * CUTS + np.arange(CUTS)).ravel(), (chance[:, None] * interval).ravel()
+        # A little slack, as products of the same numbers in another order differ in the last digits.
+        likely = chance * chances[j + 1 :].max(axis=1).prod() >= least * (1 - 1e-9)
+        bucket, chance = bucket[likely], chance[likely]
+    return bucket, chance
+
+
+def _visited(chances: np.ndarray, reach: float) -> np.ndarray:
+    """The likeliest buckets of one table, until the chance of success gathered passes ``reach``."""
+    least = chances.max(axis=1).prod()
+    bucket, chance = _likeliest(chances, least)
+    while least and chance.sum() <= reach:
+        least = least / 8 if least > 1e-12 else 0.0
+        bucket, chance = _likeliest(chances, least)
+    order = np.argsort(-chance, kind="stable")
+    before = np.cumsum(chance[order]) - chance[order]
+    return bucket[order][before <= reach]
+
+
+def _gathered(chances: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """The chance of success gathered in one table before each of the given buckets is visited."""
+    digits = buckets[:, None] // CUTS ** np.arange(len(chances) - 1, -1, -1) % CUTS
+    own = chances[np.arange(len(chances)), digits].prod(axis=1)
+    chance = np.sort(_likeliest(chances, own.min())[1])[::-1]
+    return np.append(0, np.cumsum(chance))[np.searchsorted(-chance, -own * (1 + 1e-9))]
 
 
 def fit(sample: np.ndarray, rows: int, k: int, seed: int = 11) -> Tables:
     """Choose hash functions for a table of ``rows`` vectors from a sample of them."""
-    m = min(MOST_DIRECTIONS, max(0, round(math.log(max(1, rows / BUCKET_ROWS), CUTS))))
+    m = max(0, round(math.log(max(1, rows / BUCKET_ROWS), CUTS)))
     rng = np.random.default_rng(seed)
     directions = rng.standard_normal((TABLES if m else 1, m, sample.shape[1]))
     if not m:
@@ -89,8 +124,9 @@ def fit(sample: np.ndarray, rows: int, k: int, seed: int = 11) -> Tables:
     nearest = np.argsort(distance, axis=1, kind="stable")[:, :k]
     near = float(np.median(np.take_along_axis(distance, nearest, 1)))
     tables = Tables(directions, walls, max(near, 1e-9), 1.0)
-    passed, buckets = tables.passed(queries), tables.buckets(sample)
-    needed = np.min([passed[np.arange(len(queries))[:, None], t, buckets[nearest, t]] for t in range(TABLES)], axis=0)
+    buckets = tables.buckets(sample)
+    needed = [[_gathered(c, buckets[near, t]) for t, c in enumerate(of)] for of, near in zip(tables.chances(queries), nearest)]
+    needed = np.min(needed, axis=1)
     return Tables(directions, walls, tables.near, float(np.quantile(needed, TARGET)))
 
 
@@ -128,52 +164,68 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = shared.value
-        many = CUTS ** tables.directions.shape[1]
         for batch in batches:
-            buckets = tables.buckets(_matrix(batch.column(1), size)) + many * np.arange(len(tables.directions), dtype=np.int32)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(buckets), pa.list_(pa.int32()))], names=["id", "v", "buckets"])
+            buckets = tables.buckets(_matrix(batch.column(1), size)) + tables.size * np.arange(len(tables.directions))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(buckets), pa.list_(pa.int64()))], names=["id", "v", "buckets"])
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                visited = tables.passed(_matrix(part.column(1), size)).reshape(part.num_rows, -1) <= tables.reach
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array([np.flatnonzero(x).astype(np.int32) for x in visited], pa.list_(pa.int32()))], names=["id", "v", "buckets"])
+                visited = tables.visits(_matrix(part.column(1), size))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(visited, pa.list_(pa.int64()))], names=["id", "v", "buckets"])
 
-    schema = f"id {of_key}, v array<double>, buckets array<int>"
+    schema = f"id {of_key}, v array<double>, buckets array<bigint>"
     filed = rows.mapInArrow(place, schema).select("id", "v", F.explode("buckets").alias("bucket"))
     visits = asked.mapInArrow(probe, schema).select("id", "v", F.explode("buckets").alias("bucket"))
 
-    # One row per bucket: how many parts its vectors and its visits are dealt into.
-    parts = lambda side, name: side.groupBy("bucket").agg(F.ceil(F.count("*") / CELL).alias(name))
-    grid = parts(filed, "rows").join(parts(visits, "visits"), "bucket").checkpoint()
-    deal = lambda mine, others, i, j: (
-        F.pmod(F.xxhash64("id"), F.col(mine)).alias(i),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(others) - 1)).alias(j),
-    )
-    filed = filed.join(F.broadcast(grid), "bucket").select("id", "v", "bucket", *deal("rows", "visits", "i", "j"))
-    visits = visits.join(F.broadcast(grid), "bucket").select("id", "v", "bucket", *deal("visits", "rows", "j", "i"))
-
     def rank(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(asking) and len(held):
             ids, matrix = held["id"].to_numpy(), np.stack(held["v"].to_numpy())
+            repeated = len(np.unique(ids)) < len(ids)
             for query, v in zip(asking["id"], asking["v"]):
                 distance = np.sqrt(((matrix - v) ** 2).sum(axis=1))
                 distance[ids == query] = np.inf
-                limit = np.partition(distance, k - 1)[k - 1] if len(distance) > k else np.inf
+                limit = np.partition(distance, k - 1)[k - 1] if len(distance) > k and not repeated else np.inf
                 near = np.flatnonzero((distance <= limit) & (distance < np.inf))
-                near = near[np.lexsort((ids[near], distance[near]))[:k]]
-                out.append(pd.DataFrame({"query_id": query, "found": ids[near], "score": distance[near]}))
+                near = near[np.lexsort((ids[near], distance[near]))]
+                if repeated:
+                    near = near[np.sort(np.unique(ids[near], return_index=True)[1])]
+                out.append(pd.DataFrame({"query_id": query, "found": ids[near[:k]], "score": distance[near[:k]]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "found": [], "score": []})
 
-    cell = ("bucket", "i", "j")
-    found = visits.groupBy(*cell).cogroup(filed.groupBy(*cell)).applyInPandas(rank, f"query_id {of_key}, found {of_key}, score double")
-    # At most k rows per query and cell come this far.
-    best = found.groupBy("query_id", "found").agg(F.min("score").alias("score"))
-    ordered = F.expr("row_number() over (partition by query_id order by score, found)")
-    return best.select("query_id", ordered.alias("rank"), F.col("found").alias(key), "score").where(F.col("rank") <= k)
+    sent = F.broadcast if shared.value.size * len(shared.value.directions) <= SENT_BUCKETS else lambda grid: grid
+    parts = lambda side, name: side.groupBy("bucket").agg(F.ceil(F.count("*") / CELL).alias(name))
+    deal = lambda mine, others, i, j: (
+        F.pmod(F.xxhash64("id"), F.col(mine)).alias(i),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(others) - 1)).alias(j),
+    )
+
+    def search(visits: DataFrame) -> DataFrame:
+        """The ``k`` nearest vectors in the buckets that each query visits."""
+        # One row per bucket: how many parts its vectors and its visits are dealt into.
+        grid = parts(filed, "rows").join(parts(visits, "visits"), "bucket").checkpoint()
+        held = filed.join(sent(grid), "bucket").select("id", "v", "bucket", *deal("rows", "visits", "i", "j"))
+        asking = visits.join(sent(grid), "bucket").select("id", "v", "bucket", *deal("visits", "rows", "j", "i"))
+        cell = ("bucket", "i", "j")
+        found = asking.groupBy(*cell).cogroup(held.groupBy(*cell)).applyInPandas(rank, f"query_id {of_key}, found {of_key}, score double")
+        # At most k rows per query and cell come this far.
+        best = found.groupBy("query_id", "found").agg(F.min("score").alias("score"))
+        ordered = F.expr("row_number() over (partition by query_id order by score, found)")
+        return best.select("query_id", ordered.alias("rank"), F.col("found").alias(key), "score").where(F.col("rank") <= k)
+
+    best = search(visits)
+    if shared.value.size == 1:
+        return best
+    best = best.checkpoint()
+    done = best.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    # Every vector is in one bucket of the first table.
+    everywhere = asked.join(done, "id", "left_anti").select("id", "v", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shared.value.size - 1).cast("bigint"))).alias("bucket")).checkpoint()
+    if everywhere.isEmpty():
+        return best
+    return best.join(done, best["query_id"] == done["id"], "left_semi").unionByName(search(everywhere))
 
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
