@@ -13,7 +13,7 @@ toxic ones do not add up.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,9 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.text import ALPHANUMERIC, read, slices
+from ledgerflow.session import checkpoint_root
 
 #: Labelled rows of each class that the classifier is fitted on, at most.
 TRAIN_ROWS = 3_000
+#: Parts that these rows are written in. The fit reads them one after another.
+TRAIN_PARTS = 16
 ORDERS = (4, 5, 6)
 #: A text is scored in windows of two steps of so many bytes, each a step after the one before it.
 STEP = 1_024
@@ -104,8 +107,8 @@ def _evidence(count: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.where((ratio < MIN_RATIO) | (surprise < -np.log(MAX_CHANCE)), 0, ratio)
 
 
-def fit(rows: Iterator[tuple[str, int]], rounds: int = 300, penalty: float = 1e-3, toxic_share: float | None = None) -> Model:
-    """Learn from (text, label) rows; labels are 0 and 1.
+def fit(rows: Iterable[tuple[str, int]], rounds: int = 300, penalty: float = 1e-3, toxic_share: float | None = None) -> Model:
+    """Learn from (text, label) rows, which are read twice; labels are 0 and 1.
 
     ``toxic_share`` is the share of toxic texts where the rows come from, if theirs differs. Scores
     are chances at that share: an n-gram that most often stands in clean texts rejects none.
@@ -113,13 +116,12 @@ def fit(rows: Iterator[tuple[str, int]], rounds: int = 300, penalty: float = 1e-
     Without rows of both classes nothing can be told apart: every text then gets the score 1 if
     there are only toxic rows, else 0.
     """
-    texts, labels, count = [], [], np.zeros((2, 1 << COUNT_BITS), np.int32)
-    # Texts are kept and not their features, which take ten times the memory; the second pass below
-    # only makes those that are used.
+    rows = list(rows) if isinstance(rows, Iterator) else rows
+    labels, count = [], np.zeros((2, 1 << COUNT_BITS), np.int32)
+    # Neither texts nor all of their features are kept: the second pass only makes those that are used.
     for text, label in rows:
-        texts.append(np.frombuffer((text or "").encode(), np.uint8))
         labels.append(int(label))
-        count[labels[-1], np.unique(_hashes(_names(texts[-1]), COUNT_BITS))] += 1
+        count[labels[-1], np.unique(_hashes(_names(text), COUNT_BITS))] += 1
     y = np.array(labels, dtype=float)
     if not len(y) or y.min() == y.max():
         return Model(np.zeros(0, np.uint64), np.zeros(0), 30.0 if len(y) and y[0] else -30.0)
@@ -128,7 +130,7 @@ def fit(rows: Iterator[tuple[str, int]], rounds: int = 300, penalty: float = 1e-
     held = np.flatnonzero(count[1])
     likely[held] = _evidence(count[:, held], sizes) > 0
     del count
-    used = [np.unique((n := _names(t))[likely[_hashes(n, COUNT_BITS)]]) for t in texts]
+    used = [np.unique((n := _names(text))[likely[_hashes(n, COUNT_BITS)]]) for text, _ in rows]
     row = np.repeat(np.arange(len(y)), [len(n) for n in used])
     names, column = np.unique(np.concatenate(used), return_inverse=True)
     # A hash may stand for several n-grams; each has to tell enough by itself.
@@ -147,15 +149,27 @@ def fit(rows: Iterator[tuple[str, int]], rounds: int = 300, penalty: float = 1e-
         slope = np.bincount(column, slip[row] * value, len(names)) + penalty * weight
         seen += slope**2
         seen_bias += slip.sum() ** 2
-        weight = np.maximum(weight - 0.1 * slope / np.sqrt(seen), 0)
         bias -= 0.1 * slip.sum() / np.sqrt(seen_bias)
-    # A word makes several n-grams. One alone, as a harmless word may share it, must not decide.
-    most = -MAX_PART * bias if bias < 0 else np.inf
-    return Model(names[weight > 0], np.minimum(weight * scale, most)[weight > 0], float(bias))
+        # A word makes several n-grams. One alone, as a harmless word may share it, must not decide;
+        # the fit knows this bound, so that the others make up for what one may not say.
+        most = -MAX_PART * bias / scale if bias < 0 else np.inf
+        weight = np.clip(weight - 0.1 * slope / np.sqrt(seen), 0, most)
+    return Model(names[weight > 0], (weight * scale)[weight > 0], float(bias))
 
 
-def _names(text: np.ndarray) -> np.ndarray:
-    return grams(text, np.array([0, len(text)]))[1]
+def _names(text: str | None) -> np.ndarray:
+    data = np.frombuffer((text or "").encode(), np.uint8)
+    return grams(data, np.array([0, len(data)]))[1]
+
+
+@dataclass(frozen=True)
+class _Sample:
+    """(text, label) rows of a table, read anew each time and one part at a time."""
+
+    table: DataFrame
+
+    def __iter__(self) -> Iterator[tuple[str, int]]:
+        return ((r.text, r.label) for r in self.table.toLocalIterator())
 
 
 def log_odds(data: np.ndarray, bounds: np.ndarray, model: Model, sieve: np.ndarray) -> np.ndarray:
@@ -181,12 +195,15 @@ def train(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str =
 
     Labels that are null, and keys without a text, are left out.
     """
+    checkpoint_root(texts.sparkSession)
     known = labels.where(labels[label].isin(0, 1)).select(labels[key].alias("key"), labels[label].cast("int").alias("label")).distinct()
     by_hash = [F.xxhash64("key"), "key"]
     chosen = known.where("label = 0").orderBy(*by_hash).limit(rows).union(known.where("label = 1").orderBy(*by_hash).limit(rows))
     sample = texts.select(texts[key].alias("key"), texts[text].cast("string").alias("text")).join(F.broadcast(chosen), "key")
     toxic_share = known.agg(F.avg("label")).first()[0]
-    return fit(((r.text, r.label) for r in sample.select("text", "label").toLocalIterator()), toxic_share=toxic_share)
+    # In a fixed order, so that the same rows always give the same weights.
+    sample = sample.repartition(TRAIN_PARTS, "key").sortWithinPartitions("key", "text", "label").select("text", "label").checkpoint()
+    return fit(_Sample(sample), toxic_share=toxic_share)
 
 
 def score_of(text: Column, model: Model, spark: SparkSession) -> Column:
