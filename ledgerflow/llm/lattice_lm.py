@@ -94,10 +94,8 @@ class PieceModel:
             top = max(x for _, x in parts)
             after[i] = top + log(sum(exp(x - top) for _, x in parts))
             for j, x in parts:
-                share = exp(before[i] + x - whole)
-                if share > 1e-4:
-                    piece = word[i:j]
-                    counts[piece] = counts.get(piece, 0.0) + weight * share
+                piece = word[i:j]
+                counts[piece] = counts.get(piece, 0.0) + weight * exp(before[i] + x - whole)
 
 
 def vocabulary_weights(path: str) -> dict[bytes, float]:
