@@ -4,8 +4,8 @@ Mail-style replies repeat what they answer in lines that start with ``>``, one m
 run of lines with the same depth is a passage. Passages and the paragraphs that people wrote
 themselves are normalised and hashed, and a quoted passage is linked to the earliest earlier message
 of the same conversation that wrote it. If none wrote it as a whole, as when a reply quotes two lines
-of a paragraph, the message that wrote most of its lines and sentences is its source. A reply's parent is the source of its least deeply quoted
-passage. Messages that quotations join form a thread; sorted by thread and turn, answers stand with
+of a paragraph, the message that wrote most of its lines and sentences is its source. A reply's parent
+is the source of its least deeply quoted passage. Messages that quotations join form a thread; sorted by thread and turn, answers stand with
 what they answer, and training text holds each passage once.
 """
 
@@ -25,7 +25,8 @@ _MARKS = re.compile(r"^((?:[ \t]*>)+)[ \t]?")
 _INTRO = re.compile(r"^(?:on\b.*\bwrote|am\b.*\bschrieb.*|le\b.*\ba écrit|el\b.*\bescribió)\s*:$", re.I)
 _WORD = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"(?<=[.!?…])\s+|(?<=[。！？])")
-#: Lines and sentences with fewer words are too common to tell where part of a passage comes from.
+#: A line or sentence of so many words tells by itself where part of a passage comes from. Shorter ones
+#: are common; they do so if together they make up half of the passage.
 PART_WORDS = 4
 
 
@@ -78,9 +79,10 @@ def parts(text: str) -> list[str]:
 
 def _quotation(depth: int, passage: str, name: bytes) -> dict:
     """A quoted passage with its parts; the passage as a whole outweighs all of them together."""
-    sizes = {h: n for p in parts(passage) if (n := len(_WORD.findall(p))) >= PART_WORDS and (h := digest(p))}
-    sizes[name] = 3 * len(_WORD.findall(passage))
-    return {"depth": depth, "digest": name, "parts": [{"part": h, "words": n} for h, n in sizes.items()]}
+    sizes = {h: len(_WORD.findall(p)) for p in parts(passage) if (h := digest(p))}
+    size = len(_WORD.findall(passage))
+    sizes[name] = 3 * size
+    return {"depth": depth, "digest": name, "size": size, "parts": [{"part": h, "words": n} for h, n in sizes.items()]}
 
 
 def thread(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
@@ -99,7 +101,7 @@ def thread(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
 
     part = pa.struct([("part", pa.binary()), ("words", pa.int64())])
-    quotations = pa.list_(pa.struct([("depth", pa.int32()), ("digest", pa.binary()), ("parts", pa.list_(part))]))
+    quotations = pa.list_(pa.struct([("depth", pa.int32()), ("digest", pa.binary()), ("size", pa.int64()), ("parts", pa.list_(part))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,14 +117,15 @@ def thread(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn
                 names=["c", "t", "role", "said", "quotes", "wrote"],
             )
 
-    parsed = rows.mapInArrow(run, f"c {kinds['c']}, t {kinds['t']}, role {kinds['role']}, said string, quotes array<struct<depth:int,digest:binary,parts:array<struct<part:binary,words:bigint>>>>, wrote array<binary>").checkpoint()
+    parsed = rows.mapInArrow(run, f"c {kinds['c']}, t {kinds['t']}, role {kinds['role']}, said string, quotes array<struct<depth:int,digest:binary,size:bigint,parts:array<struct<part:binary,words:bigint>>>>, wrote array<binary>").checkpoint()
 
-    quoted = parsed.where("c is not null and t is not null").select("c", "t", F.explode("quotes").alias("q")).select("c", "t", "q.depth", "q.digest", F.inline("q.parts")).distinct()
+    quoted = parsed.where("c is not null and t is not null").select("c", "t", F.explode("quotes").alias("q")).select("c", "t", "q.depth", "q.digest", "q.size", F.inline("q.parts")).distinct()
     # The first message that wrote a passage is its source, so a passage has one row per conversation.
     written = parsed.where("c is not null and t is not null").select("c", "t", F.explode("wrote").alias("part")).groupBy("c", "part").agg(F.min("t").alias("source"))
     links = (
         quoted.join(written, ["c", "part"]).where("source < t")
-        .groupBy("c", "t", "depth", "digest", "source").agg(F.sum("words").alias("words"))
+        .groupBy("c", "t", "depth", "digest", "size", "source").agg(F.sum("words").alias("words"), F.max("words").alias("longest"))
+        .where((F.col("longest") >= PART_WORDS) | (2 * F.col("words") >= F.col("size")))
         .groupBy("c", "t", "depth", "digest").agg(F.min(F.struct(F.negative("words").alias("w"), "source"))["source"].alias("source"))
         .groupBy("c", "t")
         .agg(F.count_distinct("digest").alias("linked"), F.min(F.struct("depth", F.negative("source").alias("s"))).alias("best"))

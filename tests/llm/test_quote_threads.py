@@ -51,3 +51,14 @@ def test_quoting_part_of_a_paragraph(spark):
     got = quote_threads.thread(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()
     assert {r.turn: (r.n_quotes, r.n_linked, r.parent_turn) for r in got} == {
         0: (0, 0, None), 1: (0, 0, None), 2: (1, 1, 0), 3: (1, 1, 0), 4: (1, 1, 0), 5: (1, 0, None)}
+
+
+def test_quoting_short_sentences(spark):
+    # Made-up messages.
+    rows = [
+        (1, 0, "user", "The train was late. See you Monday. Bring the keys. All is well. Thanks."), (1, 1, "user", "Fine by me."),
+        (1, 2, "user", "> See you Monday.\nYes."), (1, 3, "user", "> See you Monday. Bring the keys.\nI will."),
+        (1, 4, "user", "> Thanks. What is this sentence that nobody ever wrote?\nHm."),
+    ]
+    got = quote_threads.thread(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()
+    assert {r.turn: (r.n_linked, r.parent_turn) for r in got} == {0: (0, None), 1: (0, None), 2: (1, 0), 3: (1, 0), 4: (0, None)}
