@@ -7,7 +7,8 @@ the languages whose function words are known, all that are not made of links are
 short to tell stay open. In the second pass each open block takes the label of its nearest decided
 neighbour, and a heading that of what follows it, so a one-word paragraph stays with its article.
 Where a page marks its article as such, only blocks inside it can be text, and only they are each
-other's neighbours.
+other's neighbours. There a single line may well be one link; several in a row are a menu, which says
+nothing about the lines beside it.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ LONG = 70
 SHORT = 25
 STOP_SHARE = 0.15
 LINK_SHARE = 0.5
+#: Blocks made of links that make a menu within an article if they follow one another.
+MENU_BLOCKS = 3
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -177,12 +180,25 @@ def _length(text: str) -> int:
     return len(text.encode("utf-8", "replace"))
 
 
+def _menus(found: list[Block]) -> set[int]:
+    """Places of the short blocks that stand in a row of blocks made of links."""
+    out, row = set(), []
+    for i, b in enumerate([*found, Block(0, True)]):
+        if b.linked and not b.heading and len(b.text) < LONG and b.linked > LINK_SHARE * len(b.text):
+            row.append(i)
+            continue
+        out.update(row if len(row) >= MENU_BLOCKS else ())
+        row = []
+    return out
+
+
 def classify(found: list[Block]) -> None:
     """Set ``good`` on every block."""
     marked = any(b.article and not b.left_out for b in found)
-    for b in found:
+    menus = _menus(found) if marked else set()
+    for i, b in enumerate(found):
         text = b.text
-        if b.left_out or (marked and not b.article):
+        if b.left_out or (marked and not b.article) or i in menus:
             b.good = False
         elif b.linked > LINK_SHARE * len(text) and not marked:
             b.good = False
@@ -194,7 +210,7 @@ def classify(found: list[Block]) -> None:
         for b in plain:
             b.good = True
     # What an element's name or class decides says nothing about the blocks around it.
-    seen = [b for b in found if not b.left_out and (b.article or not marked)]
+    seen = [b for i, b in enumerate(found) if not b.left_out and (b.article or not marked) and i not in menus]
     decided = [(i, b.article, b.good) for i, b in enumerate(seen) if b.good is not None]
     at = 0
     for i, b in enumerate(seen):

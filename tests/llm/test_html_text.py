@@ -55,3 +55,11 @@ def test_languages_without_known_function_words():
         "市立図書館は月曜日に開館し、子どもたちはカードなしで本を借りることができます。",
     ):
         assert html_text.main_text(f"{menu}<p>{text}</p><p>{text}</p>{menu}") == f"{text}\n{text}"
+
+
+def test_menu_within_an_article():
+    menu = "<ul><li><a href=/1>Part one</a></li><li><a href=/2>Part two</a></li><li><a href=/3>Part three</a></li></ul>"
+    # The words of the first paragraph are made up: no known function word is among them.
+    invented = "Blorga tendi mulvaro, kesto rimalu vendora patish molgren tuvari. " * 2
+    page = f"<main><h1>Title</h1>{menu}<p>Short.</p><p>{invented}</p><p><a href=/x>One link</a></p><p>{LONG}</p>{menu}<p>Last.</p></main>"
+    assert html_text.main_text(page).split("\n") == ["Title", "Short.", invented.strip(), "One link", LONG, "Last."]
