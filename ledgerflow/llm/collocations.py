@@ -8,7 +8,8 @@ when no phrase is left in its cycle.
 
 Tasks learn which phrases have reached the threshold from a table of fixed size, the step since which each
 slot is in use. Phrases that share slots with others may be counted without need, but never missed or
-counted twice: a slot is written once, so every phrase has one first step. A full table only saves less.
+counted twice: a slot is written once, so every phrase has one first step, and no phrase starts before its
+parts are counted themselves, whatever their slots say. A full table only saves less.
 """
 
 from __future__ import annotations
@@ -49,13 +50,13 @@ def _key(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     return mix(prefix * np.uint64(0x9E3779B97F4A7C15) + suffix)
 
 
-def _slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return keys % np.uint64(SLOTS), (keys >> np.uint64(32)) % np.uint64(SLOTS)
+def _slots(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    return keys % np.uint64(size), (keys >> np.uint64(32)) % np.uint64(size)
 
 
 def _since(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The step from which each phrase can be part of longer ones."""
-    one, two = _slots(keys)
+    one, two = _slots(keys, len(table))
     return np.maximum(table[one], table[two])
 
 
@@ -93,7 +94,7 @@ def _count(shared: Broadcast, step: int, shards: int, longest: int, batches: Ite
                 held += size
             # Longer phrases: neighbours that have both reached the threshold by now.
             keys = _key(prefix, suffix)
-            since = _since(table, keys).astype(np.int32)
+            since = np.maximum(_since(table, keys), start).astype(np.int32)
             pair = np.flatnonzero((at[1:] == at[:-1] + 1) & joined[at[1:] - 1] & (np.maximum(since[1:], since[:-1]) <= step)) if len(at) > 1 else np.zeros(0, np.int64)
             prefix, suffix, at, start = keys[pair], keys[pair + 1], at[pair + 1], np.maximum(since[pair], since[pair + 1])
         if held >= BATCH:
@@ -103,10 +104,10 @@ def _count(shared: Broadcast, step: int, shards: int, longest: int, batches: Ite
         yield from _combined(found)
 
 
-def _reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reached(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The slots of phrases (prefix, suffix), as bits of 64-bit words."""
     for batch in batches:
-        slots = np.unique(np.concatenate(_slots(_key(*(c.to_numpy().view(np.uint64) for c in batch.columns)))))
+        slots = np.unique(np.concatenate(_slots(_key(*(c.to_numpy().view(np.uint64) for c in batch.columns)), size)))
         at, first = np.unique(slots // np.uint64(64), return_index=True)
         bits = np.bitwise_or.reduceat(np.uint64(1) << slots % np.uint64(64), first) if len(slots) else slots
         yield pa.RecordBatch.from_arrays([pa.array(at.view(np.int64)), pa.array(bits.view(np.int64))], names=["word", "bits"])
@@ -134,7 +135,7 @@ def _spelled(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.RecordBatch.from_arrays([pa.array(new.view(np.int64)), languages.take(pa.array(owner[at])).cast(pa.string()), pa.array(spelled, pa.string())], names=["key", "lang", "word"])
 
 
-def frequent_phrases(docs: DataFrame, group: str = "lang", text: str = "text", least: int = 30, longest: int = 4, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(docs: DataFrame, group: str = "lang", text: str = "text", least: int = 30, longest: int = 4, shards: int = SHARDS, slots: int = SLOTS) -> tuple[DataFrame, DataFrame]:
     """Every phrase of one to ``longest`` words that a language holds at least ``least`` times.
 
     Returns (phrases, languages). Phrases have ``key``, ``length``, ``lang``, ``phrase``, their number of
@@ -142,7 +143,8 @@ def frequent_phrases(docs: DataFrame, group: str = "lang", text: str = "text", l
     each cut the counts of its parts, ``lefts`` and ``rights``. Languages have the number of all words.
 
     A-Z are lower-cased. Phrases do not cross line ends or ``. , ; : ! ?``. A null language is ``und``, a null text
-    is empty, repeated rows count again, and an empty table gives empty results.
+    is empty, repeated rows count again, and an empty table gives empty results. ``shards`` and ``slots`` (a
+    multiple of 64) change the work, not the counts.
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "phrases")
@@ -150,7 +152,7 @@ def frequent_phrases(docs: DataFrame, group: str = "lang", text: str = "text", l
     dealt.withColumn("shard", F.floor(F.rand(1) * shards).cast("int")).write.partitionBy("shard").parquet(os.path.join(folder, "texts"))
     texts = spark.read.schema("lang string, text string, shard int").parquet(os.path.join(folder, "texts"))
 
-    table = np.full(SLOTS, _NEVER, np.uint8)
+    table = np.full(slots, _NEVER, np.uint8)
     shared = spark.sparkContext.broadcast(table)
     totals, step, newest = [], 0, 0
     while step < newest + shards:
@@ -162,9 +164,9 @@ def frequent_phrases(docs: DataFrame, group: str = "lang", text: str = "text", l
         counts.groupBy("length", "start", "prefix", "suffix").agg(F.sum("n").alias("n")).write.parquet(at)
         totals.append(spark.read.schema(_COUNTS).parquet(at))
         # One row per 64 slots at most.
-        bits = totals[-1].where((F.col("n") >= least) & (F.col("length") < longest)).select("prefix", "suffix").mapInArrow(_reached, "word bigint, bits bigint")
+        bits = totals[-1].where((F.col("n") >= least) & (F.col("length") < longest)).select("prefix", "suffix").mapInArrow(partial(_reached, slots), "word bigint, bits bigint")
         filled = bits.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-        used = np.zeros(SLOTS // 64, np.int64)
+        used = np.zeros(slots // 64, np.int64)
         used[filled["word"].to_numpy()] = filled["bits"].to_numpy()
         fresh = np.unpackbits(used.view(np.uint8), bitorder="little").astype(bool) & (table == _NEVER)
         step += 1

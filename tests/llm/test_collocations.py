@@ -54,6 +54,15 @@ def test_counts_do_not_depend_on_shards(spark):
     assert one == many and len(one) > 10
 
 
+def test_counts_do_not_depend_on_free_slots(spark):
+    # Made-up texts: words repeated in a row, some only just often enough.
+    rows = [("en", f"w{i} w{i} w{i} w{i} w{i}") for i in range(300) for _ in range(15 + i % 20)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    free, crowded = (sorted(map(tuple, frequent_phrases(docs, slots=s)[0].select("lang", "phrase", "n").collect())) for s in (1 << 24, 1 << 10))
+    counts = Counter((lang, " ".join(text.split()[:k])) for lang, text in rows for k in range(1, 5) for _ in range(6 - k))
+    assert free == crowded == sorted((*p, n) for p, n in counts.items() if n >= 30)
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
 
