@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import billing as B
+from ledgerflow.operators import stock as S
 from ledgerflow.plans import invoicing
 
 from .compare import assert_same, duck
@@ -218,3 +219,23 @@ def test_batch_without_valid_requests(spark):
     assert [res[i].outcome for i in (1, 2, 3)] == ["MALFORMED_ITEMS", "INVALID_CUSTOMER", "EMPTY_BASKET"]
     assert out["invoices"].count() == 0 and out["lines"].count() == 0
     assert out["allocation"].count() == 0
+
+
+@pytest.mark.parametrize("whole_rows", [5, 1000])
+def test_decisions_are_put_together_once(spark, capsys, whole_rows):
+    # Made-up requests: all want product 0 and one other, each with too little stock.
+    wants = {i: {0: i % 4 + 1, i % 7 + 1: i % 3 + 1} for i in range(60)}
+    left, expected = {0: 70} | {p: 9 for p in range(1, 8)}, {}
+    stock = spark.createDataFrame(list(left.items()), "product_id bigint, stock int")
+    for i, lines in wants.items():
+        fits = all(q <= left[p] for p, q in lines.items())
+        expected[i] = S.ACCEPTED if fits else S.REFUSED
+        for p, q in lines.items():
+            left[p] -= q * fits
+    requests = spark.createDataFrame([(i, T0, False) for i in wants], "request_id bigint, ord_date timestamp, probe boolean")
+    lines = spark.createDataFrame([(i, p, Decimal(q)) for i, w in wants.items() for p, q in w.items()], "request_id bigint, product_id bigint, quantity decimal(20,2)")
+    decided = S.allocate(requests, lines, stock, whole_rows)
+    assert {r.request_id: r.state for r in decided.collect()} == expected
+    decided.explain()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Join" not in plan and "Union" not in plan
