@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -30,13 +30,17 @@ def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
 
 
-def _shared_key(df: DataFrame, key: list[Column | str]) -> DataFrame:
-    """Add ``_dup``: another distinct row has the same key (all such rows are flagged)."""
+def _distinct_keyed(df: DataFrame, key: list[Column | str]) -> DataFrame:
+    """The distinct rows with ``_dup``: another distinct row has the same key (all such rows are flagged).
+
+    A key with a null is shared with nobody. Rows move once, by the first part of the key; dropping
+    repeats, counting keys and a later join on that part all work on rows placed like this.
+    """
     cols = [F.col(k) if isinstance(k, str) else k for k in key]
     names = [f"_k{i}" for i in range(len(cols))]
-    keyed = df.select("*", *[c.alias(n) for c, n in zip(cols, names)])
-    counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
-    return keyed.join(counts, names, "left").withColumn("_dup", F.col("_n") > 1).drop("_n", *names)
+    placed = df.repartition(cols[0]).distinct().select("*", *[c.alias(n) for c, n in zip(cols, names)])
+    shared = F.count(F.lit(1)).over(Window.partitionBy(cols[0], *names[1:])) > 1
+    return placed.withColumn("_dup", shared & ~_any([F.col(n).isNull() for n in names])).drop(*names)
 
 
 def _quarantine(df: DataFrame, entity: str, key_cols: list[str]) -> DataFrame:
@@ -49,7 +53,7 @@ def ingest_sales_history(invoices: DataFrame, invoice_lines: DataFrame, customer
                          products: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Clean invoices and lines plus the quarantine of rows breaking REQUIRED, DOMAIN,
     DUPLICATE_KEY or ORPHAN (a line of a quarantined header is an orphan too)."""
-    heads = _shared_key(invoices.distinct(), ["invoice_id"])
+    heads = _distinct_keyed(invoices, ["invoice_id"])
     known_customers = customers.select("customer_id", F.lit(True).alias("_cust")).dropDuplicates(["customer_id"])
     heads = heads.join(known_customers, "customer_id", "left").withColumn(
         "_rule",
@@ -59,7 +63,7 @@ def ingest_sales_history(invoices: DataFrame, invoice_lines: DataFrame, customer
     ).checkpoint(eager=True)
     clean_heads = heads.where(F.col("_rule").isNull()).select(*schemas.columns("invoices"))
 
-    lines = _shared_key(invoice_lines.distinct(), ["invoice_id", "line_no"])
+    lines = _distinct_keyed(invoice_lines, ["invoice_id", "line_no"])
     good_heads = clean_heads.select("invoice_id", F.lit(True).alias("_head"))
     known_products = products.select("product_id", F.lit(True).alias("_prod")).dropDuplicates(["product_id"])
     domain = _any([
@@ -86,7 +90,7 @@ def ingest_sales_history(invoices: DataFrame, invoice_lines: DataFrame, customer
 def ingest_master_data(customers: DataFrame, phones: DataFrame,
                        products: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Clean customers (active defaulting to true), phones and products plus the quarantine."""
-    cust = _shared_key(customers.distinct(), ["customer_id"]).withColumn(
+    cust = _distinct_keyed(customers, ["customer_id"]).withColumn(
         "_rule",
         F.when(F.col("first_name").isNull() | F.col("last_name").isNull(), F.lit(REQUIRED))
         .when(_longer("first_name", 45) | _longer("last_name", 45) | _longer("address", 100), F.lit(TOO_LONG))
@@ -98,7 +102,7 @@ def ingest_master_data(customers: DataFrame, phones: DataFrame,
 
     good = clean_cust.select("customer_id", F.lit(True).alias("_cust"))
     bad_type = F.col("phone_type").isNotNull() & ~F.upper(F.col("phone_type")).isin(*schemas.PHONE_TYPES)
-    ph = _shared_key(phones.distinct(), ["customer_id", "area_code", collated("phone_number")])
+    ph = _distinct_keyed(phones, ["customer_id", "area_code", collated("phone_number")])
     ph = ph.join(good, "customer_id", "left").withColumn(
         "_rule",
         F.when(F.col("area_code").isNull() | F.col("phone_number").isNull(), F.lit(REQUIRED))
@@ -109,7 +113,7 @@ def ingest_master_data(customers: DataFrame, phones: DataFrame,
     ).checkpoint(eager=True)
     clean_ph = ph.where(F.col("_rule").isNull()).select(*schemas.columns("phones"))
 
-    prod = _shared_key(products.distinct(), ["product_id"]).withColumn(
+    prod = _distinct_keyed(products, ["product_id"]).withColumn(
         "_rule",
         F.when(_any([F.col(c).isNull() for c in ("brand", "name", "unit_price", "stock")]), F.lit(REQUIRED))
         .when(_longer("brand", 45) | _longer("name", 45) | _longer("description", 100), F.lit(TOO_LONG))
@@ -139,16 +143,17 @@ def ingest_documents(customer_docs: DataFrame, invoice_docs: DataFrame) -> tuple
         ("invoice_docs", invoice_docs, "invoice_id", valid_invoice_doc()),
     ):
         cols = schemas.columns(name)
-        d = docs.select(*cols).distinct().withColumn("_ok", ok)
-        valid = d.where(F.col("_ok")).drop("_ok")
-        picked = valid.groupBy(key).agg(F.min(F.struct(*cols)).alias("_doc"), F.count(F.lit(1)).alias("_n"))
-        stored[name] = picked.select("_doc.*")
-        invalid = d.where(~F.col("_ok")).select(
-            F.lit(name).alias("collection"), F.col(key).cast("string").alias("row_key"), F.lit(INVALID).alias("rule")
-        )
-        dups = picked.where(F.col("_n") > 1).select(
-            F.lit(name).alias("collection"), F.col(key).cast("string").alias("row_key"),
-            F.lit(DUPLICATE_KEY).alias("rule"),
-        )
+        doc = F.when(ok, F.struct(*cols))
+        # Ids hardly repeat, so documents are moved first and compared once, where they arrive.
+        by_id = docs.select(*cols).repartition(key).groupBy(key).agg(
+            F.min(doc).alias("_doc"), F.max(doc).alias("_last"), F.bool_or(~ok).alias("_invalid")
+        ).select(key, "_doc", "_invalid", (~F.col("_doc").eqNullSafe(F.col("_last"))).alias("_dup")).checkpoint(eager=True)
+        stored[name] = by_id.where(F.col("_doc").isNotNull()).select("_doc.*")
+        invalid, dups = [
+            by_id.where(F.col(flag)).select(
+                F.lit(name).alias("collection"), F.col(key).cast("string").alias("row_key"), F.lit(rule).alias("rule")
+            )
+            for flag, rule in (("_invalid", INVALID), ("_dup", DUPLICATE_KEY))
+        ]
         aside += [invalid, dups]
     return stored, reduce(lambda a, b: a.unionByName(b), aside).distinct()

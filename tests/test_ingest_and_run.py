@@ -126,3 +126,18 @@ def test_billing_run_never_reuses_a_number(spark, tiny, tmp_path):
     assert docs.where(F.col("invoice_id") == top + 9).select("gross_total").collect() == document.select("gross_total").collect()
     assert invoices.join(docs, "invoice_id", "left_anti").isEmpty()
     assert docs.count() == docs.select("invoice_id").distinct().count()
+
+
+def test_lines_move_once_to_find_repeats_and_shared_keys(spark):
+    lines = spark.createDataFrame(
+        [(1, 1, "a"), (1, 1, "a"), (1, 2, "b"), (1, 2, "c"), (None, 1, "d"), (None, 1, "e")],
+        "invoice_id long, line_no int, note string",
+    )
+    keyed = I._distinct_keyed(lines, ["invoice_id", "line_no"])
+    assert sorted((r["note"], r["_dup"]) for r in keyed.collect()) == [
+        ("a", False), ("b", True), ("c", True), ("d", False), ("e", False)
+    ]
+    heads = spark.createDataFrame([(1, "x")], "invoice_id long, head string")
+    with_heads = keyed.join(heads.hint("merge"), "invoice_id", "left")
+    # One move for the lines and one for the headers.
+    assert with_heads._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2

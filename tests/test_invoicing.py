@@ -239,3 +239,24 @@ def test_decisions_are_put_together_once(spark, capsys, whole_rows):
     decided.explain()
     plan = capsys.readouterr().out
     assert "Scan" in plan and "Join" not in plan and "Union" not in plan
+
+
+def test_usual_baskets_read_like_any_other(spark):
+    """The same basket, written the usual way and with unusual spacing, gives the same elements and lines."""
+    items = [(7, 2), (3, 1), (7, 5), (-4, 0), (999999999999999999, 99999999)]
+    usual = "[" + ", ".join(f'{{"product_id": {p}, "quantity": {q}}}' for p, q in items) + "]"
+    swapped = "[" + ",".join(f'{{"quantity":{q},"product_id":{p}}}' for p, q in items) + "]"
+    spaced = usual.replace(":", " : ")
+    baskets = spark.createDataFrame([(t,) for t in (usual, swapped, spaced)], "items_json string")
+    rows = B.merged_baskets(B.parse_baskets(baskets)).drop("items_json").collect()
+    assert rows[0] == rows[1] == rows[2]
+    assert [(m["product_id"], int(m["quantity"]), m["elements"]) for m in rows[0]["merged"]] == [
+        (-4, 0, 1), (3, 1, 1), (7, 7, 2), (999999999999999999, 99999999, 1)
+    ]
+
+
+def test_long_basket_of_different_products(spark):
+    text = "[" + ",".join(f'{{"product_id": {p}, "quantity": 1}}' for p in range(50_000, 0, -1)) + "]"
+    baskets = spark.createDataFrame([(text,)], "items_json string")
+    merged = B.merged_baskets(B.parse_baskets(baskets)).select(F.inline("merged"))
+    assert [r["product_id"] for r in merged.collect()] == list(range(1, 50_001))
